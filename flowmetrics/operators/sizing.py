@@ -1,0 +1,19 @@
+"""Size-checked broadcast of small join sides."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark the side for broadcast only after checking it holds at most max_rows rows.
+
+    The check reads at most max_rows + 1 rows. A larger side is returned
+    unchanged and the optimizer picks a shuffled join for it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
