@@ -55,3 +55,32 @@ def with_position(df: DataFrame, order: Sequence[Column], position: str = "posit
         .withColumn(position, (F.col("_offset") + F.col("_local") + 1).cast("int"))
         .drop("_mid", "_part", "_local", "_offset")
     )
+
+
+def running_total_before(df: DataFrame, order: Sequence[Column], weight: str, out: str,
+                         partitions: int | None = None) -> DataFrame:
+    """Sum of `weight` over all rows strictly before each row in a total order.
+
+    Rows are range-partitioned on the order; a window inside each range
+    gives the local running total, and a table of per-range totals (one row
+    per partition, broadcast) gives the offset. No task sees more than its
+    range, unlike a running-total window without a partition key.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = list(order)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+    offsets = (
+        ranged.groupBy("_part").agg(F.sum(weight).alias("_tot"))
+        .withColumn("_offset", F.coalesce(
+            F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)))
+        .select("_part", "_offset")
+    )
+    return (
+        local.join(F.broadcast(offsets), "_part")
+        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .drop("_part", "_local", "_offset")
+    )

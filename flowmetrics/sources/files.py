@@ -101,3 +101,51 @@ def deliver(df: DataFrame, target: str, overwrite: bool = False) -> None:
     fail before anything is written, so its content is unchanged.
     """
     df.write.mode("overwrite" if overwrite else "errorifexists").parquet(target)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def split_export(df: DataFrame, root: str, key: str, stamp: str,
+                 files_per_key: int | None = None) -> DataFrame:
+    """Export rows as one CSV dataset per key value, named `<value>_<stamp>.csv`, with a header.
+
+    One distributed write partitioned on a hex form of the key (so any value
+    is a safe folder name), then a metadata rename of each folder. Rows of
+    one key are spread over up to files_per_key tasks (default: the shuffle
+    partition count), so a key holding a third of all rows does not land in
+    a single task. Rows with a null key are not exported. Returns one row
+    per written dataset: file_name, key value and n_rows read back.
+    """
+    spark = df.sparkSession
+    staging = root.rstrip("/") + "/_staging"
+    n = files_per_key or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.where(F.col(key).isNotNull()).withColumn("_key_hex", F.hex(F.col(key)))
+    salted = keyed.repartition(n, "_key_hex", F.pmod(F.xxhash64(*df.columns), F.lit(n)))
+    (salted.write.mode("errorifexists")
+        .partitionBy("_key_hex")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL_MARKER)
+        .option("emptyValue", '""')
+        .option("quoteAll", True)
+        .option("escape", '"')
+        .csv(staging))
+    fs, _ = _hadoop_fs(spark, staging)
+    jvm = spark.sparkContext._jvm
+    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
+        folder = status.getPath().getName()
+        if not folder.startswith("_key_hex="):
+            continue
+        value = bytes.fromhex(folder.split("=", 1)[1]).decode("utf-8")
+        fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{value}_{stamp}.csv"))
+    exported = read_csv_lossless(spark, f"{root.rstrip('/')}/*_{stamp}.csv",
+                                 ", ".join(f"`{c}` string" for c in df.columns))
+    return (
+        exported.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]*)/[^/]*$", 1))
+        .groupBy("file_name", key).agg(F.count(F.lit(1)).alias("n_rows"))
+    )
