@@ -149,3 +149,13 @@ def split_export(df: DataFrame, root: str, key: str, stamp: str,
         exported.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]*)/[^/]*$", 1))
         .groupBy("file_name", key).agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """Write a small result (such as a KPI table) as one CSV part file in the dataset `path`.
+
+    The last stage runs as one task, so use it only for aggregates whose size
+    is bounded by their keys; the aggregation before it stays parallel. Row
+    order is kept as given; a rerun replaces the dataset.
+    """
+    write_csv_lossless(df.coalesce(1), path, mode="overwrite")
