@@ -330,6 +330,123 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return result
 
 
+def _inversions_within(pdf):
+    """Weighted inversions of y in (x, y) order inside one range partition (Fenwick tree)."""
+    import numpy as np
+    import pandas as pd
+
+    pdf = pdf.sort_values(["_x", "_y"], kind="mergesort")
+    ys = pdf["_y"].to_numpy()
+    ns = pdf["_n"].to_numpy().astype(np.int64)
+    ranks = np.searchsorted(np.unique(ys), ys) + 1
+    tree = np.zeros(len(ranks) + 1, dtype=np.int64)
+    seen = 0
+    total = 0
+    for r, w in zip(ranks.tolist(), ns.tolist()):
+        i, not_greater = r, 0
+        while i > 0:
+            not_greater += int(tree[i])
+            i -= i & -i
+        total += w * (seen - not_greater)
+        i = r
+        while i < len(tree):
+            tree[i] += w
+            i += i & -i
+        seen += w
+    return pd.DataFrame({"inversions": [float(total)]})
+
+
+def _inversions_across(pdf):
+    """Weighted pairs (a in an earlier partition, b) with y_a > y_b, for one range of y.
+
+    Rows of kind 0 carry, per partition q, the rows above this y range; rows
+    of kind 1 are (partition, y, weight). Sweeping y downwards with a vector
+    of per-partition counts answers each entry with a prefix sum.
+    """
+    import numpy as np
+    import pandas as pd
+
+    n_parts = int(pdf["_parts"].iloc[0])
+    above = np.zeros(n_parts, dtype=np.float64)
+    init = pdf[pdf["_kind"] == 0]
+    np.add.at(above, init["_p"].to_numpy().astype(int), init["_w"].to_numpy().astype(np.float64))
+    data = pdf[pdf["_kind"] == 1].sort_values("_y", ascending=False, kind="mergesort")
+    total = 0.0
+    for _, grp in data.groupby("_y", sort=False):
+        before = np.concatenate(([0.0], np.cumsum(above)[:-1]))
+        parts = grp["_p"].to_numpy().astype(int)
+        weights = grp["_w"].to_numpy().astype(np.float64)
+        total += float(np.dot(weights, before[parts]))
+        np.add.at(above, parts, weights)
+    return pd.DataFrame({"inversions": [total]})
+
+
+def _kendall_pair(df: DataFrame, a: str, b: str, partitions: int) -> DataFrame:
+    pairs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
+        F.col(a).alias("_x"), F.col(b).alias("_y"))
+    joint = pairs.groupBy("_x", "_y").agg(F.count(F.lit(1)).alias("_n"))
+    # Partition ids are materialized once (checkpoint) so every branch sees
+    # the same ranges, whatever adaptive execution does to later stages.
+    cells = joint.repartitionByRange(partitions, "_x", "_y").withColumn(
+        "_p", F.spark_partition_id()).checkpoint()
+    within = cells.groupBy("_p").applyInPandas(_inversions_within, "inversions double")
+    per_y = cells.groupBy("_p", "_y").agg(F.sum("_n").alias("_w"))
+    ranged = per_y.repartitionByRange(partitions, "_y").withColumn(
+        "_r", F.spark_partition_id()).checkpoint()
+    block = ranged.groupBy("_r", "_p").agg(F.sum("_w").alias("_t"))
+    grid = (ranged.select("_r").distinct()
+            .select("_r", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))).alias("_p"))
+            .join(block, ["_r", "_p"], "left")
+            .withColumn("_t", F.coalesce("_t", F.lit(0))))
+    above = grid.withColumn("_w", F.coalesce(F.sum("_t").over(
+        Window.partitionBy("_p").orderBy(F.desc("_r")).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0))).select("_r", "_p", F.lit(None).cast(ranged.schema["_y"].dataType).alias("_y"),
+                          "_w", F.lit(0).alias("_kind"))
+    entries = ranged.select("_r", "_p", "_y", "_w", F.lit(1).alias("_kind"))
+    across = (entries.unionByName(above).withColumn("_parts", F.lit(partitions))
+              .groupBy("_r").applyInPandas(_inversions_across, "inversions double"))
+    discordant = within.unionByName(across).agg(F.coalesce(F.sum("inversions"), F.lit(0.0)).alias("nd"))
+    ties_x = joint.groupBy("_x").agg(F.sum("_n").alias("t")).agg(
+        F.coalesce(F.sum(F.col("t") * (F.col("t") - 1) / 2), F.lit(0.0)).alias("n1"))
+    ties_y = joint.groupBy("_y").agg(F.sum("_n").alias("t")).agg(
+        F.coalesce(F.sum(F.col("t") * (F.col("t") - 1) / 2), F.lit(0.0)).alias("n2"))
+    sizes = joint.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
+                      F.coalesce(F.sum(F.col("_n") * (F.col("_n") - 1) / 2), F.lit(0.0)).alias("n3"))
+    stats = (sizes.unionByName(ties_x, allowMissingColumns=True)
+             .unionByName(ties_y, allowMissingColumns=True)
+             .unionByName(discordant, allowMissingColumns=True)
+             .agg(*[F.max(c).alias(c) for c in ("n", "n1", "n2", "n3", "nd")]))
+    n = F.col("n").cast("double")
+    n0 = n * (n - 1) / 2
+    s = n0 - F.col("n1") - F.col("n2") + F.col("n3") - 2 * F.col("nd")
+    den = (n0 - F.col("n1")) * (n0 - F.col("n2"))
+    return stats.select(
+        F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col("n").cast("bigint").alias("n_pairs"),
+        _clamp(F.when(den > 0, s / F.sqrt(den))).alias("tau_b"))
+
+
+def kendall_matrix(df: DataFrame, columns: Sequence[str] | None = None,
+                   partitions: int | None = None) -> DataFrame:
+    """Kendall tau-b of each column pair over rows where both are present, exact, without pairs.
+
+    With nd the discordant pairs and n1, n2, n3 the pairs tied in x, in y
+    and in both: tau_b = (n0 - n1 - n2 + n3 - 2 nd) / sqrt((n0 - n1)(n0 - n2)).
+    nd is the weighted inversion count of y in (x, y) order, counted inside
+    (x, y) range partitions with a Fenwick tree and across partitions by a
+    sweep over y ranges carrying one count per partition. Work is
+    O(cells log cells) and no task holds more than its ranges.
+    """
+    cols = list(columns) if columns is not None else integer_columns(df)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = [_kendall_pair(df, a, b, n_parts) for a, b in combinations(cols, 2)]
+    if not out:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, n_pairs bigint, tau_b double")
+    result = out[0]
+    for other in out[1:]:
+        result = result.unionByName(other)
+    return result
+
+
 # --- missing values -----------------------------------------------------------
 
 def missing_by_column(df: DataFrame) -> DataFrame:

@@ -153,6 +153,26 @@ def spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.spearman_matrix(passages(spark, tables_dir))
 
 
+def _kendall_pair_sql(a: str, b: str) -> str:
+    return f"""SELECT '{a}' AS col_a, '{b}' AS col_b, CAST(n AS BIGINT) AS n_pairs,
+       CASE WHEN (n0 - n1) * (n0 - n2) > 0 THEN s / sqrt((n0 - n1) * (n0 - n2)) END AS tau_b
+FROM (SELECT SUM(n) AS n, SUM(n) * (SUM(n) - 1) / 2.0 AS n0,
+             (SELECT SUM(t * (t - 1) / 2.0) FROM (SELECT SUM(n) AS t FROM c GROUP BY x) AS tx) AS n1,
+             (SELECT SUM(t * (t - 1) / 2.0) FROM (SELECT SUM(n) AS t FROM c GROUP BY y) AS ty) AS n2,
+             (SELECT SUM(l.n * r.n * sign(l.x - r.x) * sign(l.y - r.y)) / 2.0 FROM c AS l, c AS r) AS s
+      FROM c) AS k"""
+
+
+KENDALL_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (WITH c AS (SELECT {a} AS x, {b} AS y, COUNT(*) AS n FROM passages "
+    f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}, {b}) {_kendall_pair_sql(a, b)}) AS p{i}"
+    for i, (a, b) in enumerate(combinations(_INTS, 2)))
+
+
+def kendall_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.kendall_matrix(passages(spark, tables_dir))
+
+
 MISSING_BY_COLUMN_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, COUNT(*) - COUNT({c}) AS n_missing, "
     f"(COUNT(*) - COUNT({c})) / COUNT(*) AS missing_share FROM passages"

@@ -52,7 +52,7 @@ def _closing_bracket(text: str) -> int:
 
 
 _ALIAS = re.compile(r"^\s*(?:AS\s+)?[A-Za-z_][A-Za-z0-9_]*\s*$", re.IGNORECASE)
-_QUERY_START = re.compile(r"^\s*(SELECT|WITH)\b", re.IGNORECASE)
+_QUERY_START = re.compile(r"^[\s(]*(SELECT|WITH)\b", re.IGNORECASE)
 
 
 def as_subquery(query: str, alias: str = "q") -> str:

@@ -34,6 +34,7 @@ def spark():
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.maxMetadataStringLength", "4000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
