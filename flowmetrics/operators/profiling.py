@@ -107,6 +107,22 @@ def _sample_kurtosis(n: Column, g2: Column, sd: Column) -> Column:
                   ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
 
 
+def _present(df: DataFrame, c: str) -> Column:
+    """The column with missing values as null (only floating columns need the NaN test)."""
+    if isinstance(_field(df, c), FLOAT_TYPES):
+        return F.when(~F.isnan(F.col(c)), F.col(c))
+    return F.col(c)
+
+
+def _one_row(parts: list[DataFrame]) -> DataFrame:
+    """Stitch one-row aggregates side by side (a union and a trivial merge, no join)."""
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part, allowMissingColumns=True)
+    cols = [c for part in parts for c in part.columns]
+    return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
 def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14,
                     quantile_accuracy: int = 10_000) -> DataFrame:
     """Per column: counts, distinct values, min and max as text, and moments,
@@ -117,34 +133,43 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
     they suit integer columns of bounded range). Approximate mode uses HLL
     sketches (lg_k=14, under 1% error) and percentile_approx, whose answers
     are values of the column within 1/accuracy of the exact rank.
+
+    Three aggregates share the scan's columns: plain statistics (hash
+    aggregation with generated code), sketches and quantiles (object
+    aggregation, few functions), and exact distinct counts (kept apart, since
+    Spark replicates an aggregate's inputs once per distinct column).
     """
-    aggs: list[Column] = []
+    plain: list[Column] = []
+    sketch: list[Column] = []
     for i, c in enumerate(df.columns):
         dtype = _field(df, c)
-        present = F.when(~is_missing(df, c), F.col(c))
-        aggs += [
+        present = _present(df, c)
+        plain += [
             F.count(present).alias(f"present_{i}"),
             F.count_if(is_missing(df, c)).alias(f"missing_{i}"),
             F.min(present).alias(f"min_{i}"),
             F.max(present).alias(f"max_{i}"),
         ]
         if approximate:
-            aggs.append(F.hll_sketch_estimate(
+            sketch.append(F.hll_sketch_estimate(
                 F.hll_sketch_agg(present.cast("string"), rsd_lg_k)).alias(f"distinct_{i}"))
-        else:
-            aggs.append(F.count_distinct(present).alias(f"distinct_{i}"))
         if isinstance(dtype, INTEGER_TYPES):
             quarts = (F.percentile_approx(present, [0.25, 0.5, 0.75], quantile_accuracy)
                       if approximate else F.percentile(present, [0.25, 0.5, 0.75]))
-            aggs += [
+            sketch.append(quarts.cast("array<double>").alias(f"q_{i}"))
+            plain += [
                 F.avg(present).alias(f"mean_{i}"),
                 F.stddev_samp(present).alias(f"sd_{i}"),
-                quarts.cast("array<double>").alias(f"q_{i}"),
                 F.skewness(present).alias(f"g1_{i}"),
                 F.kurtosis(present).alias(f"g2_{i}"),
                 F.count_if(present == 0).alias(f"zeros_{i}"),
             ]
-    wide = df.agg(*aggs)
+    parts = [df.agg(*plain)]
+    if sketch:
+        parts.append(df.agg(*sketch))
+    if not approximate:
+        parts.append(_exact_distinct_row(df))
+    wide = _one_row(parts)
     structs = []
     for i, c in enumerate(df.columns):
         dtype = _field(df, c)
@@ -155,12 +180,14 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
             return (expr if is_int and expr is not None else F.lit(None)).cast("double")
 
         sd = F.col(f"sd_{i}") if is_int else None
+        distinct_col = f"distinct_{i}" if f"distinct_{i}" in wide.columns else None
         structs.append(F.struct(
             F.lit(c).alias("column_name"),
             F.lit(dtype.simpleString()).alias("data_type"),
             F.col(f"present_{i}").cast("bigint").alias("n_present"),
             F.col(f"missing_{i}").cast("bigint").alias("n_missing"),
-            F.col(f"distinct_{i}").cast("bigint").alias("n_distinct"),
+            (F.coalesce(F.col(distinct_col), F.lit(0)) if distinct_col else F.lit(None))
+            .cast("bigint").alias("n_distinct"),
             _as_text(F.col(f"min_{i}"), dtype).alias("min_value"),
             _as_text(F.col(f"max_{i}"), dtype).alias("max_value"),
             num(F.col(f"mean_{i}") if is_int else None).alias("mean"),
@@ -175,6 +202,21 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
     return _unpivot_row(wide, structs)
 
 
+def _exact_distinct_row(df: DataFrame) -> DataFrame:
+    cols = [c for c in df.columns
+            if not isinstance(_field(df, c), (T.ArrayType, T.MapType, T.StructType))]
+    return df.agg(*[F.count_distinct(_present(df, c)).alias(f"distinct_{df.columns.index(c)}")
+                    for c in cols])
+
+
+def exact_distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact number of distinct present values of every column, one row per column."""
+    row = _exact_distinct_row(df)
+    return _unpivot_row(row, [
+        F.struct(F.lit(c).alias("column_name"), F.col(name).cast("bigint").alias("n_distinct"))
+        for name in row.columns for c in [df.columns[int(name.split("_")[1])]]])
+
+
 def profile_warnings(profile: DataFrame, missing_share: float = 0.05, zero_share: float = 0.10,
                      max_text_cardinality: int = 50) -> DataFrame:
     """Warnings per column from profile_columns: constant, unique, missing, zeros, high_cardinality."""
