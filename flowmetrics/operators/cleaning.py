@@ -17,6 +17,18 @@ def drop_placeholder_ids(df: DataFrame, id_col: str = "vin",
     return df.where(F.col(id_col) != F.lit(placeholder))
 
 
+def valid_rows(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS, id_col: str = "vin",
+               time_col: str = "pass_date", day_col: str = "smon_date",
+               placeholder: str = PLACEHOLDER_VIN) -> DataFrame:
+    """Cleaning without the repeat removal: project, drop bad ids, add the day.
+
+    Enough in front of distinct counts and sketches, which ignore repeats
+    anyway; skipping the distinct saves a full shuffle of the rows.
+    """
+    return (drop_placeholder_ids(df.select(*columns), id_col, placeholder)
+            .withColumn(day_col, event_day(time_col)))
+
+
 def clean(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS, id_col: str = "vin",
           time_col: str = "pass_date", day_col: str = "smon_date",
           placeholder: str = PLACEHOLDER_VIN) -> DataFrame:

@@ -31,8 +31,13 @@ def standard_layer(raw: DataFrame, scope: Perimeter = Perimeter()) -> DataFrame:
 
 
 def span_kpi(raw: DataFrame) -> DataFrame:
-    """Daily KPI of the assembly gate over the whole span, every non-null site."""
-    return kpis.daily_kpi(standard_layer(raw, span_scope()))
+    """Daily KPI of the assembly gate over the whole span, every non-null site.
+
+    Equal to the KPI of the cleaned standard layer: the distinct count makes
+    the cleaning's repeat removal unnecessary, so it is skipped.
+    """
+    scope = span_scope()
+    return kpis.daily_kpi(cleaning.valid_rows(perimeter.extract(raw, scope), columns=scope.columns))
 
 
 # --- cleaning and KPIs -------------------------------------------------------
@@ -59,8 +64,12 @@ GROUP BY site_code, genr_door, smon_date
 
 
 def gate_daily_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct vehicles per site, gate and day over all cleaned passages."""
-    return kpis.gate_daily_kpi(clean_passages(spark, tables_dir))
+    """Distinct vehicles per site, gate and day over all cleaned passages.
+
+    Counted straight from the valid rows: the distinct on (keys, vin) already
+    removes repeats, so cleaning's own distinct would only add a shuffle.
+    """
+    return kpis.gate_daily_kpi(cleaning.valid_rows(passages(spark, tables_dir)))
 
 
 MONTHLY_FAMILY_KPI_SQL = """
@@ -75,7 +84,7 @@ GROUP BY site_code, faml_grp_labl, month
 
 def monthly_family_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct vehicles per site, family and month at the assembly gate."""
-    return kpis.monthly_family_kpi(clean_passages(spark, tables_dir))
+    return kpis.monthly_family_kpi(cleaning.valid_rows(passages(spark, tables_dir)))
 
 
 SPAN_KPI_SQL = """
@@ -104,7 +113,7 @@ def top_family_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 
 def approx_daily_vehicle_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based distinct vehicles per site, family and day at the assembly gate."""
-    rows = clean_passages(spark, tables_dir).where(F.col("genr_door") == ASSEMBLY_GATE)
+    rows = cleaning.valid_rows(passages(spark, tables_dir)).where(F.col("genr_door") == ASSEMBLY_GATE)
     return kpis.approx_distinct_units(rows, ["site_code", "faml_grp_labl", "smon_date"])
 
 
@@ -294,7 +303,7 @@ GROUP BY site_code, genr_door, smon_date
 def pseudonymised_daily_kpi(spark: SparkSession, tables_dir: str,
                             key: str = DEFAULT_HASH_KEY) -> DataFrame:
     """Gate daily KPI counted on masked ids only; cleaning runs before masking."""
-    masked = privacy.pseudonymise(clean_passages(spark, tables_dir), ["vin"], key)
+    masked = privacy.pseudonymise(cleaning.valid_rows(passages(spark, tables_dir)), ["vin"], key)
     return kpis.gate_daily_kpi(masked)
 
 
