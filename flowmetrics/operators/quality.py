@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.defaults import LOAD_PARTITION_COLUMNS, PLACEHOLDER_VIN
@@ -63,3 +63,48 @@ def exact_repeat_rows(df: DataFrame) -> DataFrame:
 def distinct_with_copies(df: DataFrame, columns: Sequence[str], out: str = "n_copies") -> DataFrame:
     """One row per distinct value tuple, with the number of rows carrying it."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(out))
+
+
+def resent_passages(passages: DataFrame, columns: Sequence[str] = ("site_code", "genr_door",
+                    "faml_grp_labl", "vin", "pass_date"),
+                    partition_cols: Sequence[str] = LOAD_PARTITION_COLUMNS) -> DataFrame:
+    """Per landing partition: rows, and rows whose passage was first delivered in an earlier partition.
+
+    A passage is the projected row (landing columns dropped). Copies are
+    counted per (passage, partition) first, so each window group holds the
+    few partitions one passage was delivered in, never a hot key's rows.
+    """
+    cols = list(columns)
+    filed = F.make_date(*partition_cols)
+    per_copy = passages.groupBy(*cols, *partition_cols).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min(filed).over(Window.partitionBy(*cols))
+    flagged = per_copy.withColumn("_resent", filed > first)
+    return flagged.groupBy(*partition_cols).agg(
+        F.sum("_n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("_resent"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_resent"),
+    )
+
+
+def vin_kind(id_col: str = "vin", placeholder: str = PLACEHOLDER_VIN, length: int = 17):
+    """First defect of a vehicle id: null, placeholder, empty, blank, repeated, padded,
+    lower_case, wrong_length; ok otherwise."""
+    vin = F.col(id_col)
+    trimmed = F.trim(vin)
+    return (
+        F.when(vin.isNull(), F.lit("null"))
+        .when(vin == F.lit(placeholder), F.lit("placeholder"))
+        .when(vin == F.lit(""), F.lit("empty"))
+        .when(trimmed == F.lit(""), F.lit("blank"))
+        .when(vin.rlike(r"^(\S+)( \1)+$"), F.lit("repeated"))
+        .when(vin != trimmed, F.lit("padded"))
+        .when(vin != F.upper(vin), F.lit("lower_case"))
+        .when(F.length(vin) != length, F.lit("wrong_length"))
+        .otherwise(F.lit("ok"))
+    )
+
+
+def vin_anomalies(passages: DataFrame, id_col: str = "vin") -> DataFrame:
+    """Raw passages and distinct ids per vehicle-id kind (ok or its first defect)."""
+    return (passages.select(vin_kind(id_col).alias("kind"), F.col(id_col).alias("_id"))
+            .groupBy("kind").agg(F.count(F.lit(1)).alias("n_rows"),
+                                 F.count_distinct("_id").alias("n_distinct_ids")))

@@ -257,6 +257,50 @@ def exact_repeat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.exact_repeat_rows(passages(spark, tables_dir))
 
 
+RESENT_PASSAGES_SQL = """
+SELECT year, month, day, CAST(SUM(n) AS BIGINT) AS n_rows,
+       CAST(COALESCE(SUM(CASE WHEN filed > first_filed THEN n END), 0) AS BIGINT) AS n_resent
+FROM (SELECT year, month, day, n, make_date(year, month, day) AS filed,
+             MIN(make_date(year, month, day)) OVER (
+               PARTITION BY site_code, genr_door, faml_grp_labl, vin, pass_date) AS first_filed
+      FROM (SELECT site_code, genr_door, faml_grp_labl, vin, pass_date, year, month, day, COUNT(*) AS n
+            FROM passages
+            GROUP BY site_code, genr_door, faml_grp_labl, vin, pass_date, year, month, day) AS copies
+     ) AS flagged
+GROUP BY year, month, day
+"""
+
+
+def resent_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing partition, rows re-sending a passage first delivered earlier."""
+    return quality.resent_passages(passages(spark, tables_dir))
+
+
+VIN_ANOMALIES_SQL = """
+SELECT kind, COUNT(*) AS n_rows, COUNT(DISTINCT vin) AS n_distinct_ids
+FROM (SELECT vin,
+             CASE WHEN vin IS NULL THEN 'null'
+                  WHEN vin = repeat(' ', 17) THEN 'placeholder'
+                  WHEN vin = '' THEN 'empty'
+                  WHEN trim(vin) = '' THEN 'blank'
+                  WHEN regexp_matches(vin, '^(\\S+)( \\S+)+$')
+                       AND string_split(vin, ' ') = list_transform(string_split(vin, ' '),
+                                                                    lambda x: split_part(vin, ' ', 1))
+                    THEN 'repeated'
+                  WHEN vin <> trim(vin) THEN 'padded'
+                  WHEN vin <> upper(vin) THEN 'lower_case'
+                  WHEN length(vin) <> 17 THEN 'wrong_length'
+                  ELSE 'ok' END AS kind
+      FROM passages) AS k
+GROUP BY kind
+"""
+
+
+def vin_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw passages per vehicle-id defect kind."""
+    return quality.vin_anomalies(passages(spark, tables_dir))
+
+
 PARTITION_SCAN_SQL = """
 SELECT * FROM passages WHERE year = 2025 AND month = 10
 """

@@ -19,6 +19,8 @@ CASES = [
     (passages.late_arrivals_by_day, passages.LATE_ARRIVALS_BY_DAY_SQL),
     (passages.exact_repeat_rows, passages.EXACT_REPEAT_ROWS_SQL),
     (passages.partition_scan, passages.PARTITION_SCAN_SQL),
+    (passages.resent_passages, passages.RESENT_PASSAGES_SQL),
+    (passages.vin_anomalies, passages.VIN_ANOMALIES_SQL),
     (passages.vin_keyed_hash, passages.VIN_KEYED_HASH_SQL),
     (passages.pseudonym_lookup, passages.PSEUDONYM_LOOKUP_SQL),
     (passages.pseudonymised_daily_kpi, passages.PSEUDONYMISED_DAILY_KPI_SQL),

@@ -39,3 +39,23 @@ def test_rows_per_load_partition(spark):
     got = {(r["day"], r["n_rows"]) for r in quality.rows_per_load_partition(
         spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {(1, 2), (2, 1)}
+
+
+def test_resent_passages_counts_later_copies(spark):
+    t = datetime
+    base = ("KA", "GMON", "f", "A", t(2025, 9, 1, 8))
+    rows = [base + (t(2025, 9, 1, 9), 2025, 9, 1), base + (t(2025, 9, 1, 9), 2025, 9, 1),
+            base + (t(2025, 9, 4, 9), 2025, 9, 4),
+            ("KA", "GMON", None, None, None, t(2025, 9, 4, 9), 2025, 9, 4),
+            ("KA", "GMON", None, None, None, t(2025, 9, 5, 9), 2025, 9, 5)]
+    got = {(r["day"], r["n_rows"], r["n_resent"]) for r in
+           quality.resent_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(1, 2, 0), (4, 2, 1), (5, 1, 1)}
+
+
+def test_vin_kinds(spark):
+    values = [None, " " * 17, "", " " * 16, "AB1 AB1 AB1", "ABC ", "abc", "ABC", "A" * 17]
+    rows = [("KA", "GMON", "f", v, None, datetime(2025, 9, 1), 2025, 9, 1) for v in values]
+    got = {r["kind"]: r["n_rows"] for r in quality.vin_anomalies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {"null": 1, "placeholder": 1, "empty": 1, "blank": 1, "repeated": 1,
+                   "padded": 1, "lower_case": 1, "wrong_length": 1, "ok": 1}
