@@ -41,7 +41,7 @@ PARTNER_BRANDS = ("altavia", "brenna", "corvalis", "delmora", "estrane")
 # Default pseudonymisation key (deployments pass their own secret).
 DEFAULT_HASH_KEY = "k"
 
-# Number of files of the standard layer (the reference setting).
+# Number of files the standard layer is written as, unless a job asks otherwise.
 STANDARD_LAYER_FILES = 2
 
 # Name of the KPI table and of its CSV hand-off file.

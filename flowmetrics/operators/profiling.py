@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from flowmetrics.functions.text import fill_missing
 from flowmetrics.operators.ordering import running_total_before
+from flowmetrics.sources.workspace import shared_root
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -212,9 +213,10 @@ def _exact_distinct_row(df: DataFrame) -> DataFrame:
 def exact_distinct_counts(df: DataFrame) -> DataFrame:
     """Exact number of distinct present values of every column, one row per column."""
     row = _exact_distinct_row(df)
+    names = {f"distinct_{i}": c for i, c in enumerate(df.columns)}
     return _unpivot_row(row, [
-        F.struct(F.lit(c).alias("column_name"), F.col(name).cast("bigint").alias("n_distinct"))
-        for name in row.columns for c in [df.columns[int(name.split("_")[1])]]])
+        F.struct(F.lit(names[n]).alias("column_name"), F.col(n).cast("bigint").alias("n_distinct"))
+        for n in row.columns])
 
 
 def profile_warnings(profile: DataFrame, missing_share: float = 0.05, zero_share: float = 0.10,
@@ -478,6 +480,7 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str] | None = None,
     sweep over y ranges carrying one count per partition. Work is
     O(cells log cells) and no task holds more than its ranges.
     """
+    shared_root(df.sparkSession)
     cols = list(columns) if columns is not None else integer_columns(df)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = [_kendall_pair(df, a, b, n_parts) for a, b in combinations(cols, 2)]

@@ -1,3 +1,8 @@
+"""Scan classifier.
+
+The scans here are made up for the tests: classes separable by pixel level.
+"""
+
 import pytest
 from pyspark.sql import functions as F
 

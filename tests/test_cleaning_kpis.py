@@ -1,3 +1,8 @@
+"""Cleaning and distinct-vehicle KPIs.
+
+The passages here are made up for the tests.
+"""
+
 from datetime import date, datetime
 
 from pyspark.sql import functions as F

@@ -1,3 +1,8 @@
+"""File sources and sinks.
+
+The partner lines here, including the odd values, are made up for the tests.
+"""
+
 import os
 from datetime import date
 

@@ -1,3 +1,8 @@
+"""Landing-zone selection, ledger and typing rules.
+
+Listings, ledgers and partner lines here are made up for the tests.
+"""
+
 from datetime import datetime
 
 import pytest

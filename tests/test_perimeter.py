@@ -1,3 +1,8 @@
+"""Perimeter scopes.
+
+The passages and perimeters here are made up for the tests.
+"""
+
 from datetime import date, datetime
 
 from flowmetrics.operators import perimeter

@@ -1,3 +1,8 @@
+"""Quality checks on raw passages.
+
+The passages here are made up for the tests.
+"""
+
 from datetime import date, datetime
 
 from flowmetrics.operators import quality

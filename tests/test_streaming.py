@@ -1,3 +1,8 @@
+"""Incremental jobs over arrival batches.
+
+Passages and partner files here are made up for the tests.
+"""
+
 from datetime import datetime
 
 from flowmetrics.defaults import PLACEHOLDER_VIN
