@@ -47,6 +47,17 @@ def daily_kpi(standard: DataFrame, keys: Sequence[str] = KPI_KEYS, id_col: str =
     return kpi.withColumn(day, midnight(day)).select(*keys, "n_vin")
 
 
+def kpi_total(kpi: DataFrame, measure: str = "n_vin") -> DataFrame:
+    """One row: the number of KPI rows and the sum of their counts (0 when there are none).
+
+    A vehicle counted on two days counts twice, as in the published total.
+    """
+    return kpi.agg(
+        F.count(F.lit(1)).alias("kpi_rows"),
+        F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias(f"{measure}_total"),
+    )
+
+
 def sorted_kpi(kpi: DataFrame, keys: Sequence[str] = KPI_KEYS) -> DataFrame:
     """KPI rows in key order, nulls last."""
     return kpi.orderBy(*[F.asc_nulls_last(k) for k in keys])

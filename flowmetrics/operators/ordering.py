@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str], nulls_last: bool = True,
+              descending: bool = False) -> DataFrame:
+    """Sort on one or more keys, with nulls placed first or last."""
+    if descending:
+        order = [F.desc_nulls_last(k) if nulls_last else F.desc_nulls_first(k) for k in keys]
+    else:
+        order = [F.asc_nulls_last(k) if nulls_last else F.asc_nulls_first(k) for k in keys]
+    return df.orderBy(*order)
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any n rows, unsorted; stops reading once n rows are found."""
     return df.limit(n)

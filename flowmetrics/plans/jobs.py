@@ -53,6 +53,21 @@ class PipelineLayout:
         return f"{self.root}/archive"
 
 
+def read_layer(spark: SparkSession, layout: PipelineLayout, layer: str = "raw",
+               scope: Perimeter | None = Perimeter(), preprocessing: bool = True) -> DataFrame:
+    """Read a pipeline layer: `raw` applies the perimeter and, optionally, the
+    cleaning; `standard` is read as written; any other layer raises."""
+    if layer == "standard":
+        return spark.read.parquet(layout.standard)
+    if layer != "raw":
+        raise ValueError(f"unknown layer {layer!r}; expected 'raw' or 'standard'")
+    raw = spark.read.parquet(layout.raw)
+    if scope is None:
+        return cleaning.clean(raw) if preprocessing else raw
+    rows = perimeter.extract(raw, scope)
+    return cleaning.clean(rows, columns=scope.columns) if preprocessing else rows
+
+
 # --- ingestion ----------------------------------------------------------------
 
 INGESTION_JOB_SQL = """
@@ -132,10 +147,7 @@ def run_publication(spark: SparkSession, kpi_csv: str, archive_root: str, run_da
     archive are still produced.
     """
     kpi = read_kpi_csv(spark, kpi_csv)
-    summary = kpi.agg(
-        F.count(F.lit(1)).alias("kpi_rows"),
-        F.coalesce(F.sum("n_vin"), F.lit(0)).cast("bigint").alias("n_vin_total"),
-    ).select(F.lit(run_date).alias("run_date"), "kpi_rows", "n_vin_total")
+    summary = kpis.kpi_total(kpi).select(F.lit(run_date).alias("run_date"), "kpi_rows", "n_vin_total")
     if target is not None:
         database.write_sized_table(kpi, target, KPI_TABLE, mode="overwrite", column_types=column_types)
     files.archive_by_run_date(kpi, f"{archive_root}/kpi", run_date)

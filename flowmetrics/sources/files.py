@@ -12,6 +12,21 @@ from pyspark.sql.types import StructType
 CSV_NULL_MARKER = "\\N"
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             infer_types: bool = False) -> DataFrame:
+    """CSV with a header: every column text, typed by a declared schema, or inferred on request.
+
+    Inference reads the data twice and turns digit labels such as `061` into
+    numbers, so declared schemas are preferred.
+    """
+    reader = spark.read.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer_types:
+        reader = reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def scan_load_partition(spark: SparkSession, path: str, year: int, month: int,
                         day: int | None = None) -> DataFrame:
     """Rows filed under one landing year and month, or one day.

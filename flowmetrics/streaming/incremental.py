@@ -193,16 +193,25 @@ def start_daily_kpi_stream(spark: SparkSession, source_dir: str, state_root: str
 
 def _emit_closed_days(spark: SparkSession, state_root: str, closing_days: int,
                       touched: Sequence[str | None]) -> None:
-    """Write the counts of newly closed days, and of closed days that gained vehicles."""
-    units_path, kpi_path = f"{state_root}/units", f"{state_root}/kpi"
-    if not path_exists(spark, units_path):
+    """Write the counts of newly closed days, and of closed days that gained vehicles.
+
+    Days seen so far are kept in a small `days` table (one row per day), so
+    a batch never rescans the vehicles of days it did not touch.
+    """
+    units_path, kpi_path, days_path = (f"{state_root}/units", f"{state_root}/kpi",
+                                       f"{state_root}/days")
+    if touched:
+        new_days = spark.createDataFrame([(d,) for d in touched], f"{DAY_KEY} string")
+        if path_exists(spark, days_path):
+            new_days = new_days.join(spark.read.parquet(days_path), DAY_KEY, "left_anti")
+        new_days.write.mode("append").parquet(days_path)
+    if not path_exists(spark, days_path):
         return
     seen = spark.read.parquet(f"{state_root}/progress").agg(F.max("max_load_ts")).first()[0]
     if seen is None:
         return
     last_closed = F.date_sub(F.to_date(F.lit(seen)), closing_days + 1)
-    unit_days = spark.read.parquet(units_path).select(DAY_KEY).distinct()
-    closed = unit_days.where(F.to_date(DAY_KEY) <= last_closed)
+    closed = spark.read.parquet(days_path).where(F.to_date(DAY_KEY) <= last_closed)
     emitted = (spark.read.parquet(kpi_path).select(DAY_KEY).distinct()
                if path_exists(spark, kpi_path) else None)
     fresh = closed if emitted is None else closed.join(emitted, DAY_KEY, "left_anti")
@@ -210,7 +219,7 @@ def _emit_closed_days(spark: SparkSession, state_root: str, closing_days: int,
     todo |= {r[0] for r in closed.where(_days_filter(list(touched))).collect()}
     if not todo:
         return
-    units = spark.read.parquet(units_path).where(_days_filter(sorted(todo)))
+    units = spark.read.parquet(units_path).where(_days_filter(sorted(todo, key=str)))
     kpi = count_distinct_units(units, ["site_code", "faml_grp_labl", "smon_date", DAY_KEY])
     (kpi.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_KEY).parquet(kpi_path))

@@ -110,3 +110,11 @@ def test_monthly_counts_vehicle_once_per_month(spark):
     cleaned = cleaning.clean(spark.createDataFrame(rows, SCHEMA))
     got = {(r["month"], r["n_vin"]) for r in kpis.monthly_family_kpi(cleaned).collect()}
     assert got == {(date(2025, 9, 1), 1), (date(2025, 10, 1), 1)}
+
+
+def test_kpi_total_counts_vehicle_per_day_and_zero_when_empty(spark):
+    kpi = kpis.daily_kpi(cleaning.clean(edge_rows(spark)).drop("genr_door"))
+    total = kpis.kpi_total(kpi).first()
+    assert (total["kpi_rows"], total["n_vin_total"]) == (5, 6)
+    empty = kpis.kpi_total(kpi.where("false")).first()
+    assert (empty["kpi_rows"], empty["n_vin_total"]) == (0, 0)

@@ -52,3 +52,13 @@ def test_merge_replaces_recomputed_days_only(spark):
 def test_profile_report_writes_every_section(spark):
     report = {r["section"]: r["n_rows"] for r in jobs.profile_report_job(spark, data_dir("sf0.001")).collect()}
     assert report["overview"] == 1 and report["columns"] == 9 and len(report) == 10
+
+
+def test_read_layer_rules(spark, scratch_dir):
+    layout = jobs.PipelineLayout(table_path(data_dir("sf0.001"), "passages"), scratch_dir)
+    raw = jobs.read_layer(spark, layout, "raw", preprocessing=False)
+    cleaned = jobs.read_layer(spark, layout, "raw")
+    assert raw.columns == ["site_code", "faml_grp_labl", "vin", "pass_date"]
+    assert cleaned.columns == raw.columns + ["smon_date"] and cleaned.count() <= raw.count()
+    with pytest.raises(ValueError):
+        jobs.read_layer(spark, layout, "gold")

@@ -20,3 +20,12 @@ def test_first_k_keeps_repeats(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (0, None), (2, "b")], "t int, v string")
     got = [(r["position"], r["t"]) for r in first_k(df, [F.asc("t"), F.asc_nulls_last("v")], 3).collect()]
     assert got == [(1, 0), (2, 1), (3, 1)]
+
+
+def test_sort_rows_null_placement(spark):
+    df = spark.createDataFrame([(2,), (None,), (1,)], "k int")
+    from flowmetrics.operators.ordering import sort_rows
+
+    assert [r["k"] for r in sort_rows(df, ["k"]).collect()] == [1, 2, None]
+    assert [r["k"] for r in sort_rows(df, ["k"], nulls_last=False).collect()] == [None, 1, 2]
+    assert [r["k"] for r in sort_rows(df, ["k"], descending=True).collect()] == [2, 1, None]
