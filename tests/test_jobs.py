@@ -62,3 +62,13 @@ def test_read_layer_rules(spark, scratch_dir):
     assert cleaned.columns == raw.columns + ["smon_date"] and cleaned.count() <= raw.count()
     with pytest.raises(ValueError):
         jobs.read_layer(spark, layout, "gold")
+
+
+def test_command_line_reports_failure(scratch_dir):
+    from flowmetrics.__main__ import main
+
+    code = main(["--task", "ingestion", "--run-date", "2025-09-22",
+                 "--raw", f"{scratch_dir}/missing.parquet", "--root", scratch_dir])
+    assert code == 1
+    assert main(["--task", "all", "--run-date", "2025-09-22",
+                 "--raw", table_path(data_dir("sf0.001"), "passages"), "--root", scratch_dir]) == 0
