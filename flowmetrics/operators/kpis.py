@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.defaults import ASSEMBLY_GATE, KPI_KEYS
@@ -32,13 +32,25 @@ def approx_distinct_units(df: DataFrame, keys: Sequence[str], id_col: str = "vin
 
     lg_config_k=12 gives about 1.6% standard error; small groups stay in the
     sketch's exact coupon mode. Repeating rows never changes an estimate.
+    Sketches are merged map-side, so only one sketch per group and task is
+    shuffled.
     """
     keys = list(keys)
     return df.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(id_col, lg_config_k)).cast("double").alias(out)
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(id_col), lg_config_k))
+        .cast("double").alias(out)
     )
 
 
+def sketch_input(value: str) -> Column:
+    """The value as non-empty text for HLL sketches (null stays null).
+
+    The sketch library skips empty strings, so every value is prefixed with
+    one character; the mapping stays one-to-one and empty ids are counted.
+    """
+    return F.concat(F.lit("#"), F.col(value).cast("string"))
+
+
 def daily_kpi(standard: DataFrame, keys: Sequence[str] = KPI_KEYS, id_col: str = "vin") -> DataFrame:
     """Published daily KPI: distinct vehicles per site, family and day, day as midnight timestamp."""
     keys = list(keys)

@@ -152,8 +152,8 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
             F.max(present).alias(f"max_{i}"),
         ]
         if approximate:
-            sketch.append(F.hll_sketch_estimate(
-                F.hll_sketch_agg(present.cast("string"), rsd_lg_k)).alias(f"distinct_{i}"))
+            sketch.append(F.hll_sketch_estimate(F.hll_sketch_agg(
+                F.concat(F.lit("#"), present.cast("string")), rsd_lg_k)).alias(f"distinct_{i}"))
         if isinstance(dtype, INTEGER_TYPES):
             quarts = (F.percentile_approx(present, [0.25, 0.5, 0.75], quantile_accuracy)
                       if approximate else F.percentile(present, [0.25, 0.5, 0.75]))

@@ -118,3 +118,9 @@ def test_kpi_total_counts_vehicle_per_day_and_zero_when_empty(spark):
     assert (total["kpi_rows"], total["n_vin_total"]) == (5, 6)
     empty = kpis.kpi_total(kpi.where("false")).first()
     assert (empty["kpi_rows"], empty["n_vin_total"]) == (0, 0)
+
+
+def test_approx_counts_empty_ids(spark):
+    df = spark.createDataFrame([("KA", ""), ("KA", "A"), ("LM", "")], "site_code string, vin string")
+    est = {r["site_code"]: r["n_vin_est"] for r in kpis.approx_distinct_units(df, ["site_code"]).collect()}
+    assert est == {"KA": 2.0, "LM": 1.0}

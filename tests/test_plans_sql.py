@@ -66,3 +66,41 @@ CASES = [
 def test_plan_matches_reference_sql(spark, plan, sql, folder):
     tables = data_dir(folder)
     assert_matches_sql(plan(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_kpi_within_stated_error(spark, folder):
+    from flowmetrics.operators import cleaning, kpis
+
+    tables = data_dir(folder)
+    keys = ["site_code", "faml_grp_labl", "smon_date"]
+    est = passages.approx_daily_vehicle_kpi(spark, tables)
+    rows = cleaning.valid_rows(passages.passages(spark, tables)).where("genr_door = 'GMON'")
+    exact = kpis.count_distinct_units(rows, keys)
+    joined = exact.join(est, [exact[k].eqNullSafe(est[k]) for k in keys], "full").collect()
+    assert len(joined) == exact.count() == est.count()
+    for r in joined:
+        n, e = r["n_vin"], r["n_vin_est"]
+        assert e == n if n < 10 else abs(e - n) <= 0.1 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_approx_profile_within_stated_error(spark, folder):
+    from pyspark.sql import functions as F
+
+    tables = data_dir(folder)
+    exact = {r["column_name"]: r for r in profiles.profile_columns(spark, tables).collect()}
+    approx = {r["column_name"]: r for r in profiles.profile_columns_approx(spark, tables).collect()}
+    raw = passages.passages(spark, tables)
+    for name, e in exact.items():
+        a = approx[name]
+        assert abs(a["n_distinct"] - e["n_distinct"]) <= 0.05 * e["n_distinct"]
+        for field in ("n_present", "n_missing", "min_value", "max_value", "n_zeros"):
+            assert a[field] == e[field]
+        if e["p25"] is None:
+            continue
+        n = e["n_present"]
+        for q, field in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            below = raw.where(F.col(name) < a[field]).count()
+            at_most = raw.where(F.col(name) <= a[field]).count()
+            assert at_most > 0 and below - 0.01 * n <= n * q <= at_most + 0.01 * n
