@@ -113,8 +113,8 @@ def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def run_transformation(spark: SparkSession, standard_path: str, kpi_csv: str) -> DataFrame:
     """Standard layer → daily KPI, sorted, written as one CSV with a header; read back."""
-    kpi = kpis.sorted_kpi(kpis.daily_kpi(spark.read.parquet(standard_path)))
-    files.write_single_csv(kpi, kpi_csv)
+    kpi = kpis.daily_kpi(spark.read.parquet(standard_path))
+    files.write_single_csv(kpi, kpi_csv, order=[F.asc_nulls_last(k) for k in KPI_KEYS])
     return read_kpi_csv(spark, kpi_csv)
 
 

@@ -166,11 +166,15 @@ def split_export(df: DataFrame, root: str, key: str, stamp: str,
     )
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
+def write_single_csv(df: DataFrame, path: str, order: list | None = None) -> None:
     """Write a small result (such as a KPI table) as one CSV part file in the dataset `path`.
 
     The last stage runs as one task, so use it only for aggregates whose size
-    is bounded by their keys; the aggregation before it stays parallel. Row
-    order is kept as given; a rerun replaces the dataset.
+    is bounded by their keys; the aggregation before it stays parallel. With
+    `order`, rows are sorted inside that single task (no global sort and no
+    sampling job); a rerun replaces the dataset.
     """
-    write_csv_lossless(df.coalesce(1), path, mode="overwrite")
+    one = df.coalesce(1)
+    if order:
+        one = one.sortWithinPartitions(*order)
+    write_csv_lossless(one, path, mode="overwrite")
