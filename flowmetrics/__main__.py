@@ -23,6 +23,7 @@ from flowmetrics.sources.database import JdbcTarget
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Command-line options of the daily pipeline."""
     parser = argparse.ArgumentParser(prog="flowmetrics", description="Daily vehicle KPI pipeline")
     parser.add_argument("--task", choices=[*STAGES, "all"], default="all")
     parser.add_argument("--run-date", type=date.fromisoformat, required=True)
@@ -35,6 +36,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the chosen stage(s); return 0 on success and 1 when a stage fails."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("flowmetrics-daily-kpi").getOrCreate()
     target = None

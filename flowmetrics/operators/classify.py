@@ -28,6 +28,7 @@ def split_of(id_col: str = "image_id") -> Column:
 
 
 def with_split(df: DataFrame, id_col: str = "image_id") -> DataFrame:
+    """Add the `split` column (train or test) decided by each row's id."""
     return df.withColumn("split", split_of(id_col))
 
 

@@ -76,6 +76,7 @@ def sorted_kpi(kpi: DataFrame, keys: Sequence[str] = KPI_KEYS) -> DataFrame:
 
 
 def gate_daily_kpi(clean: DataFrame) -> DataFrame:
+    """Distinct vehicles per site, gate and day."""
     return count_distinct_units(clean, ["site_code", "genr_door", "smon_date"])
 
 

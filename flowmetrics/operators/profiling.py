@@ -38,10 +38,12 @@ def is_missing(df: DataFrame, c: str) -> Column:
 
 
 def integer_columns(df: DataFrame) -> list[str]:
+    """Names of the integer columns, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, INTEGER_TYPES)]
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Names of the text columns, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, TEXT_TYPES)]
 
 

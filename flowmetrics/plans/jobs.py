@@ -89,6 +89,7 @@ def run_ingestion(spark: SparkSession, raw_path: str, standard_path: str,
 
 
 def ingestion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingestion with its default perimeter into a fresh standard layer; return the layer."""
     return run_ingestion(spark, table_path(tables_dir, "passages"),
                          fresh_dir(spark, "standard"))
 
@@ -119,6 +120,7 @@ def run_transformation(spark: SparkSession, standard_path: str, kpi_csv: str) ->
 
 
 def transformation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, then turn the standard layer into the daily KPI file; return the KPI rows read back."""
     root = fresh_dir(spark, "pipeline")
     layout = PipelineLayout(table_path(tables_dir, "passages"), root)
     run_ingestion(spark, layout.raw, layout.standard)
@@ -154,6 +156,7 @@ def run_publication(spark: SparkSession, kpi_csv: str, archive_root: str, run_da
 
 
 def publication_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, transform, then publish for the default run date; return the run total."""
     layout = PipelineLayout(table_path(tables_dir, "passages"), fresh_dir(spark, "pipeline"))
     run_ingestion(spark, layout.raw, layout.standard)
     run_transformation(spark, layout.standard, layout.kpi_csv)
@@ -181,6 +184,7 @@ def run_daily_pipeline(spark: SparkSession, layout: PipelineLayout, run_date: da
 
 
 def daily_kpi_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run all three stages for the default run date; return the KPI rows published."""
     layout = PipelineLayout(table_path(tables_dir, "passages"), fresh_dir(spark, "pipeline"))
     return run_daily_pipeline(spark, layout, DEFAULT_RUN_DATE)
 
@@ -281,6 +285,7 @@ def run_pseudonymisation(df: DataFrame, columns, key: str, masked_path: str,
 
 def pseudonymise_job(spark: SparkSession, tables_dir: str, columns=("vin",),
                      key: str = DEFAULT_HASH_KEY) -> DataFrame:
+    """Mask the chosen passage columns; write the masked table and the lookup; return the masked table."""
     root = fresh_dir(spark, "pseudonymised")
     return run_pseudonymisation(read_table(spark, tables_dir, "passages"), list(columns), key,
                                 f"{root}/masked", f"{root}/lookup")
@@ -323,4 +328,5 @@ def run_profile_report(df: DataFrame, root: str, minimal: bool = False) -> DataF
 
 
 def profile_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the whole profile of the raw passages; return one row per section with its row count."""
     return run_profile_report(read_table(spark, tables_dir, "passages"), fresh_dir(spark, "profile"))

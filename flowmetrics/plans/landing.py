@@ -124,6 +124,7 @@ SELECT file_path, line_no, vin, brand, col, {_TYPED_ODOMETER} AS odometer FROM l
 
 
 def landing_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner line with its odometer typed as a whole number (null when it is not one)."""
     return landing.typed_lines(read_table(spark, tables_dir, "landing_rows"))
 
 
@@ -137,6 +138,7 @@ WHERE NOT f.is_directory
 
 
 def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines per listed file (0 for empty or unparsed files), to spot missing deliveries."""
     return landing.file_line_counts(read_table(spark, tables_dir, "landing_files"),
                                     read_table(spark, tables_dir, "landing_rows"))
 
@@ -148,6 +150,7 @@ GROUP BY vin, brand, col, odometer
 
 
 def distinct_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vehicle records received from partners, with how many lines carried each."""
     rows = read_table(spark, tables_dir, "landing_rows")
     return distinct_with_copies(rows, ["vin", "brand", "col", "odometer"])
 

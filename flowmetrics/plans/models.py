@@ -20,10 +20,12 @@ FROM digit_scans
 
 
 def scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scan table."""
     return read_table(spark, tables_dir, "digit_scans")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side (train or test) of every scan, from its id alone."""
     return scans(spark, tables_dir).select("image_id", classify.split_of().alias("split"))
 
 
@@ -103,6 +105,7 @@ def run_forest_training(spark: SparkSession, scan_table: DataFrame, registry: st
 
 
 def forest_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the forest, save it by name under a fresh model folder, and report accuracy per side."""
     return run_forest_training(spark, scans(spark, tables_dir), fresh_dir(spark, "models"))
 
 

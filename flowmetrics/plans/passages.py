@@ -18,6 +18,7 @@ from flowmetrics.sources.tables import read_table, table_path
 
 
 def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw passages table."""
     return read_table(spark, tables_dir, "passages")
 
 
@@ -214,6 +215,7 @@ SELECT year, month, day, COUNT(*) AS n_rows FROM passages GROUP BY year, month,
 
 
 def rows_per_load_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows filed under each landing partition, to watch daily volumes."""
     return quality.rows_per_load_partition(passages(spark, tables_dir))
 
 
@@ -227,6 +229,7 @@ GROUP BY site_code, genr_door, CAST(pass_date AS DATE)
 
 
 def placeholder_id_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, gate and day: rows, placeholder ids and missing ids."""
     return quality.placeholder_id_rate(passages(spark, tables_dir))
 
 
@@ -242,6 +245,7 @@ GROUP BY CAST(pass_date AS DATE)
 
 
 def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day: rows, rows filed in a later partition, rows landed after the day closed."""
     return quality.late_arrivals_by_day(passages(spark, tables_dir))
 
 
@@ -255,6 +259,7 @@ HAVING COUNT(*) >= 2
 
 
 def exact_repeat_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows delivered more than once, with their copy counts."""
     return quality.exact_repeat_rows(passages(spark, tables_dir))
 
 
@@ -321,6 +326,7 @@ SELECT vin, md5(vin || 'k') AS vin_hash FROM (SELECT DISTINCT vin FROM passages)
 
 
 def vin_keyed_hash(spark: SparkSession, tables_dir: str, key: str = DEFAULT_HASH_KEY) -> DataFrame:
+    """Keyed pseudonym of every distinct vehicle id."""
     return privacy.distinct_keyed_ids(passages(spark, tables_dir), "vin", key, "vin_hash")
 
 
@@ -331,6 +337,7 @@ FROM (SELECT DISTINCT vin, faml_grp_labl FROM passages) AS pairs
 
 
 def pseudonym_lookup(spark: SparkSession, tables_dir: str, key: str = DEFAULT_HASH_KEY) -> DataFrame:
+    """Clear vehicle id and family with their keyed hashes, distinct over the pair."""
     return privacy.pseudonym_lookup(passages(spark, tables_dir), ["vin", "faml_grp_labl"], key)
 
 
@@ -357,6 +364,7 @@ FROM landing_rows
 
 def pseudonymise_landing_rows(spark: SparkSession, tables_dir: str,
                               key: str = DEFAULT_HASH_KEY) -> DataFrame:
+    """Partner lines with vehicle id and brand masked by the keyed hash used for passages."""
     rows = read_table(spark, tables_dir, "landing_rows")
     return privacy.pseudonymise(rows, ["vin", "brand"], key)
 

@@ -19,6 +19,7 @@ _INTS = [c for c, t in _COLUMNS if t == "int"]
 
 
 def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw passages table."""
     return read_table(spark, tables_dir, "passages")
 
 
@@ -34,6 +35,7 @@ FROM passages
 
 
 def profile_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns, missing cells and repeated rows of the raw passages."""
     return profiling.profile_overview(passages(spark, tables_dir))
 
 
@@ -64,10 +66,12 @@ PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(_column_sql(c, t) for c, t in _COLUMN
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact per-column statistics of the raw passages."""
     return profiling.profile_columns(passages(spark, tables_dir))
 
 
 def profile_columns_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-column statistics with sketched distinct counts and quartiles, for large tables."""
     return profiling.profile_columns(passages(spark, tables_dir), approximate=True)
 
 
@@ -82,6 +86,7 @@ UNION ALL SELECT column_name, 'high_cardinality' FROM q WHERE data_type = 'strin
 
 
 def profile_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constant, unique, often missing, often zero or high-cardinality passage columns."""
     return profiling.profile_warnings(profile_columns(spark, tables_dir))
 
 
@@ -103,6 +108,7 @@ SELECT column_name, 0, lo, lo, n FROM s WHERE hi = lo
 
 
 def numeric_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten equal-width bins of each integer passage column."""
     return profiling.numeric_histogram(passages(spark, tables_dir))
 
 
@@ -121,6 +127,7 @@ FROM c QUALIFY rank <= 10
 
 
 def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most frequent values of each text and integer passage column."""
     return profiling.value_frequencies(passages(spark, tables_dir))
 
 
@@ -135,6 +142,7 @@ PEARSON_MATRIX_SQL = "\nUNION ALL\n".join(_pair_sql(a, b) for a, b in combinatio
 
 
 def pearson_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of each pair of integer passage columns."""
     return profiling.pearson_matrix(passages(spark, tables_dir))
 
 
@@ -150,6 +158,7 @@ SPEARMAN_MATRIX_SQL = "\nUNION ALL\n".join(_rank_pair_sql(a, b) for a, b in comb
 
 
 def spearman_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spearman rank correlation of each pair of integer passage columns."""
     return profiling.spearman_matrix(passages(spark, tables_dir))
 
 
@@ -170,6 +179,7 @@ KENDALL_MATRIX_SQL = "\nUNION ALL\n".join(
 
 
 def kendall_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kendall tau-b of each pair of integer passage columns."""
     return profiling.kendall_matrix(passages(spark, tables_dir))
 
 
@@ -180,6 +190,7 @@ MISSING_BY_COLUMN_SQL = "\nUNION ALL\n".join(
 
 
 def missing_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing count and share of each passage column."""
     return profiling.missing_by_column(passages(spark, tables_dir))
 
 
@@ -192,6 +203,7 @@ FROM passages GROUP BY 1
 
 
 def missing_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of passage columns missing together, with row counts."""
     return profiling.missing_patterns(passages(spark, tables_dir))
 
 
@@ -208,4 +220,5 @@ MISSING_FLAG_CORRELATION_SQL = "\nUNION ALL\n".join(
 
 
 def missing_flag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the missing-value indicators of passage columns with gaps."""
     return profiling.missing_flag_correlation(passages(spark, tables_dir))

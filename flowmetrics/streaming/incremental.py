@@ -34,6 +34,7 @@ UNIT_KEYS = ("site_code", "faml_grp_labl", "smon_date", "vin")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on the session's file system."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
@@ -146,6 +147,7 @@ def start_clean_stream(spark: SparkSession, source_dir: str, standard_path: str,
 
 
 def read_standard_layer(spark: SparkSession, standard_path: str) -> DataFrame:
+    """The standard layer written by the cleaning stream."""
     return spark.read.parquet(standard_path).select(*CLEAN_COLUMNS, "smon_date")
 
 
