@@ -66,3 +66,16 @@ def date_parts(day: Column | str) -> tuple[Column, Column, Column]:
         F.date_format(day, "MM"),
         F.date_format(day, "dd"),
     )
+
+
+def landed_on_or_after(day: date, year: str = "year", month: str = "month",
+                       day_col: str = "day") -> Column:
+    """Rows whose landing partition (year, month, day integers) is on or after a day.
+
+    Written on the partition columns alone so it prunes year=/month=/day=
+    directories and pushes into Parquet row-group statistics.
+    """
+    y, m, d = F.col(year), F.col(month), F.col(day_col)
+    return ((y > day.year)
+            | ((y == day.year) & (m > day.month))
+            | ((y == day.year) & (m == day.month) & (d >= day.day)))

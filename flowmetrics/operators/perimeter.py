@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.defaults import (
-    ASSEMBLY_GATE, DEFAULT_END, DEFAULT_SITES, DEFAULT_START, PLACEHOLDER_VIN,
-    STANDARD_COLUMNS,
+    ASSEMBLY_GATE, DEFAULT_END, DEFAULT_SITES, DEFAULT_START, LOAD_PARTITION_COLUMNS,
+    PLACEHOLDER_VIN, STANDARD_COLUMNS,
+)
+from flowmetrics.functions.dates import (
+    day_bound, landed_on_or_after, midnight, parse_day, parse_day_text,
 )
-from flowmetrics.functions.dates import day_bound, midnight, parse_day, parse_day_text
 from flowmetrics.operators.sizing import broadcast_if_small
 
 
@@ -37,19 +39,30 @@ class Perimeter:
         )
 
     def predicate(self, df: DataFrame, site_col: str = "site_code",
-                  gate_col: str = "genr_door", time_col: str = "pass_date") -> Column:
-        """Row filter on the raw columns, with literals typed like the columns."""
+                  gate_col: str = "genr_door", time_col: str = "pass_date",
+                  prune_landing: bool = True) -> Column:
+        """Row filter on the raw columns, with literals typed like the columns.
+
+        Rows land in the partition of their load time, which never precedes
+        the passage time (clock resets aside, which fall outside any range).
+        So when the table carries its landing partition columns, the filter
+        also keeps only partitions on or after the range start: late rows
+        still count, and everything landed earlier is skipped at the scan.
+        """
         if self.selects_nothing():
             return F.lit(False)
         site = F.col(site_col)
         site_test = site.isNotNull() if self.sites is None else site.isin(list(self.sites))
         t_type = df.schema[time_col].dataType
-        return (
+        cond = (
             site_test
             & (F.col(gate_col) == F.lit(self.gate))
             & (F.col(time_col) >= day_bound(self.start, t_type))
             & (F.col(time_col) < day_bound(self.end, t_type))
         )
+        if prune_landing and set(LOAD_PARTITION_COLUMNS) <= set(df.columns):
+            cond = cond & landed_on_or_after(self.start)
+        return cond
 
 
 def perimeter_from_row(row) -> Perimeter:
