@@ -124,3 +124,16 @@ def test_approx_counts_empty_ids(spark):
     df = spark.createDataFrame([("KA", ""), ("KA", "A"), ("LM", "")], "site_code string, vin string")
     est = {r["site_code"]: r["n_vin_est"] for r in kpis.approx_distinct_units(df, ["site_code"]).collect()}
     assert est == {"KA": 2.0, "LM": 1.0}
+
+
+def test_pseudonymise_keeps_order_rows_and_nulls(spark):
+    df = edge_rows(spark)
+    masked = privacy.pseudonymise(df, ["vin", "faml_grp_labl"], "k")
+    assert masked.columns == df.columns and masked.count() == df.count()
+    assert masked.where(F.col("vin").isNull()).count() == df.where(F.col("vin").isNull()).count()
+    lookup = privacy.pseudonym_lookup(df, ["vin", "faml_grp_labl"], "k")
+    assert lookup.columns == ["vin", "faml_grp_labl", "vin_HASH", "faml_grp_labl_HASH"]
+    import pytest
+
+    with pytest.raises(ValueError):
+        privacy.pseudonymise(df, ["no_such_column"], "k")

@@ -43,3 +43,29 @@ def test_sized_column_types(spark):
 def test_unknown_write_mode_fails(spark):
     with pytest.raises(ValueError):
         database.write_table(spark.range(1), database.JdbcTarget("jdbc:unused"), "T", mode="fails")
+
+
+def test_write_modes_map_to_spark_modes(spark, monkeypatch):
+    calls = []
+
+    class FakeWriter:
+        def __init__(self):
+            self.options = {}
+
+        def option(self, key, value):
+            self.options[key] = value
+            return self
+
+        def jdbc(self, url, table, mode, properties):
+            calls.append((table, mode, dict(self.options)))
+
+    df = spark.range(1)
+    monkeypatch.setattr(type(df), "write", property(lambda self: FakeWriter()))
+    target = database.JdbcTarget("jdbc:unused", {"user": "u"})
+    for mode in database.WRITE_MODES:
+        database.write_table(df, target, "Kpi_Table", mode=mode)
+    assert [(t, m) for t, m, _ in calls] == [
+        ("Kpi_Table", "append"), ("Kpi_Table", "overwrite"), ("Kpi_Table", "errorifexists"),
+        ("Kpi_Table", "overwrite")]
+    assert calls[3][2]["truncate"] == "true" and "truncate" not in calls[1][2]
+    assert all(c[2]["batchsize"] == "10000" for c in calls)
