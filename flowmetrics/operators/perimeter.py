@@ -106,8 +106,9 @@ def multi_perimeter_counts(passages: DataFrame, perimeters: DataFrame,
     """Rows in scope and distinct vehicles for every perimeter, in one scan of passages.
 
     Each perimeter is exploded to one (site, gate, range) row per site and
-    joined to the passages on (site, gate) with the range as a join filter.
-    The scope table is a declaration (a few rows per perimeter), broadcast
+    joined to the passages on (site, gate) with the range as a join filter;
+    landing partitions before the earliest range start are skipped at the
+    scan (rows never land before they pass). The scope table is a declaration (a few rows per perimeter), broadcast
     after a size check, so the large side is never shuffled for the join and
     a hot site cannot skew it. Vehicles are counted by a partial-aggregated
     distinct on (perimeter, vin).
@@ -121,7 +122,14 @@ def multi_perimeter_counts(passages: DataFrame, perimeters: DataFrame,
         midnight(start).alias("_lo"),
         midnight(end).alias("_hi"),
     )
-    scoped = passages.select("site_code", "genr_door", "pass_date", id_col).join(
+    rows = passages
+    if set(LOAD_PARTITION_COLUMNS) <= set(passages.columns):
+        earliest = scopes.agg(F.min("_lo")).first()[0]
+        if earliest is None:
+            rows = passages.where(F.lit(False))
+        else:
+            rows = passages.where(landed_on_or_after(earliest.date()))
+    scoped = rows.select("site_code", "genr_door", "pass_date", id_col).join(
         broadcast_if_small(scopes),
         (F.col("site_code") == F.col("_site"))
         & (F.col("genr_door") == F.col("_gate"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowmetrics.defaults import (
     ASSEMBLY_GATE, DEFAULT_HASH_KEY, SPAN_END, SPAN_START,
 )
-from flowmetrics.functions.dates import day_bound
+from flowmetrics.functions.dates import day_bound, landed_on_or_after
 from flowmetrics.operators import cleaning, kpis, ordering, perimeter, privacy, quality
 from flowmetrics.operators.perimeter import Perimeter
 from flowmetrics.sources.files import scan_load_partition
@@ -141,6 +141,7 @@ def earliest_passages_top_k(spark: SparkSession, tables_dir: str, site: str = "K
         (F.col("site_code") == site) & (F.col("genr_door") == gate)
         & (F.col("pass_date") >= day_bound(day, t_type))
         & (F.col("pass_date") < day_bound(date.fromordinal(day.toordinal() + 1), t_type))
+        & landed_on_or_after(day)
     )
     order = [F.asc("pass_date"), F.asc_nulls_last("vin"), F.asc("load_ts")]
     top = ordering.first_k(rows, order, k)
