@@ -108,3 +108,37 @@ def vin_anomalies(passages: DataFrame, id_col: str = "vin") -> DataFrame:
     return (passages.select(vin_kind(id_col).alias("kind"), F.col(id_col).alias("_id"))
             .groupBy("kind").agg(F.count(F.lit(1)).alias("n_rows"),
                                  F.count_distinct("_id").alias("n_distinct_ids")))
+
+
+def double_scans(passages: DataFrame, gap_seconds: int = 60, id_col: str = "vin",
+                 placeholder: str = PLACEHOLDER_VIN) -> DataFrame:
+    """Per site, gate and day: distinct passages, and those within gap_seconds of the
+    previous passage of the same vehicle at the same site and gate.
+
+    Exact repeats are removed first (they are re-deliveries, not scans). The
+    previous passage comes from a window per (site, gate, vehicle, day), so
+    even a vehicle present in a third of all rows is split by day; the first
+    passage of a day looks up the previous day's last one through a join on
+    one row per group. No pairs of passages are formed.
+    """
+    if not 0 < gap_seconds < 86_400:
+        raise ValueError("gap_seconds must be between 0 and one day")
+    keys = ["site_code", "genr_door", id_col]
+    rows = (passages.select(*keys, "pass_date")
+            .where((F.col(id_col) != F.lit(placeholder)) & F.col("pass_date").isNotNull())
+            .distinct()
+            .withColumn("smon_date", F.to_date("pass_date")))
+    day_keys = [*keys, "smon_date"]
+    prev = F.lag("pass_date").over(Window.partitionBy(*day_keys).orderBy("pass_date"))
+    with_prev = rows.withColumn("_prev", prev)
+    last_of_day = (rows.groupBy(*day_keys).agg(F.max("pass_date").alias("_last"))
+                   .withColumn("smon_date", F.date_add("smon_date", 1)))
+    a, b = with_prev.alias("a"), last_of_day.alias("b")
+    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in day_keys]
+    joined = a.join(b, cond, "left").select("a.*", F.col("b._last").alias("_last"))
+    before = F.coalesce(F.col("_prev"), F.col("_last"))
+    gap = F.timestamp_diff("MICROSECOND", before, F.col("pass_date"))
+    return joined.groupBy("site_code", "genr_door", "smon_date").agg(
+        F.count(F.lit(1)).alias("n_passages"),
+        F.count_if(before.isNotNull() & (gap <= F.lit(gap_seconds * 1_000_000))).alias("n_double_scans"),
+    )

@@ -308,6 +308,21 @@ def vin_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.vin_anomalies(passages(spark, tables_dir))
 
 
+DOUBLE_SCAN_RATE_SQL = """
+SELECT site_code, genr_door, CAST(pass_date AS DATE) AS smon_date, COUNT(*) AS n_passages,
+       COUNT(*) FILTER (WHERE prev IS NOT NULL AND pass_date - prev <= INTERVAL 60 SECOND) AS n_double_scans
+FROM (SELECT *, lag(pass_date) OVER (PARTITION BY site_code, genr_door, vin ORDER BY pass_date) AS prev
+      FROM (SELECT DISTINCT site_code, genr_door, vin, pass_date FROM passages
+            WHERE vin <> repeat(' ', 17) AND pass_date IS NOT NULL) AS p) AS l
+GROUP BY site_code, genr_door, CAST(pass_date AS DATE)
+"""
+
+
+def double_scan_rate(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Per site, gate and day, passages repeating a scan of the same vehicle within a minute."""
+    return quality.double_scans(passages(spark, tables_dir), gap_seconds)
+
+
 PARTITION_SCAN_SQL = """
 SELECT * FROM passages WHERE year = 2025 AND month = 10
 """

@@ -21,6 +21,7 @@ CASES = [
     (passages.partition_scan, passages.PARTITION_SCAN_SQL),
     (passages.resent_passages, passages.RESENT_PASSAGES_SQL),
     (passages.vin_anomalies, passages.VIN_ANOMALIES_SQL),
+    (passages.double_scan_rate, passages.DOUBLE_SCAN_RATE_SQL),
     (passages.vin_keyed_hash, passages.VIN_KEYED_HASH_SQL),
     (passages.pseudonym_lookup, passages.PSEUDONYM_LOOKUP_SQL),
     (passages.pseudonymised_daily_kpi, passages.PSEUDONYMISED_DAILY_KPI_SQL),

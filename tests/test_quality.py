@@ -64,3 +64,14 @@ def test_vin_kinds(spark):
     got = {r["kind"]: r["n_rows"] for r in quality.vin_anomalies(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {"null": 1, "placeholder": 1, "empty": 1, "blank": 1, "repeated": 1,
                    "padded": 1, "lower_case": 1, "wrong_length": 1, "ok": 1}
+
+
+def test_double_scans_cross_midnight_and_ignore_repeats(spark):
+    t = datetime
+    rows = [("KA", "GMON", "f", "A", ts, ts, 2025, 9, ts.day) for ts in (
+        t(2025, 9, 1, 23, 59, 30), t(2025, 9, 2, 0, 0, 10), t(2025, 9, 2, 0, 0, 10),
+        t(2025, 9, 2, 0, 5), t(2025, 9, 2, 0, 5, 59))]
+    rows.append(("KA", "GFER", "f", "A", t(2025, 9, 2, 0, 5, 30), t(2025, 9, 2), 2025, 9, 2))
+    got = {(r["genr_door"], r["smon_date"].day): (r["n_passages"], r["n_double_scans"])
+           for r in quality.double_scans(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {("GMON", 1): (1, 0), ("GMON", 2): (3, 2), ("GFER", 2): (1, 0)}
