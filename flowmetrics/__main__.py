@@ -1,9 +1,11 @@
 """Command line: run the daily KPI pipeline for a run date.
 
-    spark-submit --py-files flowmetrics.zip -m flowmetrics \\
+    spark-submit --py-files flowmetrics.zip flowmetrics/__main__.py \\
         --task all --run-date 2025-09-22 \\
         --raw /data/flow/passages.parquet --root /data/kpi_pipeline
 
+(or `python -m flowmetrics ...` where PySpark is installed locally).
+
 `--task` is ingestion, transformation, exposition or all (the three in that
 order). Any error stops the run at its stage and exits with status 1, so no
 later stage runs on stale data; a rerun for the same date replaces outputs.
