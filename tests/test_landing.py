@@ -97,3 +97,23 @@ def test_quarantine_law_and_summary(spark):
     assert [r["odometer"] for r in typed] == [1, 2, None, None, None, None, -4, None]
     summary = {r["path"]: r["n_lines"] for r in landing.file_line_counts(listing(spark), lines).collect()}
     assert len(summary) == 9 and all(v == 0 for v in summary.values())
+
+
+def test_ingest_run_records_ledger_and_refuses_refetch(spark, scratch_dir):
+    from flowmetrics.plans.landing import run_landing_ingest
+
+    ledger_path, target = f"{scratch_dir}/ledger", f"{scratch_dir}/lines"
+    spark.createDataFrame([], "run_id bigint, server_name string, path string, fetched_at timestamp_ntz") \
+        .write.parquet(ledger_path)
+    lines = spark.createDataFrame(
+        [("a:/in/p1/brenna_20250901.csv", 1, "V1", "brenna", "red", "7"),
+         ("b:/in/p2/altavia_20250801.csv", 1, "V2", "altavia", "red", "x")], LINES)
+    patterns = ["brenna_[0-9]{8}[.]csv", "altavia_[0-9]{8}[.]csv$"]
+    first = run_landing_ingest(spark, listing(spark), lines, ledger_path, target, 1, patterns,
+                               fetched_at=datetime(2025, 9, 10))
+    assert sorted((r["vin"], r["odometer"]) for r in first.collect()) == [("V1", 7), ("V2", None)]
+    ledger = spark.read.parquet(ledger_path)
+    assert ledger.count() == 3 and {r["run_id"] for r in ledger.collect()} == {1}
+    with pytest.raises(landing.AlreadyFetched):
+        run_landing_ingest(spark, listing(spark), lines, ledger_path, target, 2, patterns)
+    assert spark.read.parquet(ledger_path).count() == 3
