@@ -78,3 +78,15 @@ def test_partition_scan_prunes_directories(spark, scratch_dir):
     assert sorted(r["v"] for r in scan.collect()) == [1, 3]
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_read_csv_declared_types_keep_labels(spark, scratch_dir):
+    path = f"{scratch_dir}/kpi.csv"
+    with open(path, "w") as fh:
+        fh.write("site_code,faml_grp_labl,n_vin\nKA,061,3\nKA,B27,5\n")
+    declared = files.read_csv(spark, path, "site_code string, faml_grp_labl string, n_vin bigint")
+    assert [r["faml_grp_labl"] for r in declared.collect()] == ["061", "B27"]
+    as_text = files.read_csv(spark, path)
+    assert dict(as_text.dtypes)["n_vin"] == "string"
+    inferred = files.read_csv(spark, path, infer_types=True)
+    assert dict(inferred.dtypes)["n_vin"] in ("int", "bigint")

@@ -117,3 +117,19 @@ def test_ingest_run_records_ledger_and_refuses_refetch(spark, scratch_dir):
     with pytest.raises(landing.AlreadyFetched):
         run_landing_ingest(spark, listing(spark), lines, ledger_path, target, 2, patterns)
     assert spark.read.parquet(ledger_path).count() == 3
+
+
+def test_listing_from_real_files(spark, scratch_dir):
+    import os
+
+    root = f"{scratch_dir}/inbox"
+    os.makedirs(f"{root}/archive_20250901")
+    for name, body in [("altavia_20250901.csv", "vin\nV1\n"), (".hidden.csv", "x\n"),
+                       ("_tmp.csv", "x\n"), ("notes.txt", "n\n")]:
+        with open(f"{root}/{name}", "w") as fh:
+            fh.write(body)
+    with open(f"{root}/archive_20250901/old.csv", "w") as fh:
+        fh.write("vin\nV0\n")
+    got = {r["name"]: (r["size_bytes"], r["is_directory"]) for r in
+           landing.listing_from_directory(spark, root, "filebox_a").collect()}
+    assert got == {"altavia_20250901.csv": (7, False), "notes.txt": (2, False), "old.csv": (7, False)}
