@@ -212,7 +212,8 @@ def _emit_closed_days(spark: SparkSession, state_root: str, closing_days: int,
     seen = spark.read.parquet(f"{state_root}/progress").agg(F.max("max_load_ts")).first()[0]
     if seen is None:
         return
-    last_closed = F.date_sub(F.to_date(F.lit(seen)), closing_days + 1)
+    last_closed = F.date_sub(F.to_date(F.lit(seen.isoformat(sep=" ")).cast("timestamp_ntz")),
+                             closing_days + 1)
     closed = spark.read.parquet(days_path).where(F.to_date(DAY_KEY) <= last_closed)
     emitted = (spark.read.parquet(kpi_path).select(DAY_KEY).distinct()
                if path_exists(spark, kpi_path) else None)
