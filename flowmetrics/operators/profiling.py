@@ -376,38 +376,56 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return result
 
 
+def _weighted_inversions(ranks, weights) -> float:
+    """Sum of w_i * w_j over positions i < j with ranks[i] > ranks[j].
+
+    Bottom-up merge levels, vectorised: at each level every element of a
+    right block is matched against the sorted left block of its pair with
+    a binary search, so the work is O(m log^2 m) in numpy, not per row.
+    """
+    import numpy as np
+
+    m = len(ranks)
+    if m < 2:
+        return 0.0
+    span = int(ranks.max()) + 1
+    pos = np.arange(m)
+    w = np.asarray(weights, dtype=np.float64)
+    total = 0.0
+    size = 1
+    while size < m:
+        pair = pos // (2 * size)
+        left = (pos // size) % 2 == 0
+        lkeys = pair[left] * span + ranks[left]
+        order = np.argsort(lkeys, kind="stable")
+        lkeys = lkeys[order]
+        cum = np.concatenate(([0.0], np.cumsum(w[left][order])))
+        rpair = pair[~left]
+        not_greater = cum[np.searchsorted(lkeys, rpair * span + ranks[~left], side="right")]
+        through_pair = cum[np.searchsorted(lkeys, (rpair + 1) * span, side="left")]
+        total += float(np.dot(w[~left], through_pair - not_greater))
+        size *= 2
+    return total
+
+
 def _inversions_within(pdf):
-    """Weighted inversions of y in (x, y) order inside one range partition (Fenwick tree)."""
+    """Weighted inversions of y in (x, y) order inside one range partition."""
     import numpy as np
     import pandas as pd
 
     pdf = pdf.sort_values(["_x", "_y"], kind="mergesort")
-    ys = pdf["_y"].to_numpy()
-    ns = pdf["_n"].to_numpy().astype(np.int64)
-    ranks = np.searchsorted(np.unique(ys), ys) + 1
-    tree = np.zeros(len(ranks) + 1, dtype=np.int64)
-    seen = 0
-    total = 0
-    for r, w in zip(ranks.tolist(), ns.tolist()):
-        i, not_greater = r, 0
-        while i > 0:
-            not_greater += int(tree[i])
-            i -= i & -i
-        total += w * (seen - not_greater)
-        i = r
-        while i < len(tree):
-            tree[i] += w
-            i += i & -i
-        seen += w
-    return pd.DataFrame({"inversions": [float(total)]})
+    ranks = np.unique(pdf["_y"].to_numpy(), return_inverse=True)[1].astype(np.int64)
+    return pd.DataFrame({"inversions": [_weighted_inversions(ranks, pdf["_n"].to_numpy())]})
 
 
 def _inversions_across(pdf):
     """Weighted pairs (a in an earlier partition, b) with y_a > y_b, for one range of y.
 
-    Rows of kind 0 carry, per partition q, the rows above this y range; rows
-    of kind 1 are (partition, y, weight). Sweeping y downwards with a vector
-    of per-partition counts answers each entry with a prefix sum.
+    Rows of kind 0 carry, per partition q, the weight of rows above this y
+    range; rows of kind 1 are (partition, y, weight) entries of the range.
+    Pairs with the upper row above the range come from a prefix sum over
+    partitions; pairs inside the range are the inversions of y in
+    (partition, y) order.
     """
     import numpy as np
     import pandas as pd
@@ -416,14 +434,14 @@ def _inversions_across(pdf):
     above = np.zeros(n_parts, dtype=np.float64)
     init = pdf[pdf["_kind"] == 0]
     np.add.at(above, init["_p"].to_numpy().astype(int), init["_w"].to_numpy().astype(np.float64))
-    data = pdf[pdf["_kind"] == 1].sort_values("_y", ascending=False, kind="mergesort")
-    total = 0.0
-    for _, grp in data.groupby("_y", sort=False):
-        before = np.concatenate(([0.0], np.cumsum(above)[:-1]))
-        parts = grp["_p"].to_numpy().astype(int)
-        weights = grp["_w"].to_numpy().astype(np.float64)
-        total += float(np.dot(weights, before[parts]))
-        np.add.at(above, parts, weights)
+    before = np.concatenate(([0.0], np.cumsum(above)[:-1]))
+    data = pdf[pdf["_kind"] == 1].sort_values(["_p", "_y"], kind="mergesort")
+    parts = data["_p"].to_numpy().astype(int)
+    weights = data["_w"].to_numpy().astype(np.float64)
+    total = float(np.dot(weights, before[parts]))
+    if len(data) > 1:
+        ranks = np.unique(data["_y"].to_numpy(), return_inverse=True)[1].astype(np.int64)
+        total += _weighted_inversions(ranks, weights)
     return pd.DataFrame({"inversions": [total]})
 
 

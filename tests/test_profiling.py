@@ -174,3 +174,18 @@ def test_kendall_random_ties_many_partitions(spark):
     pts = [p for p in data if p[1] is not None]
     assert r["n_pairs"] == len(pts)
     assert r["tau_b"] == pytest.approx(_brute_kendall(pts), abs=1e-9)
+
+
+def test_weighted_inversions_match_brute_force():
+    import random
+
+    import numpy as np
+
+    rng = random.Random(11)
+    for _ in range(100):
+        m = rng.randint(1, 30)
+        ranks = np.array([rng.randint(0, 5) for _ in range(m)], dtype=np.int64)
+        weights = np.array([rng.randint(1, 4) for _ in range(m)], dtype=np.float64)
+        brute = sum(weights[i] * weights[j] for i in range(m) for j in range(i + 1, m)
+                    if ranks[i] > ranks[j])
+        assert profiling._weighted_inversions(ranks, weights) == pytest.approx(brute)
