@@ -90,3 +90,14 @@ def test_read_csv_declared_types_keep_labels(spark, scratch_dir):
     assert dict(as_text.dtypes)["n_vin"] == "string"
     inferred = files.read_csv(spark, path, infer_types=True)
     assert dict(inferred.dtypes)["n_vin"] in ("int", "bigint")
+
+
+def test_hot_brand_is_written_by_several_tasks(spark, scratch_dir):
+    import os
+
+    df = spark.range(0, 2000).selectExpr(
+        "cast(id as string) as vin", "'altavia' as brand", "'red' as col", "cast(id as string) as odometer")
+    summary = files.split_export(df, f"{scratch_dir}/export", "brand", "20251201", files_per_key=4)
+    assert [(r["file_name"], r["n_rows"]) for r in summary.collect()] == [("altavia_20251201.csv", 2000)]
+    parts = [f for f in os.listdir(f"{scratch_dir}/export/altavia_20251201.csv") if f.startswith("part-")]
+    assert len(parts) > 1

@@ -29,3 +29,18 @@ def test_sort_rows_null_placement(spark):
     assert [r["k"] for r in sort_rows(df, ["k"]).collect()] == [1, 2, None]
     assert [r["k"] for r in sort_rows(df, ["k"], nulls_last=False).collect()] == [None, 1, 2]
     assert [r["k"] for r in sort_rows(df, ["k"], descending=True).collect()] == [2, 1, None]
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from flowmetrics.operators.sizing import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    left = spark.range(5000).withColumnRenamed("id", "k")
+
+    def plan(side):
+        joined = left.join(broadcast_if_small(side, max_rows=100), left.k == side.id)
+        return joined._jdf.queryExecution().logical().toString()
+
+    assert "broadcast" in plan(small).lower()
+    assert "broadcast" not in plan(big).lower()
