@@ -45,3 +45,23 @@ def test_file_name_and_fill_missing(spark):
     df = spark.createDataFrame([("filebox_a:/inbox/p1/a_20250101.csv", None)], "p string, v int")
     row = df.select(file_name("p"), fill_missing("v")).first()
     assert row[0] == "a_20250101.csv" and row[1] == "?"
+
+
+def test_midnight_and_date_parts(spark):
+    from datetime import datetime
+
+    from flowmetrics.functions.dates import date_parts, midnight
+
+    df = spark.createDataFrame([(date(2025, 9, 3),)], "d date")
+    y, m, d = date_parts("d")
+    row = df.select(midnight("d").alias("t"), y.alias("y"), m.alias("m"), d.alias("dd")).first()
+    assert row["t"] == datetime(2025, 9, 3) and (row["y"], row["m"], row["dd"]) == ("2025", "09", "03")
+
+
+def test_fresh_dirs_are_new_and_under_the_checkpoint_folder(spark):
+    import os
+
+    from flowmetrics.sources.workspace import fresh_dir, shared_root
+
+    a, b = fresh_dir(spark, "job"), fresh_dir(spark, "job")
+    assert a != b and a.startswith(shared_root(spark)) and not os.path.exists(a)
