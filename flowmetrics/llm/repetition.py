@@ -26,20 +26,14 @@ COLUMNS = (
 )
 
 
-def longest_repeats(words: Words) -> np.ndarray:
-    """For each word, the longest run starting there that stands elsewhere in its row.
+def common_prefixes(keys: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring suffixes that begin alike, in suffix order, and how many keys they share.
 
-    Suffixes are sorted by prefix doubling; each round sorts again only those
-    whose first 2**k words still repeat. The ranks of all rounds then give the
-    common prefix of neighbouring suffixes by halving.
+    The suffix at `i` ends before `last[i]`. Suffixes are sorted by prefix
+    doubling; each round sorts again only those whose first 2**k keys still
+    repeat. The ranks of all rounds then give the common prefixes by halving.
     """
-    row = words.row
-    n = len(row)
-    best = np.zeros(n, dtype=np.int64)
-    if not n:
-        return best
-    last = words.first[1:][row]
-    keys = mixed(word_hashes(words) + mixed(row.astype(np.uint64) + np.uint64(1)))
+    n = len(keys)
     order = np.argsort(keys)
     new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))
     rank = np.empty(n, dtype=np.int64)
@@ -49,8 +43,9 @@ def longest_repeats(words: Words) -> np.ndarray:
     slots = np.flatnonzero(shared)
     while len(slots):
         at = order[slots]
-        follow = np.where(at + step < last[at], rank[np.minimum(at + step, n - 1)], -1)
-        sort = np.argsort(rank[at] * (n + 1) + follow + 1, kind="stable")
+        # The end of each text differs from all else, so that suffixes of two texts come apart there.
+        follow = np.where(at + step < last[at], rank[np.minimum(at + step, n - 1)], n + last[at])
+        sort = np.argsort(rank[at] * (2 * n + 1) + follow, kind="stable")
         at, follow = at[sort], follow[sort]
         group = rank[at]
         order[slots] = at
@@ -65,11 +60,21 @@ def longest_repeats(words: Words) -> np.ndarray:
     common = np.zeros(len(left), dtype=np.int64)
     for k in range(len(levels) - 1, -1, -1):
         a, b = left + common, right + common
-        inside = np.maximum(a, b) < last[left]
+        inside = (a < last[left]) & (b < last[right])
         equal = inside & (levels[k][np.minimum(a, n - 1)] == levels[k][np.minimum(b, n - 1)])
         common += equal * (1 << k)
-    np.maximum.at(best, left, common)
-    np.maximum.at(best, right, common)
+    return left, right, common
+
+
+def longest_repeats(words: Words) -> np.ndarray:
+    """For each word, the longest run starting there that stands elsewhere in its row."""
+    row = words.row
+    best = np.zeros(len(row), dtype=np.int64)
+    if len(row):
+        keys = mixed(word_hashes(words) + mixed(row.astype(np.uint64) + np.uint64(1)))
+        left, right, common = common_prefixes(keys, words.first[1:][row])
+        np.maximum.at(best, left, common)
+        np.maximum.at(best, right, common)
     return best
 
 
