@@ -20,7 +20,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from flowmetrics.plans.jobs import STAGES, PipelineLayout, run_daily_pipeline
+from flowmetrics.plans.jobs import STAGES, STANDARD_LAYER_FILES, PipelineLayout, run_daily_pipeline
 from flowmetrics.sources.database import JdbcTarget
 
 
@@ -31,6 +31,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--run-date", type=date.fromisoformat, required=True)
     parser.add_argument("--raw", required=True, help="raw passages dataset")
     parser.add_argument("--root", required=True, help="folder for the layers, KPI file and archive")
+    parser.add_argument("--standard-files", type=int, default=STANDARD_LAYER_FILES,
+                        help="files of the standard layer; 0 leaves their number to Spark")
     parser.add_argument("--jdbc-url", help="database receiving the KPI table (optional)")
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-password-env", help="environment variable holding the password")
@@ -48,9 +50,10 @@ def main(argv: list[str] | None = None) -> int:
             props["password"] = os.environ.get(args.jdbc_password_env, "")
         target = JdbcTarget(args.jdbc_url, props)
     try:
-        kpi = run_daily_pipeline(spark, PipelineLayout(args.raw, args.root), args.run_date,
-                                 task=args.task, target=target)
-        print(f"published {kpi.count()} KPI rows for {args.run_date}")
+        rows = run_daily_pipeline(spark, PipelineLayout(args.raw, args.root), args.run_date,
+                                 task=args.task, target=target,
+                                  standard_files=args.standard_files or None)
+        print(f"{args.task} done for {args.run_date}: {rows.count()} rows")
     except Exception as err:  # the failure is reported and turned into the exit status
         print(f"{args.task} failed for {args.run_date}: {err}", file=sys.stderr)
         return 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -33,7 +34,9 @@ def parse_day_text(text: str | None) -> date | None:
     """Driver-side twin of parse_day for configuration values."""
     if text is None:
         return None
-    for fmt in ("%Y-%m-%d", "%d/%m/%y"):
+    for shape, fmt in ((ISO_DAY, "%Y-%m-%d"), (SHORT_DAY, "%d/%m/%y")):
+        if not re.fullmatch(shape.strip("^$"), text):
+            continue
         try:
             parsed = datetime.strptime(text, fmt).date()
         except ValueError:

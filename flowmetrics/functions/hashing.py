@@ -15,9 +15,3 @@ def keyed_hash(value: Column | str, key: str) -> Column:
     """
     c = F.col(value) if isinstance(value, str) else value
     return F.md5(F.concat(c.cast("string"), F.lit(key)))
-
-
-def keyed_sha256(value: Column | str, key: str) -> Column:
-    """Stronger variant of keyed_hash (SHA-256, 64 hex digits)."""
-    c = F.col(value) if isinstance(value, str) else value
-    return F.sha2(F.concat(c.cast("string"), F.lit(key)), 256)

@@ -26,11 +26,6 @@ def is_bad_whole_number(text: Column | str) -> Column:
     return c.isNotNull() & strict_long(c).isNull()
 
 
-def char_length(text: Column | str) -> Column:
-    """Length in characters (not bytes)."""
-    return F.length(text)
-
-
 def file_name(path: Column | str) -> Column:
     """Last path segment of a `server:/dir/name` or URI path."""
     c = F.col(path) if isinstance(path, str) else path

@@ -58,8 +58,9 @@ def usable_scans(df: DataFrame) -> DataFrame:
 
 def scorable(features: str = "pixels", n_features: int = 64) -> Column:
     """True when the pixels can be fed to the model (the label is not needed)."""
-    reason = rejection_reason(features, "label", n_features)
-    return reason.isNull() | (reason == F.lit("no_label"))
+    px = F.col(features)
+    usable = (F.size(px) == n_features) & ~F.exists(px, lambda v: v.isNull() | F.isnan(v))
+    return px.isNotNull() & F.coalesce(usable, F.lit(False))
 
 
 def _features(df: DataFrame, features: str = "pixels") -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowmetrics.sources.workspace import shared_root
+
 _LOCAL_BITS = 33
 
 
@@ -42,9 +44,11 @@ def with_position(df: DataFrame, order: Sequence[Column], position: str = "posit
     Rows are range-partitioned on the order and sorted within partitions; an
     id increasing in that order gives each row's place in its partition, and
     a tiny table of per-partition counts (one row per partition) gives the
-    offset added to it. The range exchange is reused by both branches.
+    offset added to it. The ranged rows are written to the checkpoint folder
+    once, so that both branches see the same ranges.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
     ranged = (
@@ -52,6 +56,7 @@ def with_position(df: DataFrame, order: Sequence[Column], position: str = "posit
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid") - F.shiftleft("_part", _LOCAL_BITS))
+        .checkpoint()
     )
     offsets = (
         ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -74,12 +79,14 @@ def running_total_before(df: DataFrame, order: Sequence[Column], weight: str, ou
     Rows are range-partitioned on the order; a window inside each range
     gives the local running total, and a table of per-range totals (one row
     per partition, broadcast) gives the offset. No task sees more than its
-    range, unlike a running-total window without a partition key.
+    range, unlike a running-total window without a partition key. The ranged
+    rows are written to the checkpoint folder once, for both branches.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
     offsets = (

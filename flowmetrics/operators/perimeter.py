@@ -15,7 +15,6 @@ from flowmetrics.defaults import (
 from flowmetrics.functions.dates import (
     day_bound, landed_on_or_after, midnight, parse_day, parse_day_text,
 )
-from flowmetrics.operators.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -40,14 +39,12 @@ class Perimeter:
 
     def predicate(self, df: DataFrame, site_col: str = "site_code",
                   gate_col: str = "genr_door", time_col: str = "pass_date",
-                  prune_landing: bool = True) -> Column:
+                  prune_landing: bool = False) -> Column:
         """Row filter on the raw columns, with literals typed like the columns.
 
-        Rows land in the partition of their load time, which never precedes
-        the passage time (clock resets aside, which fall outside any range).
-        So when the table carries its landing partition columns, the filter
-        also keeps only partitions on or after the range start: late rows
-        still count, and everything landed earlier is skipped at the scan.
+        `prune_landing` is for tables whose rows never land before they pass:
+        when such a table carries its landing partition columns, partitions
+        before the range start are skipped at the scan. Late rows still count.
         """
         if self.selects_nothing():
             return F.lit(False)
@@ -84,9 +81,10 @@ def load_perimeter(perimeters: DataFrame, perimeter_id: int) -> Perimeter:
     return perimeter_from_row(rows[0])
 
 
-def extract(passages: DataFrame, perimeter: Perimeter) -> DataFrame:
+def extract(passages: DataFrame, perimeter: Perimeter, prune_landing: bool = False) -> DataFrame:
     """Rows in scope, only the perimeter's columns in its order; nothing cleaned."""
-    return passages.where(perimeter.predicate(passages)).select(*perimeter.columns)
+    scope = perimeter.predicate(passages, prune_landing=prune_landing)
+    return passages.where(scope).select(*perimeter.columns)
 
 
 def perimeter_bounds(perimeters: DataFrame) -> DataFrame:
@@ -102,15 +100,16 @@ def perimeter_bounds(perimeters: DataFrame) -> DataFrame:
 
 
 def multi_perimeter_counts(passages: DataFrame, perimeters: DataFrame,
-                           id_col: str = "vin", placeholder: str = PLACEHOLDER_VIN) -> DataFrame:
+                           id_col: str = "vin", placeholder: str = PLACEHOLDER_VIN,
+                           prune_landing: bool = False) -> DataFrame:
     """Rows in scope and distinct vehicles for every perimeter, in one scan of passages.
 
     Each perimeter is exploded to one (site, gate, range) row per site and
-    joined to the passages on (site, gate) with the range as a join filter;
-    landing partitions before the earliest range start are skipped at the
-    scan (rows never land before they pass). The scope table is a declaration (a few rows per perimeter), broadcast
-    after a size check, so the large side is never shuffled for the join and
-    a hot site cannot skew it. Vehicles are counted by a partial-aggregated
+    joined to the passages on (site, gate) with the range as a join filter.
+    With `prune_landing`, for tables whose rows never land before they pass,
+    partitions before the earliest range start are skipped at the scan. The
+    scope table is a declaration, so Spark broadcasts it by its size in bytes;
+    were it ever too large, adaptive execution splits a hot site. Vehicles are counted by a partial-aggregated
     distinct on (perimeter, vin).
     """
     start = parse_day("start_date")
@@ -123,14 +122,14 @@ def multi_perimeter_counts(passages: DataFrame, perimeters: DataFrame,
         midnight(end).alias("_hi"),
     )
     rows = passages
-    if set(LOAD_PARTITION_COLUMNS) <= set(passages.columns):
+    if prune_landing and set(LOAD_PARTITION_COLUMNS) <= set(passages.columns):
         earliest = scopes.agg(F.min("_lo")).first()[0]
         if earliest is None:
             rows = passages.where(F.lit(False))
         else:
             rows = passages.where(landed_on_or_after(earliest.date()))
     scoped = rows.select("site_code", "genr_door", "pass_date", id_col).join(
-        broadcast_if_small(scopes),
+        scopes,
         (F.col("site_code") == F.col("_site"))
         & (F.col("genr_door") == F.col("_gate"))
         & (F.col("pass_date") >= F.col("_lo"))

@@ -212,15 +212,6 @@ def _exact_distinct_row(df: DataFrame) -> DataFrame:
                     for c in cols])
 
 
-def exact_distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact number of distinct present values of every column, one row per column."""
-    row = _exact_distinct_row(df)
-    names = {f"distinct_{i}": c for i, c in enumerate(df.columns)}
-    return _unpivot_row(row, [
-        F.struct(F.lit(names[n]).alias("column_name"), F.col(n).cast("bigint").alias("n_distinct"))
-        for n in row.columns])
-
-
 def profile_warnings(profile: DataFrame, missing_share: float = 0.05, zero_share: float = 0.10,
                      max_text_cardinality: int = 50) -> DataFrame:
     """Warnings per column from profile_columns: constant, unique, missing, zeros, high_cardinality."""
@@ -336,37 +327,43 @@ def _mean_ranks(values: DataFrame, col: str) -> DataFrame:
     return below.select(col, (F.col("_below") + (F.col("_cnt") + 1) / 2.0).alias(f"_rank_{col}"))
 
 
+def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of each combination of values, counted once for all column pairs."""
+    shared_root(df.sparkSession)
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+
+
+def _joint_counts(cells: DataFrame, a: str, b: str) -> DataFrame:
+    pairs = cells.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    return pairs.groupBy(F.col(a).alias("_x"), F.col(b).alias("_y")).agg(F.sum("_n").alias("_n"))
+
+
 def spearman_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Spearman rho of each column pair: Pearson r of mean ranks over rows where both are present.
 
-    Each pair is reduced to its joint counts (x, y, n); ranks come from a
-    distributed running total over the distinct values, joined back to the
-    joint counts. Mean ranks always sum to N(N+1)/2, so the centred moments
-    follow from the raw weighted sums without a second pass.
+    The table is counted once by all columns; each pair is then reduced to its
+    joint counts (x, y, n). Ranks come from a distributed running total over the
+    distinct values. They are centred before they are squared, so that large
+    tables lose no digits. A column is constant if its least rank is its largest.
     """
     cols = list(columns) if columns is not None else integer_columns(df)
+    cells = _value_counts(df, cols) if len(cols) > 1 else df
     out = []
     for a, b in combinations(cols, 2):
-        pairs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-            F.col(a).alias("_x"), F.col(b).alias("_y"))
-        joint = pairs.groupBy("_x", "_y").agg(F.count(F.lit(1)).alias("_n"))
+        joint = _joint_counts(cells, a, b)
+        total = joint.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
         ranked = joint.join(_mean_ranks(joint, "_x"), "_x").join(_mean_ranks(joint, "_y"), "_y")
-        w, rx, ry = F.col("_n"), F.col("_rank__x"), F.col("_rank__y")
+        w = F.col("_n").cast("double")
+        rx, ry = (F.col(c) - (total + 1) / 2.0 for c in ("_rank__x", "_rank__y"))
         sums = ranked.agg(
-            F.sum(w).cast("double").alias("n"),
-            F.sum(w * rx * ry).alias("sxy"),
-            F.sum(w * rx * rx).alias("sxx"),
-            F.sum(w * ry * ry).alias("syy"),
+            F.sum(w * rx * ry).alias("sxy"), F.sum(w * rx * rx).alias("sxx"), F.sum(w * ry * ry).alias("syy"),
+            ((F.min(rx) < F.max(rx)) & (F.min(ry) < F.max(ry))).alias("varies"),
         )
-        n = F.col("n")
-        centre = n * ((n + 1) / 2.0) ** 2
-        rho = F.try_divide(F.col("sxy") - centre,
-                           F.sqrt((F.col("sxx") - centre) * (F.col("syy") - centre)))
+        rho = F.try_divide(F.col("sxy"), F.sqrt("sxx") * F.sqrt("syy"))
         out.append(sums.select(
             F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-            F.coalesce(n, F.lit(0)).cast("bigint").alias("n_pairs"),
-            F.when((F.col("sxx") - centre > 1e-9 * centre) & (F.col("syy") - centre > 1e-9 * centre),
-                   _clamp(rho)).alias("rho"),
+            F.lit(total).cast("bigint").alias("n_pairs"),
+            F.when(F.col("varies"), _clamp(rho)).alias("rho"),
         ))
     if not out:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, n_pairs bigint, rho double")
@@ -445,10 +442,14 @@ def _inversions_across(pdf):
     return pd.DataFrame({"inversions": [total]})
 
 
-def _kendall_pair(df: DataFrame, a: str, b: str, partitions: int) -> DataFrame:
-    pairs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-        F.col(a).alias("_x"), F.col(b).alias("_y"))
-    joint = pairs.groupBy("_x", "_y").agg(F.count(F.lit(1)).alias("_n"))
+def _pairs_of(n: str) -> Column:
+    """Pairs among n rows; doubles, as the product outgrows a long."""
+    count = F.col(n).cast("double")
+    return F.coalesce(F.sum(count * (count - 1) / 2), F.lit(0.0))
+
+
+def _kendall_pair(counts: DataFrame, a: str, b: str, partitions: int) -> DataFrame:
+    joint = _joint_counts(counts, a, b)
     # Partition ids are materialized once (checkpoint) so every branch sees
     # the same ranges, whatever adaptive execution does to later stages.
     cells = joint.repartitionByRange(partitions, "_x", "_y").withColumn(
@@ -471,11 +472,11 @@ def _kendall_pair(df: DataFrame, a: str, b: str, partitions: int) -> DataFrame:
               .groupBy("_r").applyInPandas(_inversions_across, "inversions double"))
     discordant = within.unionByName(across).agg(F.coalesce(F.sum("inversions"), F.lit(0.0)).alias("nd"))
     ties_x = joint.groupBy("_x").agg(F.sum("_n").alias("t")).agg(
-        F.coalesce(F.sum(F.col("t") * (F.col("t") - 1) / 2), F.lit(0.0)).alias("n1"))
+        _pairs_of("t").alias("n1"))
     ties_y = joint.groupBy("_y").agg(F.sum("_n").alias("t")).agg(
-        F.coalesce(F.sum(F.col("t") * (F.col("t") - 1) / 2), F.lit(0.0)).alias("n2"))
+        _pairs_of("t").alias("n2"))
     sizes = joint.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
-                      F.coalesce(F.sum(F.col("_n") * (F.col("_n") - 1) / 2), F.lit(0.0)).alias("n3"))
+                      _pairs_of("_n").alias("n3"))
     stats = (sizes.unionByName(ties_x, allowMissingColumns=True)
              .unionByName(ties_y, allowMissingColumns=True)
              .unionByName(discordant, allowMissingColumns=True)
@@ -496,14 +497,15 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str] | None = None,
     With nd the discordant pairs and n1, n2, n3 the pairs tied in x, in y
     and in both: tau_b = (n0 - n1 - n2 + n3 - 2 nd) / sqrt((n0 - n1)(n0 - n2)).
     nd is the weighted inversion count of y in (x, y) order, counted inside
-    (x, y) range partitions with a Fenwick tree and across partitions by a
+    (x, y) range partitions by merging sorted blocks and across partitions by a
     sweep over y ranges carrying one count per partition. Work is
     O(cells log cells) and no task holds more than its ranges.
     """
     shared_root(df.sparkSession)
     cols = list(columns) if columns is not None else integer_columns(df)
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = [_kendall_pair(df, a, b, n_parts) for a, b in combinations(cols, 2)]
+    counts = _value_counts(df, cols) if len(cols) > 1 else df
+    out = [_kendall_pair(counts, a, b, n_parts) for a, b in combinations(cols, 2)]
     if not out:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, n_pairs bigint, tau_b double")
     result = out[0]

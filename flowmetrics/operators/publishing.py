@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.defaults import KPI_KEYS
-from flowmetrics.operators.sizing import broadcast_if_small
+from flowmetrics.sources.workspace import shared_root
 
 DAY_PARTITION = "publish_day"
 
@@ -56,14 +56,15 @@ def merge_daily_kpi(new_kpi: DataFrame, path: str, run_time: datetime) -> None:
 def kpi_diff(computed: DataFrame, published: DataFrame) -> DataFrame:
     """Changed, new and dropped KPI groups on the days both sides cover.
 
-    Both sides are first cut to the common days (a set bounded by the run's
-    day range, broadcast after a size check); the full outer join then
-    matches null families to null families.
+    The computed counts are written to the checkpoint folder once, as they are
+    small and used twice. Both sides are first cut to the common days; the full
+    outer join then matches null families to null families.
     """
+    shared_root(computed.sparkSession)
+    computed = computed.checkpoint()
     pub = latest_published(published)
     days = computed.select("smon_date").distinct().join(
         pub.select("smon_date").distinct(), "smon_date")
-    days = broadcast_if_small(days)
     c = computed.join(days, "smon_date", "left_semi").alias("c")
     p = pub.join(days, "smon_date", "left_semi").alias("p")
     cond = ((F.col("c.site_code").eqNullSafe(F.col("p.site_code")))

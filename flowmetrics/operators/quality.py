@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmetrics.defaults import LOAD_PARTITION_COLUMNS, PLACEHOLDER_VIN
+from flowmetrics.defaults import ASSEMBLY_GATE, LOAD_PARTITION_COLUMNS, PLACEHOLDER_VIN
 from flowmetrics.functions.dates import event_day, midnight
 
 
@@ -142,3 +142,59 @@ def double_scans(passages: DataFrame, gap_seconds: int = 60, id_col: str = "vin"
         F.count(F.lit(1)).alias("n_passages"),
         F.count_if(before.isNotNull() & (gap <= F.lit(gap_seconds * 1_000_000))).alias("n_double_scans"),
     )
+
+
+def _micros_between(start: str, end: str) -> Column:
+    """Microseconds between two timestamps without time zone."""
+    of_day = lambda t: (
+        (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000
+        + (F.extract(F.lit("SECOND"), F.col(t)) * 1_000_000).cast("long"))
+    return F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 86_400_000_000 + of_day(end) - of_day(start)
+
+
+def transit_times(rows: DataFrame, first_gate: str = "GFER", last_gate: str = ASSEMBLY_GATE) -> DataFrame:
+    """Vehicles per site, family and day of arrival, with quantiles of their time between two gates.
+
+    Time runs from a vehicle's earliest passage of the first gate to its
+    earliest passage of the last gate at or after that. Passages without a time
+    or with a reset clock don't count. Of rows at the same time, the smallest
+    site and family decide, nulls last.
+    """
+    rows = rows.where(F.col("pass_date") > F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    starts = rows.where(F.col("genr_door") == first_gate).groupBy("vin").agg(F.min("pass_date").alias("began"))
+    arrival = F.struct(
+        "pass_date", F.isnull("site_code").alias("no_site"), "site_code",
+        F.isnull("faml_grp_labl").alias("no_family"), "faml_grp_labl", "smon_date")
+    ends = (
+        rows.where(F.col("genr_door") == last_gate).join(starts, "vin").where("pass_date >= began")
+        .groupBy("vin").agg(F.min(arrival).alias("at"), F.first("began").alias("began")).select("at.*", "began")
+        .withColumn("micros", _micros_between("began", "pass_date"))
+    )
+    return ends.groupBy("site_code", "faml_grp_labl", "smon_date").agg(
+        F.count(F.lit(1)).alias("n_vehicles"),
+        (F.percentile("micros", 0.5) / 1e6).alias("median_seconds"), (F.percentile("micros", 0.9) / 1e6).alias("p90_seconds"))
+
+
+def late_revisions(passages: DataFrame, published: DataFrame, gate: str = ASSEMBLY_GATE,
+                   placeholder: str = PLACEHOLDER_VIN) -> DataFrame:
+    """Groups of published days whose distinct vehicles then and now differ.
+
+    A vehicle counted then if any of its rows had landed by the group's latest
+    publication, or by the day's latest one for a group never published.
+    """
+    vin = F.col("vin")
+    units = passages.where(
+        (F.col("genr_door") == gate) & F.col("site_code").isNotNull() & F.col("pass_date").isNotNull()
+        & vin.isNotNull() & (vin != placeholder)
+    ).groupBy("site_code", "faml_grp_labl", F.to_date("pass_date").cast("timestamp_ntz").alias("smon_date"), "vin").agg(
+        F.min("load_ts").alias("landed"))
+    groups = published.groupBy("site_code", "faml_grp_labl", "smon_date").agg(F.max("published_at").alias("own")).alias("g")
+    days = published.groupBy("smon_date").agg(F.max("published_at").alias("latest"))
+    same = ((F.col("u.smon_date") == F.col("g.smon_date")) & (F.col("u.site_code") == F.col("g.site_code"))
+            & F.col("u.faml_grp_labl").eqNullSafe(F.col("g.faml_grp_labl")))
+    dated = units.join(days, "smon_date").alias("u").join(groups, same, "left").select(
+        "u.site_code", "u.faml_grp_labl", "u.smon_date", "landed", F.coalesce("own", "latest").alias("published_at"))
+    return dated.groupBy("site_code", "faml_grp_labl", "smon_date", "published_at").agg(
+        F.count_if(F.col("landed") <= F.col("published_at")).alias("n_vin_then"),
+        F.count(F.lit(1)).alias("n_vin_now"),
+    ).where("n_vin_then <> n_vin_now")

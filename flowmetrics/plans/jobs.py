@@ -165,22 +165,25 @@ def publication_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_daily_pipeline(spark: SparkSession, layout: PipelineLayout, run_date: date,
                        task: str = "all", scope: Perimeter = Perimeter(),
-                       target: database.JdbcTarget | None = None) -> DataFrame:
+                       target: database.JdbcTarget | None = None,
+                       standard_files: int | None = STANDARD_LAYER_FILES) -> DataFrame:
     """Run one stage, or all three in order; an error stops the run at that stage.
 
-    Returns the KPI rows published for the run date (read from the KPI file).
+    Returns the standard layer after the ingestion alone, else the KPI rows of
+    the KPI file. `standard_files` is the number of files of the standard
+    layer; None leaves it to Spark, for large perimeters.
     """
     if task not in STAGES and task != "all":
         raise ValueError(f"unknown task {task!r}; expected one of {STAGES} or 'all'")
     todo = STAGES if task == "all" else (task,)
     for stage in todo:
         if stage == "ingestion":
-            run_ingestion(spark, layout.raw, layout.standard, scope)
+            layer = run_ingestion(spark, layout.raw, layout.standard, scope, standard_files)
         elif stage == "transformation":
             run_transformation(spark, layout.standard, layout.kpi_csv)
         else:
             run_publication(spark, layout.kpi_csv, layout.archive, run_date, target)
-    return read_kpi_csv(spark, layout.kpi_csv)
+    return layer if task == "ingestion" else read_kpi_csv(spark, layout.kpi_csv)
 
 
 def daily_kpi_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,29 +299,28 @@ def pseudonymise_job(spark: SparkSession, tables_dir: str, columns=("vin",),
 def run_profile_report(df: DataFrame, root: str, minimal: bool = False) -> DataFrame:
     """Write every profile section of a table under root; return (section, n_rows) read back.
 
-    The input is cached once for the multi-pass statistics. minimal=True
-    skips the correlation and missing-value sections.
+    Each section scans the columns it needs. minimal=True skips the
+    correlation and missing-value sections.
     """
     spark = df.sparkSession
-    cached = df.persist()
     sections = {
-        "overview": lambda: profiling.profile_overview(cached),
-        "columns": lambda: profiling.profile_columns(cached),
+        "overview": lambda: profiling.profile_overview(df),
+        "columns": lambda: profiling.profile_columns(df),
         "warnings": lambda: profiling.profile_warnings(spark.read.parquet(f"{root}/columns")),
-        "histograms": lambda: profiling.numeric_histogram(cached),
-        "frequencies": lambda: profiling.value_frequencies(cached),
+        "histograms": lambda: profiling.numeric_histogram(df),
+        "frequencies": lambda: profiling.value_frequencies(df),
     }
     if not minimal:
         sections.update({
-            "pearson": lambda: profiling.pearson_matrix(cached),
-            "spearman": lambda: profiling.spearman_matrix(cached),
-            "missing_by_column": lambda: profiling.missing_by_column(cached),
-            "missing_patterns": lambda: profiling.missing_patterns(cached),
-            "missing_flag_correlation": lambda: profiling.missing_flag_correlation(cached),
+            "pearson": lambda: profiling.pearson_matrix(df),
+            "spearman": lambda: profiling.spearman_matrix(df),
+            "kendall": lambda: profiling.kendall_matrix(df),
+            "missing_by_column": lambda: profiling.missing_by_column(df),
+            "missing_patterns": lambda: profiling.missing_patterns(df),
+            "missing_flag_correlation": lambda: profiling.missing_flag_correlation(df),
         })
     for name, build in sections.items():
         build().write.mode("overwrite").parquet(f"{root}/{name}")
-    cached.unpersist()
     counts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit(name).alias("section"), "n_rows") for name in sections]
     out = counts[0]

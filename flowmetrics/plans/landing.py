@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.defaults import brand_patterns
+from flowmetrics.functions.text import is_bad_whole_number
 from flowmetrics.operators import profiling
 from flowmetrics.operators.quality import distinct_with_copies
 from flowmetrics.sources import files, landing
@@ -111,8 +112,7 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "landing_rows")
     out = fresh_dir(spark, "landing-quarantine")
     bad = landing.quarantined_lines(lines)
-    good = lines.join(bad.select("file_path", "line_no").distinct(),
-                      ["file_path", "line_no"], "left_anti")
+    good = lines.where(~is_bad_whole_number("odometer"))
     files.write_parquet(bad, f"{out}/quarantine")
     files.write_parquet(landing.typed_lines(good), f"{out}/accepted")
     return spark.read.parquet(f"{out}/quarantine")

@@ -27,11 +27,6 @@ def span_scope(start: date = SPAN_START, end: date = SPAN_END) -> Perimeter:
     return Perimeter(sites=None, gate=ASSEMBLY_GATE, start=start, end=end)
 
 
-def standard_layer(raw: DataFrame, scope: Perimeter = Perimeter()) -> DataFrame:
-    """Raw passages in a perimeter, cleaned as the standard layer is (in memory)."""
-    return cleaning.clean(perimeter.extract(raw, scope), columns=scope.columns)
-
-
 def span_kpi(raw: DataFrame) -> DataFrame:
     """Daily KPI of the assembly gate over the whole span, every non-null site.
 
@@ -39,7 +34,7 @@ def span_kpi(raw: DataFrame) -> DataFrame:
     the cleaning's repeat removal unnecessary, so it is skipped.
     """
     scope = span_scope()
-    return kpis.daily_kpi(cleaning.valid_rows(perimeter.extract(raw, scope), columns=scope.columns))
+    return kpis.daily_kpi(cleaning.valid_rows(perimeter.extract(raw, scope, prune_landing=True), columns=scope.columns))
 
 
 # --- cleaning and KPIs -------------------------------------------------------
@@ -173,7 +168,7 @@ FROM passages AS p JOIN ({_PARSED_BOUNDS}) AS m
 def perimeter_extract(spark: SparkSession, tables_dir: str, perimeter_id: int = 1) -> DataFrame:
     """Rows of one declared perimeter, its columns in its order."""
     scope = perimeter.load_perimeter(read_table(spark, tables_dir, "perimeters"), perimeter_id)
-    return perimeter.extract(passages(spark, tables_dir), scope)
+    return perimeter.extract(passages(spark, tables_dir), scope, prune_landing=True)
 
 
 MULTI_PERIMETER_COUNTS_SQL = f"""
@@ -193,7 +188,7 @@ FROM b
 def multi_perimeter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in scope and distinct vehicles for every declared perimeter at once."""
     return perimeter.multi_perimeter_counts(
-        passages(spark, tables_dir), read_table(spark, tables_dir, "perimeters"))
+        passages(spark, tables_dir), read_table(spark, tables_dir, "perimeters"), prune_landing=True)
 
 
 PERIMETER_BOUNDS_SQL = f"""
@@ -384,3 +379,55 @@ def pseudonymise_landing_rows(spark: SparkSession, tables_dir: str,
     rows = read_table(spark, tables_dir, "landing_rows")
     return privacy.pseudonymise(rows, ["vin", "brand"], key)
 
+
+# --- line throughput and late landings ---------------------------------------
+
+GATE_TRANSIT_TIMES_SQL = f"""
+WITH clean AS (SELECT * FROM ({CLEAN_PASSAGES_SQL}) AS c
+               WHERE pass_date IS NOT NULL AND pass_date <> TIMESTAMP '1970-01-01 00:00:00'),
+starts AS (SELECT vin, min(pass_date) AS began FROM clean WHERE genr_door = 'GFER' GROUP BY vin),
+ends AS (SELECT clean.*, began FROM clean JOIN starts USING (vin)
+         WHERE genr_door = 'GMON' AND pass_date >= began
+         QUALIFY row_number() OVER (PARTITION BY vin ORDER BY pass_date, site_code NULLS LAST,
+                                    faml_grp_labl NULLS LAST) = 1)
+SELECT site_code, faml_grp_labl, smon_date, count(*) AS n_vehicles,
+       quantile_cont(date_diff('microsecond', began, pass_date), 0.5) / 1e6 AS median_seconds,
+       quantile_cont(date_diff('microsecond', began, pass_date), 0.9) / 1e6 AS p90_seconds
+FROM ends GROUP BY site_code, faml_grp_labl, smon_date
+"""
+
+
+def gate_transit_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile time from body shop to assembly, per site, family and day.
+
+    Slow days show where the line holds vehicles up. A vehicle counts once, on
+    the day and at the site of its first assembly passage after the body shop.
+    """
+    return quality.transit_times(clean_passages(spark, tables_dir))
+
+
+KPI_LATE_REVISIONS_SQL = """
+WITH units AS (
+    SELECT site_code, faml_grp_labl, date_trunc('day', pass_date) AS smon_date, vin, min(load_ts) AS landed
+    FROM passages
+    WHERE genr_door = 'GMON' AND site_code IS NOT NULL AND pass_date IS NOT NULL AND vin <> repeat(' ', 17)
+    GROUP BY ALL),
+groups AS (SELECT site_code, faml_grp_labl, smon_date, max(published_at) AS published_at
+           FROM kpi_published GROUP BY ALL),
+days AS (SELECT smon_date, max(published_at) AS published_at FROM kpi_published GROUP BY ALL)
+SELECT u.site_code, u.faml_grp_labl, CAST(u.smon_date AS TIMESTAMP) AS smon_date,
+       coalesce(g.published_at, d.published_at) AS published_at,
+       count(*) FILTER (landed <= coalesce(g.published_at, d.published_at)) AS n_vin_then, count(*) AS n_vin_now
+FROM units AS u JOIN days AS d ON u.smon_date = d.smon_date
+LEFT JOIN groups AS g ON u.smon_date = g.smon_date AND u.site_code = g.site_code
+    AND u.faml_grp_labl IS NOT DISTINCT FROM g.faml_grp_labl
+GROUP BY ALL HAVING n_vin_then <> n_vin_now
+"""
+
+
+def kpi_late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published groups whose vehicle count grew because rows landed after publication.
+
+    Shows which days are worth publishing again.
+    """
+    return quality.late_revisions(passages(spark, tables_dir), read_table(spark, tables_dir, "kpi_published"))

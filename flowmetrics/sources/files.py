@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-# Text written for a null in lossless CSV files; chosen so no real value equals it.
+# Text written for a null in lossless CSV files. A text that begins with a
+# backslash is written with one more, so no text equals the marker.
 CSV_NULL_MARKER = "\\N"
 
+# Characters that a folder name cannot hold or a path pattern would read as its own.
+UNSAFE_IN_NAMES = '%/:\\*?[]{}"<>|'
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              infer_types: bool = False) -> DataFrame:
@@ -52,6 +56,14 @@ def write_parquet(df: DataFrame, path: str, n_files: int | None = None,
     out.write.mode(mode).parquet(path)
 
 
+def _marked(df: DataFrame) -> DataFrame:
+    """Texts with a leading backslash doubled, as lossless CSV holds them."""
+    texts = [f.name for f in df.schema if f.dataType == StringType()]
+    return df.withColumns({
+        c: F.when(F.startswith(F.col(f"`{c}`"), F.lit("\\")), F.concat(F.lit("\\"), F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`"))
+        for c in texts})
+
+
 def write_csv_lossless(df: DataFrame, path: str, single_file: bool = False,
                        mode: str = "overwrite") -> None:
     """CSV with a header that reads back value for value.
@@ -59,7 +71,7 @@ def write_csv_lossless(df: DataFrame, path: str, single_file: bool = False,
     Leading and trailing spaces are kept, empty strings are written quoted
     and nulls as a marker, so neither collapses into the other.
     """
-    out = df.repartition(1) if single_file else df
+    out = _marked(df.repartition(1) if single_file else df)
     (out.write.mode(mode)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
@@ -73,6 +85,17 @@ def write_csv_lossless(df: DataFrame, path: str, single_file: bool = False,
 
 def read_csv_lossless(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV written by write_csv_lossless with a declared schema (no inference)."""
+    return _unmarked(_marked_csv(spark, schema).csv(path))
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    texts = [f.name for f in df.schema if f.dataType == StringType()]
+    return df.withColumns({
+        c: F.when(F.startswith(F.col(f"`{c}`"), F.lit("\\")), F.substring(F.col(f"`{c}`"), 2, 2**31 - 1)).otherwise(F.col(f"`{c}`"))
+        for c in texts})
+
+
+def _marked_csv(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
     return (spark.read
             .schema(schema)
             .option("header", True)
@@ -82,26 +105,17 @@ def read_csv_lossless(spark: SparkSession, path: str, schema: StructType | str)
             .option("emptyValue", "")
             .option("escape", '"')
             .option("multiLine", True)
-            .option("mode", "FAILFAST")
-            .csv(path))
+            .option("mode", "FAILFAST"))
 
 
 def archive_by_run_date(df: DataFrame, root: str, run_date: date) -> None:
     """File rows under year=YYYY/month=MM/day=DD of the run date; a rerun replaces only that day.
 
-    Dynamic partition overwrite touches only the partitions present in the
-    written rows, so other days' archives are never removed or duplicated.
+    The day's own folder is overwritten, also when there are no rows; other
+    days' archives are never touched.
     """
-    stamped = df.withColumns({
-        "year": F.lit(f"{run_date.year:04d}"),
-        "month": F.lit(f"{run_date.month:02d}"),
-        "day": F.lit(f"{run_date.day:02d}"),
-    })
-    (stamped.write
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", "day")
-        .parquet(root))
+    day = f"year={run_date.year:04d}/month={run_date.month:02d}/day={run_date.day:02d}"
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{day}")
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +138,10 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _safe_name(value: str) -> str:
+    return "".join(f"%{ord(c):02X}" if c in UNSAFE_IN_NAMES or ord(c) < 32 else c for c in value)
+
+
 def split_export(df: DataFrame, root: str, key: str, stamp: str,
                  files_per_key: int | None = None) -> DataFrame:
     """Export rows as one CSV dataset per key value, named `<value>_<stamp>.csv`, with a header.
@@ -132,15 +150,16 @@ def split_export(df: DataFrame, root: str, key: str, stamp: str,
     is a safe folder name), then a metadata rename of each folder. Rows of
     one key are spread over up to files_per_key tasks (default: the shuffle
     partition count), so a key holding a third of all rows does not land in
-    a single task. Rows with a null key are not exported. Returns one row
-    per written dataset: file_name, key value and n_rows read back.
+    a single task. Rows with a null key are not exported. Characters that a
+    name cannot hold are written as % and their code. Returns one row per
+    written dataset: file_name, key value and n_rows read back.
     """
     spark = df.sparkSession
     staging = root.rstrip("/") + "/_staging"
     n = files_per_key or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.where(F.col(key).isNotNull()).withColumn("_key_hex", F.hex(F.col(key)))
+    keyed = df.where(F.col(key).isNotNull()).withColumn("_key_hex", F.concat(F.lit("k"), F.hex(F.col(key))))
     salted = keyed.repartition(n, "_key_hex", F.pmod(F.xxhash64(*df.columns), F.lit(n)))
-    (salted.write.mode("errorifexists")
+    (salted.transform(_marked).write.mode("errorifexists")
         .partitionBy("_key_hex")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
@@ -152,18 +171,22 @@ def split_export(df: DataFrame, root: str, key: str, stamp: str,
         .csv(staging))
     fs, _ = _hadoop_fs(spark, staging)
     jvm = spark.sparkContext._jvm
+    exported = []
     for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
         folder = status.getPath().getName()
         if not folder.startswith("_key_hex="):
             continue
-        value = bytes.fromhex(folder.split("=", 1)[1]).decode("utf-8")
-        fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{value}_{stamp}.csv"))
-    exported = read_csv_lossless(spark, f"{root.rstrip('/')}/*_{stamp}.csv",
-                                 ", ".join(f"`{c}` string" for c in df.columns))
-    return (
-        exported.withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]*)/[^/]*$", 1))
-        .groupBy("file_name", key).agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+        value = bytes.fromhex(folder.split("=k", 1)[1]).decode("utf-8")
+        name = f"{_safe_name(value)}_{stamp}.csv"
+        if not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")):
+            raise OSError(f"could not name the export of {value!r} {name}")
+        exported.append((value, name))
+    schema = ", ".join(f"`{c}` string" for c in df.columns)
+    names = spark.createDataFrame(exported, f"`{key}` string, file_name string")
+    paths = [f"{root.rstrip('/')}/{name}" for _, name in exported]
+    rows = _unmarked(_marked_csv(spark, schema).csv(paths)) if paths else spark.createDataFrame([], schema)
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    return names.join(counts, key).select("file_name", key, "n_rows")
 
 
 def write_single_csv(df: DataFrame, path: str, order: list | None = None) -> None:
@@ -174,7 +197,7 @@ def write_single_csv(df: DataFrame, path: str, order: list | None = None) -> Non
     `order`, rows are sorted inside that single task (no global sort and no
     sampling job); a rerun replaces the dataset.
     """
-    one = df.coalesce(1)
+    one = df.repartition(1)
     if order:
         one = one.sortWithinPartitions(*order)
     write_csv_lossless(one, path, mode="overwrite")

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions.text import is_bad_whole_number, strict_long
 from flowmetrics.operators.ordering import with_position
-from flowmetrics.operators.sizing import broadcast_if_small
 
-LINE_COLUMNS = ("file_path", "line_no", "vin", "brand", "col", "odometer")
 
 
 class NoMatchingFile(RuntimeError):
@@ -154,7 +152,7 @@ def file_line_counts(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 def lines_of_files(lines: DataFrame, paths: DataFrame) -> DataFrame:
     """Lines whose file is in the chosen paths (a semi join; repeats kept)."""
-    chosen = broadcast_if_small(paths.select(F.col("path").alias("file_path")).distinct())
+    chosen = paths.select(F.col("path").alias("file_path")).distinct()
     return lines.join(chosen, "file_path", "left_semi")
 
 

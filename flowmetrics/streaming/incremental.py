@@ -25,6 +25,7 @@ from flowmetrics.operators.kpis import count_distinct_units
 
 PASSAGE_SCHEMA = ("site_code string, genr_door string, faml_grp_labl string, vin string, "
                   "pass_date timestamp_ntz, load_ts timestamp_ntz, year int, month int, day int")
+LATE_SCHEMA = PASSAGE_SCHEMA + ", smon_date date, batch_id bigint"
 LINE_SCHEMA = ("file_path string, line_no int, vin string, brand string, "
                "col string, odometer string")
 PARTNER_CSV_SCHEMA = "vin string, brand string, col string, odometer string"
@@ -240,5 +241,5 @@ def closed_days_kpi(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, state_root: str) -> DataFrame:
-    """Rows that arrived after their day had closed."""
-    return spark.read.parquet(f"{state_root}/late")
+    """Rows that arrived after their day had closed; none if no row was ever late."""
+    return spark.read.schema(LATE_SCHEMA).parquet(f"{state_root}/late")

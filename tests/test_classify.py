@@ -58,3 +58,15 @@ def test_unscorable_rows_get_null(spark, scratch_dir):
     preds = {r["image_id"]: r["prediction"] for r in classify.predict(model, data).collect()}
     assert preds[300] is None and preds[301] is None and preds[302] is None
     assert preds[303] is not None
+
+
+def test_scans_without_labels_are_scored_alike(spark, scratch_dir):
+    from flowmetrics.plans import models
+    from flowmetrics.sources.tables import read_table
+    from tests.conftest import data_dir, rows_of
+
+    table = read_table(spark, data_dir("sf0.001"), "digit_scans")
+    models.run_forest_training(spark, table, f"{scratch_dir}/models")
+    labelled = models.run_model_scoring(spark, table, f"{scratch_dir}/models", f"{scratch_dir}/a")
+    bare = models.run_model_scoring(spark, table.drop("label"), f"{scratch_dir}/models", f"{scratch_dir}/b")
+    assert rows_of(labelled) == rows_of(bare)

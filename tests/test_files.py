@@ -101,3 +101,28 @@ def test_hot_brand_is_written_by_several_tasks(spark, scratch_dir):
     assert [(r["file_name"], r["n_rows"]) for r in summary.collect()] == [("altavia_20251201.csv", 2000)]
     parts = [f for f in os.listdir(f"{scratch_dir}/export/altavia_20251201.csv") if f.startswith("part-")]
     assert len(parts) > 1
+
+
+def test_archive_rerun_without_rows_empties_only_that_day(spark, scratch_dir):
+    root = f"{scratch_dir}/archive"
+    rows = spark.createDataFrame([("a", 1)], "k string, n int")
+    for day in (1, 2):
+        files.archive_by_run_date(rows, root, date(2025, 9, day))
+    files.archive_by_run_date(rows.limit(0), root, date(2025, 9, 1))
+    assert [tuple(r) for r in files.read_archive(spark, root).collect()] == [("a", 1, 2025, 9, 2)]
+
+
+def test_every_key_value_is_exported(spark, scratch_dir):
+    values = ["", "a/b", "a:b", "%2F", "x*", "é ", "\\N", None]
+    df = spark.createDataFrame([(v, "1") for v in values for _ in range(2)], "brand string, v string")
+    found = files.split_export(df, f"{scratch_dir}/export", "brand", "20251201").collect()
+    assert {r["brand"]: r["n_rows"] for r in found} == {v: 2 for v in values if v is not None}
+    assert len({r["file_name"] for r in found}) == len(values) - 1
+
+
+def test_null_marker_text_survives_csv(spark, scratch_dir):
+    rows = [("\\N",), ("\\\\N",), ("\\",), (None,), ("",), ("x\\N",)]
+    df = spark.createDataFrame(rows, "t string")
+    files.write_csv_lossless(df, f"{scratch_dir}/csv")
+    back = files.read_csv_lossless(spark, f"{scratch_dir}/csv", "t string")
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))

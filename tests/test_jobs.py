@@ -51,7 +51,7 @@ def test_merge_replaces_recomputed_days_only(spark):
 
 def test_profile_report_writes_every_section(spark):
     report = {r["section"]: r["n_rows"] for r in jobs.profile_report_job(spark, data_dir("sf0.001")).collect()}
-    assert report["overview"] == 1 and report["columns"] == 9 and len(report) == 10
+    assert report["overview"] == 1 and report["columns"] == 9 and len(report) == 11
 
 
 def test_read_layer_rules(spark, scratch_dir):
@@ -72,3 +72,11 @@ def test_command_line_reports_failure(scratch_dir):
     assert code == 1
     assert main(["--task", "all", "--run-date", "2025-09-22",
                  "--raw", table_path(data_dir("sf0.001"), "passages"), "--root", scratch_dir]) == 0
+
+
+def test_each_stage_runs_alone_on_a_fresh_root(spark, scratch_dir):
+    layout = jobs.PipelineLayout(f"{data_dir('sf0.001')}/passages.parquet", f"{scratch_dir}/fresh")
+    layer = jobs.run_daily_pipeline(spark, layout, date(2025, 9, 22), task="ingestion", standard_files=3)
+    assert "vin" in layer.columns and len(layer.inputFiles()) == 3
+    kpi = rows_of(jobs.run_daily_pipeline(spark, layout, date(2025, 9, 22), task="transformation"))
+    assert kpi == rows_of(jobs.run_daily_pipeline(spark, layout, date(2025, 9, 22), task=jobs.STAGES[-1]))

@@ -31,16 +31,14 @@ def test_sort_rows_null_placement(spark):
     assert [r["k"] for r in sort_rows(df, ["k"], descending=True).collect()] == [2, 1, None]
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    from flowmetrics.operators.sizing import broadcast_if_small
+def test_positions_of_many_rows_with_other_columns(spark):
+    rows = spark.range(50_000).select(
+        F.xxhash64("id").alias("k"), F.col("id").alias("x"), F.repeat(F.lit("y"), F.lit(20)).alias("y"))
+    found = with_position(rows, [F.asc("k")]).select("position", "k").orderBy("k").collect()
+    assert [r["position"] for r in found] == list(range(1, 50_001))
 
-    small = spark.range(10)
-    big = spark.range(1000)
-    left = spark.range(5000).withColumnRenamed("id", "k")
 
-    def plan(side):
-        joined = left.join(broadcast_if_small(side, max_rows=100), left.k == side.id)
-        return joined._jdf.queryExecution().logical().toString()
-
-    assert "broadcast" in plan(small).lower()
-    assert "broadcast" not in plan(big).lower()
+def test_running_total_with_other_columns(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("k"), F.lit(2).alias("w"), F.col("id").alias("x"))
+    found = running_total_before(rows, [F.asc("k")], "w", "before").orderBy("k").collect()
+    assert [r["before"] for r in found] == list(range(0, 40_000, 2))

@@ -84,9 +84,9 @@ def test_landing_partitions_before_the_range_are_pruned(spark, scratch_dir):
     passages(spark).write.partitionBy("year", "month", "day").parquet(f"{scratch_dir}/raw")
     raw = spark.read.parquet(f"{scratch_dir}/raw")
     scope = Perimeter(start=date(2025, 9, 16), end=date(2025, 9, 22))
-    out = perimeter.extract(raw, scope)
+    out = perimeter.extract(raw, scope, prune_landing=True)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "(year#" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert sorted(r["vin"] for r in out.collect()) == [" " * 17, "B"]
-    unpruned = raw.where(scope.predicate(raw, prune_landing=False)).select(*scope.columns)
+    unpruned = perimeter.extract(raw, scope)
     assert sorted(r["vin"] for r in unpruned.collect()) == [" " * 17, "B"]

@@ -36,6 +36,8 @@ CASES = [
     (landing.distinct_landing_records, landing.DISTINCT_LANDING_RECORDS_SQL),
     (landing.column_max_lengths, landing.COLUMN_MAX_LENGTHS_SQL),
     (landing.landing_csv_round_trip, landing.LANDING_CSV_ROUND_TRIP_SQL),
+    (passages.gate_transit_times, passages.GATE_TRANSIT_TIMES_SQL),
+    (passages.kpi_late_revisions, passages.KPI_LATE_REVISIONS_SQL),
     (landing.brand_split_export, landing.BRAND_SPLIT_EXPORT_SQL),
     (landing.landing_ingest_job, landing.LANDING_INGEST_JOB_SQL),
     (profiles.profile_overview, profiles.PROFILE_OVERVIEW_SQL),
