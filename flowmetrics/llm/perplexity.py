@@ -36,7 +36,7 @@ BLOCK = "block bigint, ids array<bigint>, train binary, lengths binary, codes bi
 
 def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts: its distinct words, and each text as numbers into them."""
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, most_bytes=4 << 20):
         words = words_of(batch.column("text"), lower=True)
         tokens = np.insert(word_hashes(words), words.first[1:], END)
         lengths = np.diff(words.first) + 1

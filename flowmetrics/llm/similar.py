@@ -50,7 +50,7 @@ def _band(low: int) -> Band:
         return Band(low, high, 0, 1, False)
     plain = most + 1 + 2 + int(1.5 * most**0.5)
     # Subsets of one or two n-grams are shared by chance; half as many larger ones then cost less.
-    if low < 3 * plain:
+    if low < 2 * plain:
         return Band(low, high, most, most // 2 + 2, True)
     return Band(low, high, most, plain, False)
 
@@ -98,9 +98,12 @@ def signatures(shingles: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.
     """Hashes of the segment subsets that similar sets share, and the set that each belongs to.
 
     A set is indexed in the band of its size, and in the band below if a
-    smaller similar set can stand there. Empty subsets tell nothing and are left
-    out; a set that then has too few others gets one signature common to all
-    such sets of the band.
+    smaller similar set can stand there. Small subsets are shared by many
+    unlike sets, so each set leaves out all below a size, as long as the others
+    still outnumber the differences that a similar set can have. Of two similar
+    sets, the one that leaves out more then shares a subset that both index. A
+    set with too many empty segments gets one signature common to all such sets
+    of the band.
     """
     size = np.diff(edges)
     table = bands(int(size.max(initial=1)))
@@ -121,10 +124,15 @@ def signatures(shingles: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.
         held = np.bincount(cell, minlength=cells[-1])
         of = np.repeat(np.arange(len(rows)), segments[band])
         name = mixed((band[of] * 2**32 + np.arange(len(of)) - cells[of]).astype(np.uint64))
-        full = np.flatnonzero(held)
+        # The size of the last subset needed, when a set's subsets are taken by falling size.
+        order = np.lexsort((-held, of))
+        needed = np.minimum(-(-(most[band] + 1) // (1 + near[band])), segments[band])
+        least = np.maximum(held[order[cells[:-1] + needed - 1]], 1)
+        used = held >= least[of]
+        full = np.flatnonzero(used)
         found.append(mixed(sums[full] + name[full]))
         owners.append(rows[of[full]])
-        fewer = np.flatnonzero(np.repeat(near[band], n) & (held[cell] > 1))
+        fewer = np.flatnonzero(np.repeat(near[band], n) & used[cell] & (held[cell] > 1))
         found.append(mixed(sums[cell[fewer]] - values[fewer] + name[cell[fewer]]))
         owners.append(rows[of[cell[fewer]]])
         borne = np.bincount(of[full], minlength=len(rows)) * (1 + near[band])

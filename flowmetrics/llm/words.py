@@ -40,9 +40,9 @@ class Words(NamedTuple):
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20
+    batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that a block's texts hold a few MB (one row at least)."""
+    """Cut record batches so that a block's texts hold about `most_bytes` (one row at least)."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(lengths, dtype=np.int64)
