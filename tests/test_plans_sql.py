@@ -3,7 +3,7 @@
 import pytest
 
 from flowmetrics.plans import jobs, landing, models, passages, profiles
-from tests.conftest import assert_matches_sql, data_dir
+from tests.conftest import assert_matches_sql, data_dir, duck_rows, rows_of
 
 CASES = [
     (passages.clean_passages, passages.CLEAN_PASSAGES_SQL),
@@ -36,7 +36,6 @@ CASES = [
     (landing.distinct_landing_records, landing.DISTINCT_LANDING_RECORDS_SQL),
     (landing.column_max_lengths, landing.COLUMN_MAX_LENGTHS_SQL),
     (landing.landing_csv_round_trip, landing.LANDING_CSV_ROUND_TRIP_SQL),
-    (passages.gate_transit_times, passages.GATE_TRANSIT_TIMES_SQL),
     (passages.kpi_late_revisions, passages.KPI_LATE_REVISIONS_SQL),
     (landing.brand_split_export, landing.BRAND_SPLIT_EXPORT_SQL),
     (landing.landing_ingest_job, landing.LANDING_INGEST_JOB_SQL),
@@ -107,3 +106,13 @@ def test_approx_profile_within_stated_error(spark, folder):
             below = raw.where(F.col(name) < a[field]).count()
             at_most = raw.where(F.col(name) <= a[field]).count()
             assert at_most > 0 and below - 0.01 * n <= n * q <= at_most + 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_transit_times_match_reference_sql(spark, folder):
+    """Interpolated quantiles may differ in the last digits, so they are compared as numbers."""
+    tables = data_dir(folder)
+    _, expected = duck_rows(passages.GATE_TRANSIT_TIMES_SQL, tables)
+    got = rows_of(passages.gate_transit_times(spark, tables))
+    assert [r[:4] for r in got] == [r[:4] for r in expected]
+    assert all(abs(a - b) < 1e-5 for g, e in zip(got, expected) for a, b in zip(g[4:], e[4:]))
