@@ -115,41 +115,35 @@ def double_scans(passages: DataFrame, gap_seconds: int = 60, id_col: str = "vin"
     """Per site, gate and day: distinct passages, and those within gap_seconds of the
     previous passage of the same vehicle at the same site and gate.
 
-    Exact repeats are removed first (they are re-deliveries, not scans). The
-    previous passage comes from a window per (site, gate, vehicle, day), so
-    even a vehicle present in a third of all rows is split by day; the first
-    passage of a day looks up the previous day's last one through a join on
-    one row per group. No pairs of passages are formed.
+    Exact repeats are removed first (they are re-deliveries, not scans). Time is
+    cut into slots of an hour, or of gap_seconds if that is longer, so that even
+    a vehicle seen all day is many small groups. Passages of a slot's last
+    gap_seconds also stand in the next slot, where they are compared but not counted.
     """
     if not 0 < gap_seconds < 86_400:
         raise ValueError("gap_seconds must be between 0 and one day")
+    gap, length = gap_seconds * 1_000_000, max(gap_seconds, 3600) * 1_000_000
     keys = ["site_code", "genr_door", id_col]
-    rows = (passages.select(*keys, "pass_date")
-            .where((F.col(id_col) != F.lit(placeholder)) & F.col("pass_date").isNotNull())
-            .distinct()
-            .withColumn("smon_date", F.to_date("pass_date")))
-    day_keys = [*keys, "smon_date"]
-    prev = F.lag("pass_date").over(Window.partitionBy(*day_keys).orderBy("pass_date"))
-    with_prev = rows.withColumn("_prev", prev)
-    last_of_day = (rows.groupBy(*day_keys).agg(F.max("pass_date").alias("_last"))
-                   .withColumn("smon_date", F.date_add("smon_date", 1)))
-    a, b = with_prev.alias("a"), last_of_day.alias("b")
-    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in day_keys]
-    joined = a.join(b, cond, "left").select("a.*", F.col("b._last").alias("_last"))
-    before = F.coalesce(F.col("_prev"), F.col("_last"))
-    gap = F.timestamp_diff("MICROSECOND", before, F.col("pass_date"))
-    return joined.groupBy("site_code", "genr_door", "smon_date").agg(
+    at, own = F.col("_at"), F.col("_own")
+    slots = F.when(at + gap >= own + length, F.array(own, own + length)).otherwise(F.array(own))
+    rows = (passages.where((F.col(id_col) != F.lit(placeholder)) & F.col("pass_date").isNotNull())
+            .select(*keys, F.to_date("pass_date").alias("smon_date"), _micros("pass_date").alias("_at"))
+            .withColumn("_own", at - F.pmod(at, F.lit(length)))
+            .withColumn("_slot", F.explode(slots))
+            # Both steps below need the rows of a slot together, so they are dealt out once.
+            .repartition(*keys, "_slot").distinct())
+    before = F.lag("_at").over(Window.partitionBy(*keys, "_slot").orderBy("_at"))
+    return rows.withColumn("_gap", at - before).where("_slot = _own").groupBy("site_code", "genr_door", "smon_date").agg(
         F.count(F.lit(1)).alias("n_passages"),
-        F.count_if(before.isNotNull() & (gap <= F.lit(gap_seconds * 1_000_000))).alias("n_double_scans"),
+        F.count_if(F.col("_gap") <= gap).alias("n_double_scans"),
     )
 
 
-def _micros_between(start: str, end: str) -> Column:
-    """Microseconds between two timestamps without time zone."""
-    of_day = lambda t: (
-        (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000
-        + (F.extract(F.lit("SECOND"), F.col(t)) * 1_000_000).cast("long"))
-    return F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 86_400_000_000 + of_day(end) - of_day(start)
+def _micros(time: str) -> Column:
+    """Microseconds from 1970 to a timestamp without time zone."""
+    of_day = (F.hour(time) * 3600 + F.minute(time) * 60).cast("long") * 1_000_000 + (
+        F.extract(F.lit("SECOND"), F.col(time)) * 1_000_000).cast("long")
+    return F.unix_date(F.to_date(time)).cast("long") * 86_400_000_000 + of_day
 
 
 def transit_times(rows: DataFrame, first_gate: str = "GFER", last_gate: str = ASSEMBLY_GATE) -> DataFrame:
@@ -168,7 +162,7 @@ def transit_times(rows: DataFrame, first_gate: str = "GFER", last_gate: str = AS
     ends = (
         rows.where(F.col("genr_door") == last_gate).join(starts, "vin").where("pass_date >= began")
         .groupBy("vin").agg(F.min(arrival).alias("at"), F.first("began").alias("began")).select("at.*", "began")
-        .withColumn("micros", _micros_between("began", "pass_date"))
+        .withColumn("micros", _micros("pass_date") - _micros("began"))
     )
     return ends.groupBy("site_code", "faml_grp_labl", "smon_date").agg(
         F.count(F.lit(1)).alias("n_vehicles"),

@@ -140,7 +140,9 @@ def start_clean_stream(spark: SparkSession, source_dir: str, standard_path: str,
         DAY_KEY, _day_key("smon_date"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch.distinct(), standard_path, CLEAN_COLUMNS)
+        rows = batch.distinct().persist()
+        append_new_rows(rows, standard_path, CLEAN_COLUMNS)
+        rows.unpersist()
 
     return (cleaned.writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint)
