@@ -26,6 +26,10 @@ KPI_KEYS = ("site_code", "faml_grp_labl", "smon_date")
 # The assembly (final monitoring) gate, where vehicles are counted.
 ASSEMBLY_GATE = "GMON"
 
+# The gates in the order a vehicle passes them; the last one is shipping.
+LINE_GATES = ("GFER", "GPEI", "GMON", "GQUA", "GEXP")
+SHIPPING_GATE = "GEXP"
+
 # Default perimeter of the ingestion job: one site, the assembly gate, one week.
 DEFAULT_SITES = ("KA",)
 DEFAULT_START = date(2025, 9, 15)

@@ -82,3 +82,15 @@ def landed_on_or_after(day: date, year: str = "year", month: str = "month",
     return ((y > day.year)
             | ((y == day.year) & (m > day.month))
             | ((y == day.year) & (m == day.month) & (d >= day.day)))
+
+
+def micros(time: Column | str) -> Column:
+    """Microseconds from 1970 to a timestamp without time zone, in no session's time zone."""
+    of_day = (F.hour(time) * 3600 + F.minute(time) * 60).cast("long") * 1_000_000 + (
+        F.extract(F.lit("SECOND"), F.col(time) if isinstance(time, str) else time) * 1_000_000).cast("long")
+    return F.unix_date(F.to_date(time)).cast("long") * 86_400_000_000 + of_day
+
+
+def has_clock_time(time: str = "pass_date") -> Column:
+    """True for a time that is neither null nor the clock reset, 1970-01-01 00:00:00."""
+    return F.col(time) != F.lit("1970-01-01 00:00:00").cast(TimestampNTZType())

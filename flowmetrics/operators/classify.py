@@ -88,6 +88,30 @@ def predict(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
     return scored.unionByName(rest)
 
 
+def in_stable_order(df: DataFrame, id_col: str = "image_id", rows_per_part: int = 50_000) -> DataFrame:
+    """The rows dealt and sorted by their own values, so that a fit on them does not
+    depend on how, or beside which other rows, they were stored."""
+    parts = df.count() // rows_per_part + 1
+    return df.repartition(parts, id_col).sortWithinPartitions(id_col, *[c for c in df.columns if c != id_col])
+
+
+def cross_validate(train: DataFrame, n_estimators: int, max_depth: int, seed: int = SEED, folds: int = 3,
+                   id_col: str = "image_id", label: str = "label") -> tuple[int, int]:
+    """Rows predicted by a forest that was not fitted on them, and how many of those were right.
+
+    A row's fold follows from its id, so copies under one id stay together.
+    """
+    fold = F.crc32(F.col(id_col).cast("string")) % folds
+    rows = correct = 0
+    for held_out in range(folds):
+        unseen = train.where(fold == held_out)
+        model = fit_forest(train.where(fold != held_out), n_estimators, max_depth, seed, label)
+        n, right = predict(model, unseen).agg(
+            F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col(label))).first()
+        rows, correct = rows + n, correct + right
+    return rows, correct
+
+
 def model_summary(model: RandomForestClassificationModel, n_train_rows: int) -> list[tuple]:
     """(n_trees, max_tree_depth, n_features, n_classes, n_train_rows) of a fitted forest."""
     depth = max((t.depth for t in model.trees), default=0)

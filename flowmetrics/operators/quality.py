@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.defaults import ASSEMBLY_GATE, LOAD_PARTITION_COLUMNS, PLACEHOLDER_VIN
-from flowmetrics.functions.dates import event_day, midnight
+from flowmetrics.functions.dates import event_day, has_clock_time, micros, midnight
 
 
 def rows_per_load_partition(passages: DataFrame,
@@ -127,7 +127,7 @@ def double_scans(passages: DataFrame, gap_seconds: int = 60, id_col: str = "vin"
     at, own = F.col("_at"), F.col("_own")
     slots = F.when(at + gap >= own + length, F.array(own, own + length)).otherwise(F.array(own))
     rows = (passages.where((F.col(id_col) != F.lit(placeholder)) & F.col("pass_date").isNotNull())
-            .select(*keys, F.to_date("pass_date").alias("smon_date"), _micros("pass_date").alias("_at"))
+            .select(*keys, F.to_date("pass_date").alias("smon_date"), micros("pass_date").alias("_at"))
             .withColumn("_own", at - F.pmod(at, F.lit(length)))
             .withColumn("_slot", F.explode(slots))
             # Both steps below need the rows of a slot together, so they are dealt out once.
@@ -139,13 +139,6 @@ def double_scans(passages: DataFrame, gap_seconds: int = 60, id_col: str = "vin"
     )
 
 
-def _micros(time: str) -> Column:
-    """Microseconds from 1970 to a timestamp without time zone."""
-    of_day = (F.hour(time) * 3600 + F.minute(time) * 60).cast("long") * 1_000_000 + (
-        F.extract(F.lit("SECOND"), F.col(time)) * 1_000_000).cast("long")
-    return F.unix_date(F.to_date(time)).cast("long") * 86_400_000_000 + of_day
-
-
 def transit_times(rows: DataFrame, first_gate: str = "GFER", last_gate: str = ASSEMBLY_GATE) -> DataFrame:
     """Vehicles per site, family and day of arrival, with quantiles of their time between two gates.
 
@@ -154,7 +147,7 @@ def transit_times(rows: DataFrame, first_gate: str = "GFER", last_gate: str = AS
     or with a reset clock don't count. Of rows at the same time, the smallest
     site and family decide, nulls last.
     """
-    rows = rows.where(F.col("pass_date") > F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    rows = rows.where(has_clock_time())
     starts = rows.where(F.col("genr_door") == first_gate).groupBy("vin").agg(F.min("pass_date").alias("began"))
     arrival = F.struct(
         "pass_date", F.isnull("site_code").alias("no_site"), "site_code",
@@ -162,7 +155,7 @@ def transit_times(rows: DataFrame, first_gate: str = "GFER", last_gate: str = AS
     ends = (
         rows.where(F.col("genr_door") == last_gate).join(starts, "vin").where("pass_date >= began")
         .groupBy("vin").agg(F.min(arrival).alias("at"), F.first("began").alias("began")).select("at.*", "began")
-        .withColumn("micros", _micros("pass_date") - _micros("began"))
+        .withColumn("micros", micros("pass_date") - micros("began"))
     )
     return ends.groupBy("site_code", "faml_grp_labl", "smon_date").agg(
         F.count(F.lit(1)).alias("n_vehicles"),

@@ -294,6 +294,25 @@ def pseudonymise_job(spark: SparkSession, tables_dir: str, columns=("vin",),
                                 f"{root}/masked", f"{root}/lookup")
 
 
+PSEUDONYM_KEY_CHANGE_SQL = PSEUDONYMISE_JOB_SQL.replace("'k'", "'k2'")
+
+
+def run_key_change(spark: SparkSession, masked_path: str, lookup_path: str, columns, new_key: str,
+                   new_masked_path: str, new_lookup_path: str) -> DataFrame:
+    """Move a masked table and its lookup to a new key; return the new masked table read back.
+
+    Only the masked table and the lookup are read, never the clear table. The
+    outputs go to new places, so the old ones stay usable until they are retired.
+    """
+    if {masked_path, lookup_path} & {new_masked_path, new_lookup_path}:
+        raise ValueError("the new masked table and lookup must not replace the ones being read")
+    lookup = spark.read.parquet(lookup_path)
+    renewed = privacy.change_key(spark.read.parquet(masked_path), lookup, list(columns), new_key)
+    renewed.write.mode("overwrite").parquet(new_masked_path)
+    privacy.pseudonym_lookup(lookup, columns, new_key).write.mode("overwrite").parquet(new_lookup_path)
+    return spark.read.parquet(new_masked_path)
+
+
 # --- profile report -------------------------------------------------------------------
 
 def run_profile_report(df: DataFrame, root: str, minimal: bool = False) -> DataFrame:

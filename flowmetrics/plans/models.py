@@ -109,6 +109,39 @@ def forest_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_forest_training(spark, scans(spark, tables_dir), fresh_dir(spark, "models"))
 
 
+TUNING_SCHEMA = ("n_estimators int, max_depth int, n_validated bigint, validation_accuracy double, "
+                 "chosen boolean, test_accuracy double")
+
+
+def run_forest_tuning(spark: SparkSession, scan_table: DataFrame, registry: str, report: str,
+                      sizes=(10, 30), depths=(5, 10), name: str = MODEL_NAME) -> DataFrame:
+    """Compare forests on the training scans, save the best by name, write and return the report.
+
+    Each combination is judged by cross-validation; ties go to fewer trees,
+    then to the smaller depth. The test scans are read only once, to report
+    the accuracy of the chosen forest.
+    """
+    usable = classify.with_split(classify.usable_scans(scan_table)).select("image_id", "pixels", "label", "split")
+    train = classify.in_stable_order(usable.where("split = 'train'")).persist()
+    tried = [(n, depth, *classify.cross_validate(train, n, depth)) for n in sizes for depth in depths]
+    best = min(tried, key=lambda t: (-t[3], t[0], t[1]))
+    model = classify.fit_forest(train, best[0], best[1])
+    train.unpersist()
+    classify.save_model(model, registry, name)
+    rows, correct = classify.predict(model, usable.where("split = 'test'")).agg(
+        F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col("label"))).first()
+    test_accuracy = correct / rows if rows else None
+    spark.createDataFrame(
+        [(n, depth, seen, right / seen, (n, depth) == best[:2], test_accuracy if (n, depth) == best[:2] else None)
+         for n, depth, seen, right in tried], TUNING_SCHEMA).write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report)
+
+
+def forest_tuning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the size and depth of the scan forest by cross-validation and save the chosen one."""
+    return run_forest_tuning(spark, scans(spark, tables_dir), fresh_dir(spark, "models"), fresh_dir(spark, "tuning"))
+
+
 def run_model_scoring(spark: SparkSession, scan_table: DataFrame, registry: str, target: str,
                       name: str = MODEL_NAME) -> DataFrame:
     """Score every scan with the model saved under the name; write and return the predictions."""

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowmetrics.operators import classify
+from flowmetrics.plans import models
 
 
 def separable(spark, n=300):
@@ -70,3 +71,17 @@ def test_scans_without_labels_are_scored_alike(spark, scratch_dir):
     labelled = models.run_model_scoring(spark, table, f"{scratch_dir}/models", f"{scratch_dir}/a")
     bare = models.run_model_scoring(spark, table.drop("label"), f"{scratch_dir}/models", f"{scratch_dir}/b")
     assert rows_of(labelled) == rows_of(bare)
+
+
+def test_tuning_validates_every_training_scan_and_ignores_test_scans(spark, scratch_dir):
+    rows = spark.createDataFrame(
+        [(i, [float(16 * (i % 2))] * 64, i % 2) for i in range(80)], "image_id long, pixels array<double>, label int")
+    moved = rows.withColumn("label", F.when(classify.split_of() == "test", 1 - F.col("label")).otherwise(F.col("label")))
+    n_train = rows.where(classify.split_of() == "train").count()
+    got, other = ([tuple(r) for r in models.run_forest_tuning(
+        spark, table, f"{scratch_dir}/models", f"{scratch_dir}/{name}", sizes=(2, 3), depths=(1, 2)).sort(
+            "n_estimators", "max_depth").collect()] for name, table in (("plain", rows), ("moved", moved)))
+    assert got == [(2, 1, n_train, 1.0, True, 1.0), (2, 2, n_train, 1.0, False, None),
+                   (3, 1, n_train, 1.0, False, None), (3, 2, n_train, 1.0, False, None)]
+    assert [r[:5] for r in other] == [r[:5] for r in got] and other[0][5] == 0.0
+    assert len(classify.load_model(spark, f"{scratch_dir}/models", models.MODEL_NAME).trees) == 2
