@@ -156,14 +156,17 @@ def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
     Null and empty texts are scored by the same features, all zero. Without a
     model every score is 1. Repeated rows get equal scores.
     """
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].alias("text"))
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            values = model.score(text_features(batch.column("text"))) if model else np.ones(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(values)], names=["row", "score"])
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            blocks = small_batches([pa.RecordBatch.from_arrays([batch], names=["text"])])
+            found = [model.score(text_features(block.column("text"))) for block in blocks]
+            yield pa.array(np.concatenate(found) if found else [], pa.float64())
 
-    return rows.mapInArrow(score, rows.select("row", F.lit(0.0).alias("score")).schema)
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    # Only the text goes to Python, and only its score comes back.
+    return docs.select(row, (score(docs["text"]) if model else F.lit(1.0)).alias("score"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
