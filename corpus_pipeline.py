@@ -20,8 +20,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of similar ones."""
-    return similar.one_of_each_group(docs)
+    """One document of each group that shares 80% of its five-word shingles."""
+    return similar.one_of_each_group(docs, shingle=5, percent=80)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,9 +20,12 @@ from flowmetrics.llm.components import components
 from flowmetrics.llm.words import mixed, run_hashes, small_batches, windows, word_hashes, words_of
 from flowmetrics.sources.tables import read_table
 
+#: Words of an n-gram, unless a caller names another length.
 SHINGLE = 4
-#: Similarity in percent: shared n-grams of all n-grams.
+#: Similarity in percent, unless a caller names another: shared n-grams of all n-grams.
 PERCENT = 85
+#: Below this, a similar set could be more than one band smaller.
+LEAST_PERCENT = 67
 #: N-grams compared in one task at most, unless a single set has more; larger families are compared in blocks.
 BLOCK = 1_000_000
 FIRST_ID = -(2**63)
@@ -42,10 +45,10 @@ class Band(NamedTuple):
     near: bool
 
 
-def _band(low: int) -> Band:
+def _band(low: int, percent: int) -> Band:
     high = max(low, int(low * 1.5) - 1)
-    larger = high * 100 // PERCENT
-    most = (high + larger) * (100 - PERCENT) // (100 + PERCENT)
+    larger = high * 100 // percent
+    most = (high + larger) * (100 - percent) // (100 + percent)
     if most == 0:
         return Band(low, high, 0, 1, False)
     plain = most + 1 + 2 + int(1.5 * most**0.5)
@@ -55,23 +58,23 @@ def _band(low: int) -> Band:
     return Band(low, high, most, plain, False)
 
 
-def bands(largest: int) -> list[Band]:
+def bands(largest: int, percent: int = PERCENT) -> list[Band]:
     """Bands for all set sizes up to `largest`."""
-    found = [_band(1)]
+    found = [_band(1, percent)]
     while found[-1].high < largest:
-        found.append(_band(found[-1].high + 1))
+        found.append(_band(found[-1].high + 1, percent))
     return found
 
 
-def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, and the edges between texts."""
     words = words_of(texts, lower=True)
     hashes = word_hashes(words)
     n = np.diff(words.first)
-    at = windows(words.first, SHINGLE)
-    short = np.flatnonzero((n > 0) & (n < SHINGLE))
+    at = windows(words.first, shingle)
+    short = np.flatnonzero((n > 0) & (n < shingle))
     start = np.concatenate((at, words.first[short]))
-    end = np.concatenate((at + SHINGLE, words.first[short + 1]))
+    end = np.concatenate((at + shingle, words.first[short + 1]))
     row = np.searchsorted(words.first, start, side="right") - 1
     shingles = run_hashes(hashes, start, end)
     order = np.lexsort((shingles, row))
@@ -85,16 +88,7 @@ def _set_ids(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mixed(total[edges[1:]] - total[edges[:-1]] + np.diff(edges).astype(np.uint64)).view(np.int64)
 
 
-def _identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        shingles, edges = _sets(batch.column("text"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(np.diff(edges), pa.int64()), pa.array(_set_ids(shingles, edges))],
-            names=["id", "n", "set_id"],
-        )
-
-
-def signatures(shingles: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(shingles: np.ndarray, edges: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the segment subsets that similar sets share, and the set that each belongs to.
 
     A set is indexed in the band of its size, and in the band below if a
@@ -106,13 +100,13 @@ def signatures(shingles: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.
     of the band.
     """
     size = np.diff(edges)
-    table = bands(int(size.max(initial=1)))
+    table = bands(int(size.max(initial=1)), percent)
     low, most, segments, near = (np.array([b[i] for b in table]) for i in (0, 2, 3, 4))
     own = np.searchsorted(low, size, side="right") - 1
     found, owners = [], []
     for lower in (0, 1):
         band = own - lower
-        rows = np.flatnonzero((size > 0) & (band >= 0) & ((lower == 0) | (size * PERCENT <= 100 * (low[own] - 1))))
+        rows = np.flatnonzero((size > 0) & (band >= 0) & ((lower == 0) | (size * percent <= 100 * (low[own] - 1))))
         band, n = band[rows], size[rows]
         cells = np.concatenate(([0], np.cumsum(segments[band])))
         token = np.repeat(edges[rows], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -142,18 +136,6 @@ def signatures(shingles: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        shingles, edges = _sets(batch.column("text"))
-        ids = _set_ids(shingles, edges)
-        once = np.zeros(len(ids), bool)
-        once[np.unique(ids, return_index=True)[1]] = True
-        size = np.diff(edges) * once
-        kept = np.repeat(once, np.diff(edges))
-        found, owner = signatures(shingles[kept], np.concatenate(([0], np.cumsum(size))))
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[owner])], names=["signature", "set_id"])
-
-
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links each set to the one before it under the same signature. Rows come by signature."""
     last = np.zeros((2, 0), np.int64)
@@ -165,7 +147,7 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def linked_sets(tokens: np.ndarray, edges: np.ndarray) -> list[tuple[int, int]]:
+def linked_sets(tokens: np.ndarray, edges: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links between sets, enough to connect all that similar pairs connect.
 
     Sets are taken by size. Each is compared with the smaller ones that share
@@ -180,7 +162,7 @@ def linked_sets(tokens: np.ndarray, edges: np.ndarray) -> list[tuple[int, int]]:
     postings: dict[int, list[int]] = {}
     for x in np.argsort(size, kind="stable").tolist():
         own = token[edges[x] : edges[x + 1]]
-        prefix = own[: len(own) - -(-len(own) * PERCENT // 100) + 1]
+        prefix = own[: len(own) - -(-len(own) * percent // 100) + 1]
         prefix = prefix[count[prefix] > 1].tolist()
         lists = [postings[t] for t in prefix if t in postings]
         for t in prefix:
@@ -188,7 +170,7 @@ def linked_sets(tokens: np.ndarray, edges: np.ndarray) -> list[tuple[int, int]]:
         if not lists:
             continue
         others = np.unique(np.concatenate([np.array(p) for p in lists]))
-        others = others[(label[others] != label[x]) & (100 * size[others] >= PERCENT * size[x])]
+        others = others[(label[others] != label[x]) & (100 * size[others] >= percent * size[x])]
         if not len(others):
             continue
         marked[own] = True
@@ -197,35 +179,57 @@ def linked_sets(tokens: np.ndarray, edges: np.ndarray) -> list[tuple[int, int]]:
         at = np.repeat(edges[others] - first, n) + np.arange(n.sum())
         shared = np.add.reduceat(marked[token[at]].astype(np.int64), first)
         marked[own] = False
-        for y in others[100 * shared >= PERCENT * (n + size[x] - shared)].tolist():
+        for y in others[100 * shared >= percent * (n + size[x] - shared)].tolist():
             if label[y] != label[x]:
                 links.append((x, y))
                 label[label == label[y]] = label[x]
     return links
 
 
-def _compared(table: pa.Table) -> pa.Table:
-    ids = table.column("set_id").to_numpy()
-    tokens = [np.frombuffer(x, np.uint64) for x in table.column("tokens").to_pylist()]
-    edges = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
-    links = np.array(linked_sets(np.concatenate(tokens), edges), dtype=np.int64).reshape(-1, 2)
-    return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
-
-
-def similar_groups(docs: DataFrame) -> DataFrame:
+def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The group of each document. Columns: doc_id, n_shingles, component_id.
 
-    Documents link when they share at least `PERCENT` of all distinct four-word
-    shingles of both, A to Z in lower case. A text of one to three words is one
-    shingle; null texts and those without words link with nothing. The
-    component is the smallest doc_id that links reach. Repeated rows stay; a
-    null doc_id counts as the smallest, and such a component is null.
+    Documents link when they share at least `percent` (`LEAST_PERCENT` to 100)
+    of all distinct shingles of both, A to Z in lower case. A shingle has
+    `shingle` words; a shorter text is one shingle; null texts and those without
+    words link with nothing. The component is the smallest doc_id that links
+    reach. Repeated rows stay; a null doc_id counts as the smallest, and such a
+    component is null.
     """
+    if shingle < 1 or not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"shingles need a word or more, and percent must be {LEAST_PERCENT} to 100")
+
+    def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            shingles, edges = _sets(batch.column("text"), shingle)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(np.diff(edges), pa.int64()), pa.array(_set_ids(shingles, edges))],
+                names=["id", "n", "set_id"],
+            )
+
+    def indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            shingles, edges = _sets(batch.column("text"), shingle)
+            ids = _set_ids(shingles, edges)
+            once = np.zeros(len(ids), bool)
+            once[np.unique(ids, return_index=True)[1]] = True
+            size = np.diff(edges) * once
+            kept = np.repeat(once, np.diff(edges))
+            found, owner = signatures(shingles[kept], np.concatenate(([0], np.cumsum(size))), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[owner])], names=["signature", "set_id"])
+
+    def compared(table: pa.Table) -> pa.Table:
+        ids = table.column("set_id").to_numpy()
+        tokens = [np.frombuffer(x, np.uint64) for x in table.column("tokens").to_pylist()]
+        edges = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
+        links = np.array(linked_sets(np.concatenate(tokens), edges, percent), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
     docs = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(FIRST_ID)).alias("id"), docs["text"].alias("text"))
-    known = docs.mapInArrow(_identified, "id bigint, n bigint, set_id bigint").checkpoint()
+    known = docs.mapInArrow(identified, "id bigint, n bigint, set_id bigint").checkpoint()
     sets = known.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     near = (
-        docs.mapInArrow(_indexed, "signature bigint, set_id bigint")
+        docs.mapInArrow(indexed, "signature bigint, set_id bigint")
         .repartition("signature").sortWithinPartitions("signature", "set_id")
         .mapInArrow(_neighbours, "a bigint, b bigint")
     )
@@ -235,7 +239,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     def own_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            shingles, edges = _sets(batch.column("text"))
+            shingles, edges = _sets(batch.column("text"), shingle)
             same = np.flatnonzero(_set_ids(shingles, edges) == batch.column("set_id").to_numpy())
             rows = pa.array([shingles[edges[i] : edges[i + 1]].tobytes() for i in same.tolist()], pa.binary())
             kept = [batch.column(c).take(pa.array(same)) for c in ("family", "blocks", "set_id")]
@@ -249,7 +253,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         docs.join(members.join(blocks, "family").select("id", "set_id", "family", "blocks"), "id")
         .mapInArrow(own_sets, "family bigint, blocks int, set_id bigint, tokens binary")
         .select("family", "set_id", "tokens", F.inline(meets))
-        .groupBy("family", "i", "j").applyInArrow(_compared, "a bigint, b bigint")
+        .groupBy("family", "i", "j").applyInArrow(compared, "a bigint, b bigint")
     )
     joined = components(links).select(F.col("item").alias("set_id"), "root")
     named = sets.join(joined, "set_id", "left").select("set_id", "id", F.coalesce("root", "set_id").alias("root"))
@@ -262,12 +266,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The first document of each group of similar ones, with the columns of `docs`.
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """The first document of each group of `similar_groups`, with the columns of `docs`.
 
     Documents without words all stay. Of rows with equal id and text, one stays.
     """
-    groups = similar_groups(docs)
+    groups = similar_groups(docs, shingle, percent)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("key"))
     kept = rows.join(first, F.col("id").eqNullSafe(F.col("_first")), "left_semi")

@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, without_near_duplicates
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -27,3 +27,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     packed = run(spark, str(tmp_path))
     assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
     assert {r.doc_id for r in packed.collect()} >= set(range(40))
+
+
+def test_documents_sharing_four_fifths_are_near_duplicates(spark, tmp_path):
+    words = [f"word{i}" for i in range(170)]
+    # Of the five-word shingles of both, 82% are shared by the first two and 77% by the first and third.
+    texts = [words[:120], words[:145], words[:120] + words[-35:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in without_near_duplicates(spark, docs, str(tmp_path)).collect()) == [0, 2]

@@ -3,19 +3,21 @@
 import random
 import re
 
+import pytest
+
 from flowmetrics.llm.components import components
 from flowmetrics.llm.similar import one_of_each_group, similar_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def _set(text):
+def _set(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-    return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def _expected(rows):
-    sets = [_set(t) for _, t, _ in rows]
+def _expected(rows, n=4, percent=85):
+    sets = [_set(t, n) for _, t, _ in rows]
     label = [i for i, _, _ in rows]
     changed = True
     while changed:
@@ -23,7 +25,7 @@ def _expected(rows):
         for a in range(len(rows)):
             for b in range(a):
                 same = len(sets[a] & sets[b])
-                if same and 100 * same >= 85 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                if same and 100 * same >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
                     label[a] = label[b] = min(label[a], label[b])
                     changed = True
     return sorted((i, len(s), c) for (i, _, _), s, c in zip(rows, sets, label))
@@ -50,6 +52,19 @@ def test_groups_match_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, similar_groups(docs).collect())) == _expected(rows)
 
 
+@pytest.mark.parametrize(("shingle", "percent"), [(5, 80), (1, 67), (3, 100)])
+def test_groups_by_other_limits(spark, shingle, percent):
+    rows = _rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, set_id string").repartition(4)
+    found = sorted(map(tuple, similar_groups(docs, shingle, percent).collect()))
+    assert found == _expected(rows, shingle, percent) != _expected(rows)
+
+
+def test_limits_that_would_miss_pairs_are_refused(spark):
+    with pytest.raises(ValueError):
+        similar_groups(spark.createDataFrame([], "doc_id long, text string"), percent=60)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = _rows()
     docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string, id string")
