@@ -176,9 +176,11 @@ def _vocabulary(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, pair
             right = np.concatenate((kind[1:], kind[:1]))
             right[np.cumsum(block.lengths) - 1] = CLASSES
             # Neighbours are first counted for each word, so that the sums below stay small.
-            cells = np.bincount(block.codes * (CLASSES + 1) + left, minlength=len(words) * (CLASSES + 1))
+            learned = np.repeat(block.train, block.lengths)
+            codes, left, right = block.codes[learned], left[learned], right[learned]
+            cells = np.bincount(codes * (CLASSES + 1) + left, minlength=len(words) * (CLASSES + 1))
             score = cells.reshape(len(words), -1).astype(np.float32) @ after
-            cells = np.bincount(block.codes * (CLASSES + 1) + right, minlength=len(words) * (CLASSES + 1))
+            cells = np.bincount(codes * (CLASSES + 1) + right, minlength=len(words) * (CLASSES + 1))
             score += cells.reshape(len(words), -1).astype(np.float32) @ before
             best = score.argmax(axis=1)
             weight = score.max(axis=1) - score.mean(axis=1)
@@ -221,8 +223,11 @@ def _vocabulary(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, pair
 
 
 def _worded(blocks: DataFrame, vocabulary: DataFrame, tokens: np.ndarray, types: np.ndarray, shares: int) -> DataFrame:
-    """Per text, all of its score but the steps between classes, and its classes in order."""
-    n, v = int(tokens.sum()), int(types.sum())
+    """Per text, all of its score but the steps between classes, and its classes in order.
+
+    Words that training texts lack join the class with the most different words.
+    """
+    n, v, open_class = int(tokens.sum()), int(types.sum()), int(types.argmax())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -232,6 +237,7 @@ def _worded(blocks: DataFrame, vocabulary: DataFrame, tokens: np.ndarray, types:
             total, kind = np.empty(len(words), np.int64), np.empty(len(words), np.uint8)
             total[order] = np.frombuffer(b"".join(x["totals"] for x in found), np.int64)
             kind[order] = np.frombuffer(b"".join(x["classes"] for x in found), np.uint8)
+            kind = np.where(total > 0, kind, np.uint8(open_class))
             base = np.log10((total + 0.5) / (n + 0.5 * (v + 1)))
             held = np.maximum(tokens, 1)[kind]
             unseen = np.maximum(DISCOUNT * types, 0.5)[kind]

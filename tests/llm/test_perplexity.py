@@ -39,6 +39,18 @@ def test_held_out_texts_are_likelier_than_by_frequency(spark):
     assert sum(r.score for r in rows) > 0.95 * sum(r.base_score for r in rows)
 
 
+def test_a_held_out_text_does_not_change_any_other_score(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"{'ab'[j % 2]}{rng.zipf(1.3) % 2000}" for j in range(60)) for _ in range(60)]
+    rare = [w for w, n in Counter(" ".join(texts).split()).items() if n == 1]
+    scores = []
+    for more in ("new words", " ".join(f"a1 {w} a1" for w in rare * 9)):
+        rows = [(i, t, i % 5 != 1) for i, t in enumerate(texts)] + [(99, more, False)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean").coalesce(1)
+        scores.append({r.doc_id: round(r.score, 6) for r in score_texts(docs, F.col("train")).collect() if r.doc_id != 99})
+    assert scores[0] == scores[1]
+
+
 def test_exchange_finds_alternating_classes():
     rng = np.random.default_rng(5)
     true = rng.integers(0, 2, 40)
