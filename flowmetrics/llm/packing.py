@@ -9,6 +9,7 @@ counts are then dealt to the pieces by their rank within a length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -30,11 +31,11 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids bin
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes):
+def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(added))
 
 
 def cut_documents(docs: DataFrame, tokenizer_dir: str | None = None, room: int = ROOM) -> DataFrame:
@@ -42,19 +43,22 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str | None = None, room: int =
 
     Columns: doc_id, start, length, doc_tokens, ids (little-endian unsigned
     32-bit). Null and empty texts give one piece with the end id alone;
-    repeated rows give repeated pieces. `tokenizer_dir` defaults to the
-    environment variable TOKENIZER_DIR.
+    repeated rows give repeated pieces. Where a text spells out a token that
+    was added to the vocabulary, such as its end mark, it gets that token's id.
+    `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     # One vocabulary file of under 1 MB, read here so that executors need no copy of it.
     ranks = docs.sparkSession.sparkContext.broadcast((folder / "byte_bpe_50k.tiktoken").read_bytes())
+    tokens = json.loads((folder / "byte_bpe_50k.json").read_text(encoding="utf-8"))["added_tokens"]
+    added = tuple((t["content"], t["id"]) for t in tokens)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encoding = _encoding(ranks.value, added)
         for batch in small_batches(batches, most_bytes=2 << 20):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4")
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
                 ids = np.append(ids, np.array([END_ID], "<u4"))
                 rows += [(doc_id, at, min(room, len(ids) - at), len(ids), ids[at : at + room].tobytes()) for at in range(0, len(ids), room)]
             columns = list(zip(*rows))

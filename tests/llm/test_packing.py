@@ -19,8 +19,7 @@ def _texts():
 
 def test_pieces_hold_the_tokenizer_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = _texts()
+    texts = [*_texts(), "a<|endoftext|>b", "<|endoftext|>", "<|endoftext|"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     pieces = {}
     for r in cut_documents(docs).collect():
@@ -30,6 +29,8 @@ def test_pieces_hold_the_tokenizer_ids(spark):
         own = sorted(pieces[i])
         assert [p[0] for p in own] == list(range(0, len(expected), ROOM))
         assert np.frombuffer(b"".join(p[2] for p in own), "<u4").tolist() == expected
+    marked = next(p for i, p in pieces.items() if texts[i] == "a<|endoftext|>b")
+    assert np.frombuffer(marked[0][2], "<u4").tolist() == [64, 50256, 65, 1]
 
 
 def test_sequences_are_gapless_and_nearly_full(spark):
