@@ -1,8 +1,8 @@
 """Text scores from a class-based bigram model.
 
 Exchange clustering sorts the most frequent words into classes by their
-neighbours; every other word then joins the class that its own neighbours
-favour. A word's probability is that of its class after the last class, times
+neighbours. From there all words move to the class that their own neighbours
+favour, in rounds over the whole corpus, until few still move. A word's probability is that of its class after the last class, times
 that of the word in its class. All counts cover every training document.
 
 Texts are stored once as blocks of word numbers. Words travel as one sorted
@@ -25,8 +25,10 @@ from flowmetrics.sources.tables import read_table
 from flowmetrics.sources.workspace import fresh_dir
 
 CLASSES = 24
-#: Words that exchange clustering itself moves; their neighbour counts fit one machine.
+#: Words whose classes the rounds start from; their neighbour counts fit one machine.
 FREQUENT = 500
+#: Rounds end when no more than this share of the words moves, or when moves hardly become fewer.
+FEW, FEWER = 0.02, 0.9
 #: Taken from each seen word's count and given to unseen words of its class.
 DISCOUNT = 0.7
 END = np.uint64(0x656E64)
@@ -154,90 +156,144 @@ def _neighbour_counts(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return counts.reshape(n, n)
 
 
-def _vocabulary(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, pairs: np.ndarray, shares: int) -> DataFrame:
-    """Total count and class of each block's words, by share of the vocabulary.
+def _closeness(joint: np.ndarray) -> np.ndarray:
+    """How much likelier each class follows each other one than by chance, as a logarithm."""
+    joint = joint + 0.1
+    return np.log(joint * joint.sum() / joint.sum(axis=1, keepdims=True) / joint.sum(axis=0))
 
-    Columns: block, share, totals, classes. Rows without a block hold each
-    share's tokens and distinct words by class.
+
+def _by_share(words: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of a block's words by share of the vocabulary, and the edges between shares."""
+    share = (words % np.uint64(shares)).astype(np.int64)
+    order = np.argsort(share, kind="stable")
+    return order, np.searchsorted(share[order], np.arange(shares + 1))
+
+
+def _from_shares(found: list[dict], name: str, kind: type, order: np.ndarray) -> np.ndarray:
+    """Values that each share has sent for a block, in the order of the block's words."""
+    values = np.empty(len(order), kind)
+    values[order] = np.frombuffer(b"".join(x[name] for x in sorted(found, key=lambda x: x["share"])), kind)
+    return values
+
+
+def _with_found(blocks: DataFrame, vocabulary: DataFrame, *columns: str) -> DataFrame:
+    """Blocks with what the shares have found for their words. The blocks themselves stay where they are."""
+    found = vocabulary.groupBy("block").agg(F.collect_list(F.struct("share", *columns)).alias("found"))
+    return blocks.join(found.hint("shuffle_hash"), "block")
+
+
+class Sums(NamedTuple):
+    """Training tokens and distinct words of each class (the last: of none), steps between classes, and words moved."""
+
+    tokens: np.ndarray
+    types: np.ndarray
+    joint: np.ndarray
+    moved: int
+
+
+def _moved_words(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, closeness: np.ndarray, shares: int, first: bool) -> tuple[DataFrame, Sums]:
+    """Each word in the class that its neighbours' current classes favour.
+
+    Columns: block, share, totals (only if `first`), classes. In the first round
+    the frequent words alone have a class, and keep it; the end always does.
+    A word without any classed neighbour in training has class `CLASSES`, none.
     """
-    member = np.eye(CLASSES)[label]
-    joint = member.T @ pairs @ member + 0.1
-    closeness = np.log(joint * joint.sum() / joint.sum(axis=1, keepdims=True) / joint.sum(axis=0)).astype(np.float32)
-    # Neighbours outside the frequent words tell nothing yet.
-    after, before = np.vstack((closeness, np.zeros(CLASSES, np.float32))), np.vstack((closeness.T, np.zeros(CLASSES, np.float32)))
-    known = np.append(label, CLASSES)
+    known, side = np.append(label, CLASSES).astype(np.uint8), CLASSES + 1
 
-    def votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, counts, block = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], "<i4"), _block(row)
-            number = _numbers(words, frequent)
-            kind = known[number][block.codes]
+            words, block = np.frombuffer(row["words"], np.uint64), _block(row)
+            order, edges = _by_share(words, shares)
+            current = known[_numbers(words, frequent)] if first else _from_shares(row["found"], "classes", np.uint8, order)
+            kind = current[block.codes].astype(np.int64)
             left = np.concatenate((kind[-1:], kind[:-1]))
             right = np.concatenate((kind[1:], kind[:1]))
             right[np.cumsum(block.lengths) - 1] = CLASSES
-            # Neighbours are first counted for each word, so that the sums below stay small.
             learned = np.repeat(block.train, block.lengths)
-            codes, left, right = block.codes[learned], left[learned], right[learned]
-            cells = np.bincount(codes * (CLASSES + 1) + left, minlength=len(words) * (CLASSES + 1))
-            score = cells.reshape(len(words), -1).astype(np.float32) @ after
-            cells = np.bincount(codes * (CLASSES + 1) + right, minlength=len(words) * (CLASSES + 1))
-            score += cells.reshape(len(words), -1).astype(np.float32) @ before
-            best = score.argmax(axis=1)
-            weight = score.max(axis=1) - score.mean(axis=1)
-            fixed = number < len(frequent)
-            best[fixed], weight[fixed] = label[number[fixed]], 1e30
-            share = (words % np.uint64(shares)).astype(np.int64)
-            order = np.argsort(share, kind="stable")
-            edges = np.searchsorted(share[order], np.arange(shares + 1))
-            parts = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
+            place = np.empty(len(words), np.int64)
+            place[order] = np.arange(len(words))
+            at = place[block.codes[learned]] * 2 * side
+            cells, counts = np.unique(np.concatenate((at + left[learned], at + side + right[learned])), return_counts=True)
+            ends = np.searchsorted(cells, edges * 2 * side)
+            widths = np.bincount(cells // (2 * side), minlength=len(words)).astype(np.uint8)
+            cut = lambda values, at: pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([row["block"]] * shares, pa.int64()), pa.array(range(shares), pa.int32()),
-                    *(pa.array([v[p].tobytes() for p in parts], pa.binary()) for v in (words, counts, best.astype(np.uint8), weight.astype("<f4"))),
+                    pa.array([row["block"]] * shares, pa.int64()), pa.array(range(shares), pa.int32()), cut(words[order], edges),
+                    cut(current[order], edges), cut(widths, edges), cut((cells % (2 * side)).astype(np.uint8), ends), cut(counts.astype("<i4"), ends),
                 ],
-                names=["block", "share", "words", "counts", "best", "weight"],
+                names=["block", "share", "words", "current", "widths", "cells", "counts"],
             )
 
-    def totals(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        words, sizes = column("words", np.uint64), [len(x) // 8 for x in table.column("words").to_pylist()]
-        distinct, at = np.unique(np.concatenate(words), return_inverse=True)
-        total = np.bincount(at, np.concatenate(column("counts", "<i4")), len(distinct)).astype(np.int64)
-        vote = np.bincount(
-            at * CLASSES + np.concatenate(column("best", np.uint8)), np.concatenate(column("weight", "<f4")), len(distinct) * CLASSES
-        ).reshape(-1, CLASSES)
-        chosen = vote.argmax(axis=1).astype(np.uint8)
-        tokens = np.bincount(chosen, total, CLASSES).astype(np.int64)
-        types = np.bincount(chosen[total > 0], minlength=CLASSES).astype(np.int64)
+    def move(table: pa.Table) -> pa.Table:
+        column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
+        sizes = [len(x) for x in table.column("current").to_pylist()]
+        distinct, at = np.unique(column("words", np.uint64), return_inverse=True)
+        n = len(distinct)
+        current = np.zeros(n, np.uint8)
+        current[at] = column("current", np.uint8)
+        cell = np.repeat(at, column("widths", np.uint8)) * 2 * side + column("cells", np.uint8)
+        counted = np.bincount(cell, column("counts", "<i4"), n * 2 * side).reshape(n, 2, side)
+        total = counted[:, 0].sum(axis=1).astype(np.int64)
+        left, right = counted[:, 0, :CLASSES], counted[:, 1, :CLASSES]
+        score = left @ closeness + right @ closeness.T
+        best = np.where(left.any(axis=1) | right.any(axis=1), score.argmax(axis=1), CLASSES)
+        own = np.take_along_axis(score, np.minimum(current, CLASSES - 1)[:, None].astype(np.int64), axis=1)[:, 0]
+        stays = (current < CLASSES) & (first | (distinct == END) | (own >= score.max(axis=1, initial=-np.inf) - 1e-6))
+        chosen = np.where(stays, current, best).astype(np.uint8)
+        member = np.eye(side)[chosen][:, :CLASSES]
+        sums = np.concatenate((
+            np.bincount(chosen, total, side), np.bincount(chosen[total > 0], minlength=side),
+            (member.T @ right + left.T @ member).ravel(), [(chosen != current).sum()],
+        ))
         edges = np.cumsum([0, *sizes])
-        parts = [at[a:b] for a, b in zip(edges[:-1], edges[1:])]
+        sent = lambda values: [values[at[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:])]
         return pa.table({
             "block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
             "share": pa.array([*table.column("share").to_pylist(), 0], pa.int32()),
-            "totals": pa.array([*[total[p].tobytes() for p in parts], tokens.tobytes()], pa.binary()),
-            "classes": pa.array([*[chosen[p].tobytes() for p in parts], types.tobytes()], pa.binary()),
+            "totals": pa.array([*(sent(total) if first else [None] * len(sizes)), sums.astype(np.int64).tobytes()], pa.binary()),
+            "classes": pa.array([*sent(chosen), None], pa.binary()),
         })
 
-    found = blocks.drop("ids").mapInArrow(votes, "block bigint, share int, words binary, counts binary, best binary, weight binary")
-    return found.groupBy("share").applyInArrow(totals, "block bigint, share int, totals binary, classes binary")
+    found = blocks.drop("ids", "counts").mapInArrow(
+        neighbours, "block bigint, share int, words binary, current binary, widths binary, cells binary, counts binary"
+    )
+    found = found.groupBy("share").applyInArrow(move, "block bigint, share int, totals binary, classes binary").checkpoint()
+    rows = found.where("block is null").select("totals").collect()
+    sums = sum((np.frombuffer(r["totals"], np.int64) for r in rows), np.zeros(2 * side + CLASSES**2 + 1, np.int64))
+    tokens, types, joint = np.split(sums[:-1], [side, 2 * side])
+    return found.where("block is not null"), Sums(tokens, types, joint.reshape(CLASSES, CLASSES), int(sums[-1]))
+
+
+def _vocabulary(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, pairs: np.ndarray, shares: int) -> tuple[DataFrame, Sums]:
+    """Total count and final class of each block's words, by share of the vocabulary.
+
+    Columns: block, share, totals, classes.
+    """
+    member = np.eye(CLASSES)[label]
+    start, sums = _moved_words(blocks, frequent, label, _closeness(member.T @ pairs @ member), shares, first=True)
+    current, before = start, np.inf
+    while FEW * sums.types.sum() < sums.moved < FEWER * before:
+        before = sums.moved
+        current, sums = _moved_words(_with_found(blocks, current, "classes"), frequent, label, _closeness(sums.joint), shares, first=False)
+    return start.select("block", "share", "totals").join(current.select("block", "share", "classes"), ["block", "share"]), sums
 
 
 def _worded(blocks: DataFrame, vocabulary: DataFrame, tokens: np.ndarray, types: np.ndarray, shares: int) -> DataFrame:
     """Per text, all of its score but the steps between classes, and its classes in order.
 
-    Words that training texts lack join the class with the most different words.
+    Words without a class, such as those that training texts lack, join the one
+    with the most different words.
     """
-    n, v, open_class = int(tokens.sum()), int(types.sum()), int(types.argmax())
+    n, v, open_class = int(tokens.sum()), int(types.sum()), int(types[:CLASSES].argmax())
+    tokens, types = (np.bincount([*range(CLASSES), open_class], x).astype(np.int64) for x in (tokens, types))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             words, block = np.frombuffer(row["words"], np.uint64), _block(row)
-            order = np.argsort((words % np.uint64(shares)).astype(np.int64), kind="stable")
-            found = sorted(row["found"], key=lambda x: x["share"])
-            total, kind = np.empty(len(words), np.int64), np.empty(len(words), np.uint8)
-            total[order] = np.frombuffer(b"".join(x["totals"] for x in found), np.int64)
-            kind[order] = np.frombuffer(b"".join(x["classes"] for x in found), np.uint8)
-            kind = np.where(total > 0, kind, np.uint8(open_class))
+            order, _ = _by_share(words, shares)
+            total, kind = (_from_shares(row["found"], c, k, order) for c, k in (("totals", np.int64), ("classes", np.uint8)))
+            kind = np.where(kind < CLASSES, kind, np.uint8(open_class))
             base = np.log10((total + 0.5) / (n + 0.5 * (v + 1)))
             held = np.maximum(tokens, 1)[kind]
             unseen = np.maximum(DISCOUNT * types, 0.5)[kind]
@@ -254,8 +310,7 @@ def _worded(blocks: DataFrame, vocabulary: DataFrame, tokens: np.ndarray, types:
                 names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "word_score", "classes"],
             )
 
-    found = vocabulary.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("share", "totals", "classes")).alias("found"))
-    return blocks.drop("counts").join(found, "block").mapInArrow(
+    return _with_found(blocks.drop("counts"), vocabulary, "totals", "classes").mapInArrow(
         score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, word_score double, classes binary"
     )
 
@@ -279,18 +334,19 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     training rows every token is unseen.
     """
     spark = docs.sparkSession
-    path = fresh_dir(spark, "word-blocks")
+    path, name = fresh_dir(spark, "word-blocks"), f"word_blocks_{uuid.uuid4().hex}"
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(docs["doc_id"].cast("long").alias("id"), docs["text"].alias("text"), F.coalesce(train, F.lit(True)).alias("train"))
-    rows.mapInArrow(_encoded, BLOCK).write.option("compression", "zstd").parquet(path)
-    blocks = spark.read.schema(BLOCK).parquet(path)
+    # In buckets, so that each round sends words to the blocks and never the blocks themselves.
+    encoded = rows.mapInArrow(_encoded, BLOCK).write.format("parquet").option("compression", "zstd")
+    encoded.bucketBy(shares, "block").option("path", path).saveAsTable(name)
+    blocks = spark.table(name)
     frequent = _frequent_words(blocks)
     pairs = _neighbour_counts(blocks, frequent)
     label = exchange_classes(pairs, CLASSES)
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vocabulary = _vocabulary(blocks, frequent, label, pairs, shares).checkpoint()
-    sums = vocabulary.where("block is null").select("totals", "classes").collect()
-    tokens, types = (sum((np.frombuffer(r[i], np.int64) for r in sums), np.zeros(CLASSES, np.int64)) for i in (0, 1))
-    texts = _worded(blocks, vocabulary, tokens, types, shares).checkpoint()
+    vocabulary, sums = _vocabulary(blocks, frequent, label, pairs, shares)
+    texts = _worded(blocks, vocabulary, sums.tokens, sums.types, shares).checkpoint()
+    spark.sql(f"DROP TABLE {name}")
     start = int(label[np.flatnonzero(frequent == END)[0]])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +371,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(score)], names=[*names, "score"])
 
     scored = texts.mapInArrow(add, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(tokens.sum())).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(sums.tokens.sum())).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

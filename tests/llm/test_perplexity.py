@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from flowmetrics.llm import perplexity
 from flowmetrics.llm.perplexity import document_scores, exchange_classes, score_texts
 from tests.conftest import data_dir
 
@@ -51,6 +52,18 @@ def test_a_held_out_text_does_not_change_any_other_score(spark):
     assert scores[0] == scores[1]
 
 
+def test_words_without_frequent_neighbours_find_their_class(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "FREQUENT", 13)
+    rng = np.random.default_rng(6)
+    word = lambda kind, rare: f"{kind}{rng.integers(6) if not rare else rng.integers(6, 150)}"
+    # Words of two kinds alternate. Rare ones stand in runs, so most never meet a frequent one.
+    texts = [" ".join(word("ab"[j % 2], 8 <= j < 32) for j in range(40)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = score_texts(docs, F.col("doc_id") % 5 != 1).where("held_out").collect()
+    # Knowing the kind of the next word halves the choice: 0.3 of a log10 for each word.
+    assert sum(r.score - r.base_score for r in rows) > 0.2 * sum(r.n_tokens for r in rows)
+
+
 def test_exchange_finds_alternating_classes():
     rng = np.random.default_rng(5)
     true = rng.integers(0, 2, 40)
