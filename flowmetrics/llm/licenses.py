@@ -86,10 +86,80 @@ SENTENCES = (
     ("public-domain", "domain", "(?:released into|dedicated to|in) the public domain"),
     ("all-rights-reserved", "reserved", "all rights reserved"),
 )
+#: Identifiers of the SPDX list, as they follow "SPDX-License-Identifier:", by label.
+SPDX = {
+    "agpl": ("agpl [13] 0(?: only| or later)?",),
+    "lgpl": ("lgpl 2 [01](?: only| or later)?", "lgpl 3 0(?: only| or later)?", "lgpllr"),
+    "gpl": ("gpl [123] 0(?: only| or later)?", "gpl [23] 0 with [a-z]+ exception"),
+    "gfdl": ("gfdl 1 [123](?: (?:no )?invariants)?(?: only| or later)?",),
+    "apache": ("apache 1 [01]", "apache 2 0(?: with llvm exception)?"),
+    "mpl": ("mpl 1 [01]", "mpl 2 0(?: no copyleft exception)?"),
+    "epl": ("epl [12] 0",),
+    "eupl": ("eupl 1 [012]",),
+    "cddl": ("cddl 1 [01]",),
+    "artistic": ("artistic 1 0(?: perl| cl8)?", "artistic 2 0"),
+    "boost": ("bsl 1 0",),
+    "odbl": ("odbl 1 0",),
+    "ofl": ("ofl 1 [01](?: (?:no )?rfn)?",),
+    "bsd": ("0bsd", "bsd 1 clause", "bsd 2 clause(?: patent| views)?", "bsd 3 clause(?: clear| attribution| lbnl)?", "bsd 4 clause(?: uc)?"),
+    "mit": ("mit", "mit 0", "mit modern variant"),
+    "isc": ("isc",),
+    "zlib": ("zlib", "zlib acknowledgement", "libpng 2 0"),
+    "unlicense": ("unlicense",),
+    "cc0": ("cc0 1 0",),
+    "cc-by": ("cc by [1-4] [05]",),
+    "cc-by-sa": ("cc by sa [1-4] [05]",),
+    "cc-by-nd": ("cc by nd [1-4] [05]",),
+    "cc-by-nc": ("cc by nc [1-4] [05]",),
+    "cc-by-nc-sa": ("cc by nc sa [1-4] [05]",),
+    "cc-by-nc-nd": ("cc by nc nd [1-4] [05]",),
+}
+#: Short names that count without the word licence: label, keyword, pattern.
+SHORT = (
+    # Version 2.0 is the licence's; other numbers, and a server, are the web server's.
+    ("apache", "apache", "apache (?:v ?)?2 0(?! (?:httpd|server|web|module)s? )"),
+    ("apache", "apachev2", "apachev2(?: 0)?"),
+    ("apache", "apache2", "apache2(?: 0)? licen[cs]ed?"),
+    ("apache", "asl", "asl 2 0"),
+    ("bsd", "bsd", "bsd [1-4] clause"),
+    ("bsd", "bsd", "[1-4] clause bsd"),
+    ("bsd", "bsd", "(?:new|modified|simplified|revised) bsd"),
+    ("bsd", "0bsd", "0bsd"),
+    ("bsd", "bsd3", "bsd3"),
+    ("bsd", "bsd2", "bsd2"),
+    ("mpl", "mpl", "mpl (?:v ?)?(?:1 [01]|2 0)"),
+    ("mpl", "mplv2", "mplv2(?: 0)?"),
+    ("mpl", "mpl2", "mpl2(?: 0)?"),
+    ("epl", "epl", "epl (?:v ?)?[12] 0"),
+    ("epl", "eplv1", "eplv1(?: 0)?"),
+    ("epl", "eplv2", "eplv2(?: 0)?"),
+    ("eupl", "eupl", "eupl(?: v?1 [012])?"),
+    ("cddl", "cddl", "cddl(?: v?1 [01])?"),
+    ("gfdl", "gfdl", "gfdl(?: v?1 [123])?"),
+    ("odbl", "odbl", "odbl(?: v?1 0)?"),
+    ("ofl", "ofl", "ofl v?1 [01]"),
+    ("boost", "bsl", "bsl 1 0"),
+    ("artistic", "artistic", "artistic [12] 0"),
+    ("gpl", "gplv1", "gplv1(?: 0)?(?: or later)?"),
+    ("gpl", "gplv2", "gplv2(?: 0)?(?: only| or later)?"),
+    ("gpl", "gplv3", "gplv3(?: 0)?(?: only| or later)?"),
+    ("gpl", "gpl2", "gpl2(?: 0)?"),
+    ("gpl", "gpl3", "gpl3(?: 0)?"),
+    ("lgpl", "lgplv2", "lgplv2(?: [01])?(?: only| or later)?"),
+    ("lgpl", "lgplv3", "lgplv3(?: 0)?(?: only| or later)?"),
+    ("lgpl", "lgpl2", "lgpl2(?: [01])?"),
+    ("lgpl", "lgpl3", "lgpl3(?: 0)?"),
+    ("agpl", "agplv3", "agplv3(?: 0)?(?: only| or later)?"),
+    ("agpl", "agpl3", "agpl3(?: 0)?"),
+    # As package descriptions name it: "license": "MIT".
+    ("mit", "mit", "licen[cs]e mit"),
+    ("isc", "isc", "licen[cs]e isc"),
+    ("zlib", "zlib", "licen[cs]e zlib"),
+)
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, built from families and ways of stating a licence."""
+    """All rules: families in each way of stating a licence, identifiers, short names and sentences."""
     rules = [
         Rule(keyword, form.format(name), label, rank, score)
         for label, keyword, name in FAMILIES
@@ -101,6 +171,8 @@ def signature_rules() -> list[Rule]:
             Rule("cc", f"cc {short}{version}", label, 1, 0.9),
             Rule("commons", f"creative commons {long}{version}(?: licen[cs]e)?", label, 1, 1.0),
         ]
+    rules += [Rule("spdx", f"spdx licen[cs]e identifier {name}", label, 0, 1.0) for label, names in SPDX.items() for name in names]
+    rules += [Rule(keyword, pattern, label, 2, 0.9) for label, keyword, pattern in SHORT]
     return rules + [Rule(keyword, pattern, label, 2, 0.7) for label, keyword, pattern in SENTENCES]
 
 

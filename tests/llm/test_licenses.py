@@ -43,6 +43,20 @@ def test_better_rules_win_overlaps(spark, tmp_path):
     assert labels[0] == labels[3] == labels[9] == ""
 
 
+def test_identifiers_short_names_and_joined_forms(spark):
+    forms = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl", "SPDX-License-Identifier: BSL-1.0": "boost", "Apache-2.0": "apache",
+        "Apache v2.0": "apache", "apachev2": "apache", "BSD-3-Clause": "bsd", "2-clause BSD": "bsd", "0BSD": "bsd", "MPL 2.0": "mpl",
+        "MPLv2": "mpl", "EPL-2.0": "epl", "EUPL 1.2": "eupl", "CDDL-1.0": "cddl", "OFL-1.1": "ofl", "GPLv3": "gpl", "GPLv2+": "gpl", "gpl3": "gpl",
+        "LGPLv2.1": "lgpl", "LGPL-3.0": "lgpl", "AGPLv3": "agpl", '"license": "MIT"': "mit",
+        "Apache 2.4": None, "an Apache 2.0 server": None, "apt install apache2": None, "at MIT": None,
+    }
+    docs = spark.createDataFrame([(i, f"Code: {t}, see file") for i, t in enumerate(forms)], "doc_id long, text string")
+    found = {r.row.doc_id: {d.label for d in r.detections or []} for r in scan_licenses(docs).collect()}
+    assert {t: found[i] for i, t in enumerate(forms)} == {t: {label} - {None} for t, label in forms.items()}
+
+
 def test_rules_compile_and_number_over_a_hundred():
     assert len({r.pattern for r in signature_rules()}) > 100
     assert all(re.compile(r.pattern) for r in signature_rules())
