@@ -11,6 +11,7 @@ list for each block and share of the vocabulary, never as single rows.
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -275,6 +276,9 @@ def _vocabulary(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, pair
     current, before = start, np.inf
     while FEW * sums.types.sum() < sums.moved < FEWER * before:
         before = sums.moved
+        # Spark deletes the shuffle files of earlier rounds once their plans are collected as garbage.
+        gc.collect()
+        blocks.sparkSession.sparkContext._jvm.System.gc()
         current, sums = _moved_words(_with_found(blocks, current, "classes"), frequent, label, _closeness(sums.joint), shares, first=False)
     return start.select("block", "share", "totals").join(current.select("block", "share", "classes"), ["block", "share"]), sums
 
