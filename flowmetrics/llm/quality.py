@@ -96,24 +96,40 @@ def _minimise(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds
     return Model(mean, scale, weights[0], weights[1], weights[2], float(weights[3][0]))
 
 
-def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of positives in unlabelled scores: the least ratio of the two samples' upper tails."""
-    cuts = np.quantile(positive, np.linspace(0, 0.9, 50))
-    tail = lambda scores: 1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
-    noise = np.sqrt(np.log(20) / 2) * (len(positive) ** -0.5 + len(unlabelled) ** -0.5)
-    ratio, bound = tail(unlabelled) / tail(positive), noise / tail(positive)
-    return float(np.clip(ratio[np.argmin(ratio + bound)], 0.01, 0.99))
+def prior_cuts(positive: np.ndarray) -> np.ndarray:
+    """Scores at which the tails of positives and of unlabelled texts are compared."""
+    return np.quantile(positive, np.linspace(0, 0.9, 50))
 
 
-def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 7) -> Model:
-    """Fit on features of trusted positives and of unlabelled texts.
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, counts: np.ndarray | None = None) -> float:
+    """Share of positives in unlabelled scores: the least ratio of the two samples' upper tails.
 
-    Half of each sample separates the two, the other half then gives the class
-    prior; the final model uses all rows.
+    `counts` says how many texts have each unlabelled score, one by default.
     """
-    rough = _minimise(positive[::2], unlabelled[::2], 0.5, 5, seed)
-    prior = estimated_prior(rough.score(positive[1::2]), rough.score(unlabelled[1::2]))
-    return _minimise(positive, unlabelled, prior, 30, seed)
+    cuts, counts = prior_cuts(positive), np.ones(len(unlabelled)) if counts is None else counts
+
+    def tail(scores: np.ndarray, n: np.ndarray) -> np.ndarray:
+        order = np.argsort(scores)
+        return 1 - np.concatenate(([0], np.cumsum(n[order])))[np.searchsorted(scores[order], cuts)] / n.sum()
+
+    of_positive = tail(positive, np.ones(len(positive)))
+    noise = np.sqrt(np.log(20) / 2) * (len(positive) ** -0.5 + counts.sum() ** -0.5)
+    ratio, bound = tail(unlabelled, counts) / of_positive, noise / of_positive
+    return float(np.clip(ratio[np.argmin(ratio + bound)], 0.01, 0.99))
+
+
+def _score_histogram(docs: DataFrame, model: Model, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest of `cuts` that scores reach (-1: none), and how many documents do so."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(cuts) + 1, np.int64)
+        for batch in small_batches(batches):
+            scores = model.score(text_features(batch.column("text")))
+            total += np.bincount(np.searchsorted(cuts, scores, side="right"), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["cut", "n"])
+
+    rows = docs.select("text").mapInArrow(count, "cut bigint, n bigint").groupBy("cut").agg(F.sum("n").alias("n")).collect()
+    return np.append(-1.0, cuts)[[r["cut"] for r in rows]], np.array([r["n"] for r in rows], float)
 
 
 def fold(doc_id: Column) -> Column:
@@ -136,18 +152,26 @@ def _sample(docs: DataFrame, ids: DataFrame, most: int) -> np.ndarray:
     return values[np.random.default_rng(3).permutation(len(values))]
 
 
-def train_quality(docs: DataFrame, labels: DataFrame) -> Model | None:
+def train_quality(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model | None:
     """Fit on documents outside fold 0: trusted positives from `labels`, unlabelled from all.
 
     The model sees at most `MOST_POSITIVE` and `MOST_UNLABELLED` rows, whatever
-    the size of the tables. None if either sample has fewer than two rows.
+    the size of the tables. Half of each sample first separates the two; the
+    scores that this gives to all documents, against those of the other
+    positives, yield the class prior. None if either sample has fewer than two
+    rows.
     """
     mine = fold(F.col("doc_id")) != 0
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(mine)
     trusted = labels.where(mine & (F.col("quality") == 1)).select(F.col("doc_id").cast("long"))
     positive = _sample(docs, docs.select("doc_id").join(trusted, "doc_id", "left_semi"), MOST_POSITIVE)
     unlabelled = _sample(docs, docs, MOST_UNLABELLED)
-    return fit_quality(positive, unlabelled) if min(len(positive), len(unlabelled)) > 1 else None
+    if min(len(positive), len(unlabelled)) < 2:
+        return None
+    rough = _minimise(positive[::2], unlabelled[::2], 0.5, 5, seed)
+    trusted_scores = rough.score(positive[1::2])
+    prior = estimated_prior(trusted_scores, *_score_histogram(docs, rough, prior_cuts(trusted_scores)))
+    return _minimise(positive, unlabelled, prior, 30, seed)
 
 
 def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from flowmetrics.llm import quality
 from flowmetrics.llm.quality import document_quality, estimated_prior, keep_good
 from flowmetrics.sources.tables import read_table
 from tests.conftest import data_dir
@@ -33,3 +34,18 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and kept.count() <= len(rows)
     assert keep_good(docs, labels.limit(0)).count() == len(rows)
     assert keep_good(docs.limit(0), labels).where(F.col("text") == "").count() == 0
+
+
+def test_class_prior_counts_every_training_document(spark, monkeypatch):
+    counted, estimate = [], quality.estimated_prior
+
+    def recorded(positive, unlabelled, *counts):
+        counted.append(int(counts[0].sum()) if counts else len(unlabelled))
+        return estimate(positive, unlabelled, *counts)
+
+    monkeypatch.setattr(quality, "estimated_prior", recorded)
+    monkeypatch.setattr(quality, "MOST_UNLABELLED", 40)
+    docs = spark.createDataFrame([(i, f"text {i} " * (i % 9 + 1)) for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 300, 3)], "doc_id long, quality int")
+    assert quality.train_quality(docs, labels)
+    assert counted == [docs.where(quality.fold(docs["doc_id"]) != 0).count()]
