@@ -8,36 +8,22 @@ counts are then dealt to the pieces by their rank within a length.
 
 from __future__ import annotations
 
-import base64
-import json
-import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowmetrics.llm.tokens import byte_vocabulary, token_ids
 from flowmetrics.llm.words import small_batches
 from flowmetrics.sources.tables import read_table
 
 ROOM = 2048
 END_ID = 1
-#: How the vocabulary's own tokenizer splits a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]):
-    import tiktoken
-
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(added))
-
-
 def cut_documents(docs: DataFrame, tokenizer_dir: str | None = None, room: int = ROOM) -> DataFrame:
     """Tokenise whole texts, append the end id, and cut each into pieces of at most `room` ids.
 
@@ -47,19 +33,13 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str | None = None, room: int =
     was added to the vocabulary, such as its end mark, it gets that token's id.
     `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
-    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    # One vocabulary file of under 1 MB, read here so that executors need no copy of it.
-    ranks = docs.sparkSession.sparkContext.broadcast((folder / "byte_bpe_50k.tiktoken").read_bytes())
-    tokens = json.loads((folder / "byte_bpe_50k.json").read_text(encoding="utf-8"))["added_tokens"]
-    added = tuple((t["content"], t["id"]) for t in tokens)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(byte_vocabulary(tokenizer_dir))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value, added)
         for batch in small_batches(batches, most_bytes=2 << 20):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
-                ids = np.append(ids, np.array([END_ID], "<u4"))
+                ids = np.append(token_ids(vocabulary.value, text or ""), np.array([END_ID], "<u4"))
                 rows += [(doc_id, at, min(room, len(ids) - at), len(ids), ids[at : at + room].tobytes()) for at in range(0, len(ids), room)]
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
