@@ -33,6 +33,10 @@ SCORED = (
 )
 
 
+#: More than either vocabulary has ids.
+ROOM = 1 << 16
+
+
 class Aligned(NamedTuple):
     """Token groups of a text as `a1,a2|b1;a3|b2`, their number, and all links as `a << 16 | b`."""
 
@@ -56,40 +60,42 @@ class Aligner:
             for i, piece in zip(ids, map(self.model.id_to_piece, ids))
         ]
         self.lengths = [np.array([len(t) for t in table]) for table in (self.of_a, self.of_b)]
-        self.names = [str(i) for i in range(max(len(self.of_a), len(self.of_b)))]
+        # Every id as text, with the sign that follows it: inside and at the end of a group's A ids, then of its B ids.
+        self.names = [f"{i}{sign}" for sign in ",|,;" for i in range(ROOM)]
 
     def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both, or none where the two don't give back the text's own bytes."""
+        """Ids of both, or none where they don't give back the text's own bytes."""
         none = np.zeros(0, np.int64)
         if not text:
             return none, none
         a = token_ids(self.vocabulary, " " + text, added=False).astype(np.int64)
         b = self.model.encode(text, num_threads=1)
-        plain = (" " + text).encode()
-        if any(b"".join(map(table.__getitem__, ids)) != plain for table, ids in ((self.of_a, a.tolist()), (self.of_b, b))):
+        # Tokens of single bytes make the first vocabulary exact; the second may rewrite a text.
+        if b"".join(map(self.of_b.__getitem__, b)) != (" " + text).encode():
             return none, none
         return a, np.array(b, np.int64)
 
     def align(self, a: np.ndarray, b: np.ndarray) -> Aligned:
         """Cut two token lists of one text where both have an end, and link what overlaps."""
         if not len(a):
-            return Aligned(0, "", np.zeros(0, np.uint32))
-        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+            return Aligned(0, "", np.zeros(0, "<u4"))
+        lengths_a, lengths_b = self.lengths[0][a], self.lengths[1][b]
+        ends_a, ends_b = np.cumsum(lengths_a), np.cumsum(lengths_b)
         upto_a, upto_b = dict(zip(ends_a.tolist(), count(1))), dict(zip(ends_b.tolist(), count(1)))
         cuts = sorted(upto_a.keys() & upto_b.keys())
-        names_a, names_b = ([self.names[i] for i in ids.tolist()] for ids in (a, b))
-        groups, i, j = [], 0, 0
-        for cut in cuts:
-            to_i, to_j = upto_a[cut], upto_b[cut]
-            if to_i - i == 1 == to_j - j:
-                groups.append(f"{names_a[i]}|{names_b[j]}")
-            else:
-                groups.append(f"{','.join(names_a[i:to_i])}|{','.join(names_b[j:to_j])}")
-            i, j = to_i, to_j
+        to_a, to_b = (np.array([0, *map(upto.__getitem__, cuts)]) for upto in (upto_a, upto_b))
+        # Groups follow each other, each with its slice of A and then its slice of B.
+        names = np.zeros(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.repeat(to_b[:-1], np.diff(to_a))] = a
+        names[np.arange(len(b)) + np.repeat(to_a[1:], np.diff(to_b))] = b + 2 * ROOM
+        names[to_a[1:] + to_b[:-1] - 1] += ROOM
+        names[to_a[1:] + to_b[1:] - 1] += ROOM
+        groups = "".join(map(self.names.__getitem__, names.tolist()))[:-1]
         # Between two neighbouring ends of either list lies one overlap, and so one link.
-        ends = np.union1d(ends_a, ends_b)
-        links = a[np.searchsorted(ends_a, ends)] << 16 | b[np.searchsorted(ends_b, ends)]
-        return Aligned(len(cuts), ";".join(groups), links.astype("<u4"))
+        last = np.zeros(ends_a[-1], bool)
+        last[ends_a - 1] = last[ends_b - 1] = True
+        links = np.repeat(a << 16, lengths_a)[last] | np.repeat(b, lengths_b)[last]
+        return Aligned(len(cuts), groups, links.astype("<u4"))
 
 
 @lru_cache(maxsize=1)
