@@ -47,34 +47,36 @@ def one_edit(a: str, b: str) -> bool:
     return len(a) + 1 == len(b)
 
 
-class Leaf:
-    """Words of equal letter counts, found by either half.
+def shared_parts(word: str, length: int) -> tuple[str, ...]:
+    """Parts of a word, one of which any other word one edit away shares.
 
-    Two words one edit apart agree on the first or on the last half of the
-    shorter one.
+    `length` is that of the shorter of the two words. An edit leaves the first
+    or the last half as it is, and also half of what remains.
     """
+    half, end = length // 2, len(word)
+    quarter = (length - half) // 2
+    return (
+        f"{word[: half + quarter]}|", f"{word[:half]}|{word[end - quarter :]}",
+        f"{word[:quarter]}|{word[end - half :]}", f"|{word[end - half - quarter :]}",
+    )
+
+
+class Leaf:
+    """Words of equal letter counts, found by their parts."""
 
     def __init__(self) -> None:
-        self.heads: defaultdict[str, list[str]] = defaultdict(list)
-        self.tails: defaultdict[str, list[str]] = defaultdict(list)
+        self.words: defaultdict[str, list[str]] = defaultdict(list)
         self.length = 0
 
     def add(self, word: str) -> None:
         self.length = len(word)
-        for half in {self.length // 2, (self.length - 1) // 2}:
-            self.heads[word[:half]].append(word)
-            self.tails[word[self.length - half :]].append(word)
+        for part in {*shared_parts(word, self.length), *shared_parts(word, self.length - 1)}:
+            self.words[part].append(word)
 
-    def near(self, word: str) -> Iterator[str]:
+    def near(self, word: str, parts: tuple[str, ...]) -> list[str]:
         """The leaf's words that are one edit away."""
-        half = min(len(word), self.length) // 2
-        head, tail = word[:half], word[len(word) - half :]
-        for other in self.heads.get(head, ()):
-            if one_edit(word, other):
-                yield other
-        for other in self.tails.get(tail, ()):
-            if other[:half] != head and one_edit(word, other):
-                yield other
+        found = {other for part in parts if part in self.words for other in self.words[part]}
+        return [other for other in found if one_edit(word, other)]
 
 
 class CountTrie:
@@ -105,6 +107,16 @@ class CountTrie:
                 open_nodes.append((node[count - 1], level + 1, surplus, False))
         return found
 
+    def near(self, words: list[str]) -> Iterator[tuple[str, str]]:
+        """Pairs of one of `words`, which have equal letter counts, and a word of the trie one edit away."""
+        leaves = self.leaves(letter_counts(words[0]))
+        for word in words if leaves else ():
+            same, shorter = (shared_parts(word, len(word) - n) for n in (0, 1))
+            for leaf in leaves:
+                parts = shorter if leaf.length < len(word) else same
+                if not leaf.words.keys().isdisjoint(parts):
+                    yield from ((word, other) for other in leaf.near(word, parts))
+
 
 def trunks_within_reach(trunk: Counts) -> set[Counts]:
     """Upper trie levels at which a word of this trunk can have variants, itself included."""
@@ -196,14 +208,11 @@ def near_words(words: DataFrame, most_words: int = MOST_WORDS) -> DataFrame:
             near, least, form = found.get(word, (0, 0, ""))
             found[word] = (near + 1, *min((least, form), (-n[other], other)))
 
-        for counts, members in by_counts.items():
-            leaves = trie.leaves(counts)
-            for word in members:
-                for leaf in leaves:
-                    for other in leaf.near(word):
-                        note(word, other)
-                        if word not in mine:
-                            note(other, word)
+        for members in by_counts.values():
+            for word, other in trie.near(members):
+                note(word, other)
+                if word not in mine:
+                    note(other, word)
         columns = [list(found), *([f[i] for f in found.values()] for i in range(3))]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.string()))], names=["word", "near", "least", "form"])
 

@@ -48,7 +48,7 @@ def test_trie_search_reaches_every_leaf_that_can_hold_a_variant():
     words = {"".join(rng.choices("eanido", k=rng.randint(4, 8))) for _ in range(400)}
     trie = CountTrie(words)
     for word in words:
-        found = {other for leaf in trie.leaves(letter_counts(word)) for other in leaf.near(word)}
+        found = {other for _, other in trie.near([word])}
         assert found == edits(word, "eanido") & words
         near = {letter_counts(other)[:3] for other in found}
         assert near <= trunks_within_reach(letter_counts(word)[:3])
