@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from flowmetrics.functions.text import fill_missing
 from flowmetrics.operators.ordering import running_total_before
+from flowmetrics.operators.quantiles import exact_quantiles, sketched_quantiles
 from flowmetrics.sources.workspace import shared_root
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -126,24 +127,27 @@ def _one_row(parts: list[DataFrame]) -> DataFrame:
     return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
-def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14,
-                    quantile_accuracy: int = 10_000) -> DataFrame:
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14) -> DataFrame:
     """Per column: counts, distinct values, min and max as text, and moments,
     quartiles and zeros for integer columns.
 
     Exact mode counts distinct values exactly and takes quartiles by linear
-    interpolation (exact quartiles keep a value-to-count map per column, so
-    they suit integer columns of bounded range). Approximate mode uses HLL
-    sketches (lg_k=14, under 1% error) and percentile_approx, whose answers
-    are values of the column within 1/accuracy of the exact rank.
-
-    Three aggregates share the scan's columns: plain statistics (hash
-    aggregation with generated code), sketches and quantiles (object
-    aggregation, few functions), and exact distinct counts (kept apart, since
-    Spark replicates an aggregate's inputs once per distinct column).
+    interpolation; the quartiles are found by jobs that run at once (see
+    `exact_quantiles`). Approximate mode uses mergeable sketches for both:
+    distinct counts within 1%, and quartiles that are values of the column
+    within half a percent of the exact rank.
+
+    The aggregates share the scan's columns: plain statistics (hash
+    aggregation with generated code), sketches (object aggregation, few
+    functions), and exact distinct counts (kept apart, since Spark replicates
+    an aggregate's inputs once per distinct column).
     """
     plain: list[Column] = []
     sketch: list[Column] = []
+    exact = {} if approximate else exact_quantiles(df, integer_columns(df), QUARTILES)
     for i, c in enumerate(df.columns):
         dtype = _field(df, c)
         present = _present(df, c)
@@ -154,12 +158,14 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
             F.max(present).alias(f"max_{i}"),
         ]
         if approximate:
-            sketch.append(F.hll_sketch_estimate(F.hll_sketch_agg(
-                F.concat(F.lit("#"), present.cast("string")), rsd_lg_k)).alias(f"distinct_{i}"))
+            # A hash stands for a value of any type, empty text included.
+            hashed = F.when(present.isNotNull(), F.xxhash64(present))
+            sketch.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, rsd_lg_k)).alias(f"distinct_{i}"))
         if isinstance(dtype, INTEGER_TYPES):
-            quarts = (F.percentile_approx(present, [0.25, 0.5, 0.75], quantile_accuracy)
-                      if approximate else F.percentile(present, [0.25, 0.5, 0.75]))
-            sketch.append(quarts.cast("array<double>").alias(f"q_{i}"))
+            if approximate:
+                sketch.append(sketched_quantiles(present, QUARTILES).alias(f"q_{i}"))
+            else:
+                plain.append(F.lit(exact[c]).cast("array<double>").alias(f"q_{i}"))
             plain += [
                 F.avg(present).alias(f"mean_{i}"),
                 F.stddev_samp(present).alias(f"sd_{i}"),
