@@ -204,18 +204,20 @@ def run_landing_ingest(spark: SparkSession, listing: DataFrame, lines: DataFrame
     """Landing ingestion run: choose, guard, load, type, and record the fetch in the ledger.
 
     Loaded lines are written to `<target>/run_id=<id>`; each loaded path is
-    appended to the ledger with the run id and fetch time. Returns the lines
+    appended to the ledger with the run id and fetch time. While it runs, the
+    ledger is claimed, and a second run fails at once. Returns the lines
     of this run, read back from the target.
     """
-    ledger = spark.read.parquet(ledger_path)
-    typed, chosen = landing.ingest(listing, lines, ledger, list(patterns or brand_patterns()),
-                                   overwrite=overwrite)
     run_dir = f"{target.rstrip('/')}/run_id={run_id}"
-    typed.write.mode("overwrite").parquet(run_dir)
-    when = fetched_at or datetime.now().replace(microsecond=0)
-    (chosen.select(F.lit(run_id).cast("bigint").alias("run_id"), "server_name", "path",
-                   F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz").alias("fetched_at"))
-        .write.mode("append").parquet(ledger_path))
+    with files.claimed(spark, f"{ledger_path.rstrip('/')}/_running", f"run {run_id}"):
+        ledger = spark.read.parquet(ledger_path)
+        typed, chosen = landing.ingest(listing, lines, ledger, list(patterns or brand_patterns()),
+                                       overwrite=overwrite)
+        typed.write.mode("overwrite").parquet(run_dir)
+        when = fetched_at or datetime.now().replace(microsecond=0)
+        (chosen.select(F.lit(run_id).cast("bigint").alias("run_id"), "server_name", "path",
+                       F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz").alias("fetched_at"))
+            .write.mode("append").parquet(ledger_path))
     return spark.read.parquet(run_dir)
 
 

@@ -113,11 +113,56 @@ def test_archive_rerun_without_rows_empties_only_that_day(spark, scratch_dir):
 
 
 def test_every_key_value_is_exported(spark, scratch_dir):
-    values = ["", "a/b", "a:b", "%2F", "x*", "é ", "\\N", None]
+    # Made-up brands: empty, longer than a file name, and with characters that names can't hold.
+    values = ["", "a/b", "a:b", "%2F", "x*", "é ", "\\N", "b" * 130, "é" * 300, "é" * 299, "_x", "two\nlines", None]
     df = spark.createDataFrame([(v, "1") for v in values for _ in range(2)], "brand string, v string")
     found = files.split_export(df, f"{scratch_dir}/export", "brand", "20251201").collect()
     assert {r["brand"]: r["n_rows"] for r in found} == {v: 2 for v in values if v is not None}
-    assert len({r["file_name"] for r in found}) == len(values) - 1
+    assert {r["file_name"] for r in found} == {f"{v}_20251201.csv" for v in values if v is not None}
+    listed = files.read_csv_lossless(spark, f"{scratch_dir}/export/names_20251201", "stored_name string, file_name string, brand string")
+    stored = {r["brand"]: r["stored_name"] for r in listed.collect()}
+    assert stored.keys() == {"a/b", "a:b", "%2F", "x*", "\\N", "é" * 300, "é" * 299, "_x", "two\nlines"}
+    for brand in found:
+        name = stored.get(brand["brand"], brand["file_name"])
+        back = files.read_csv_lossless(spark, f"{scratch_dir}/export/{name}", "brand string, v string")
+        assert [tuple(r) for r in back.collect()] == [(brand["brand"], "1")] * 2
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark, scratch_dir):
+    rows = [(i, f"line {i}\nnext\r\n\\n \"quoted\", end" if i % 3 else "\\s\\e") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, t string")
+    files.write_csv_lossless(df, f"{scratch_dir}/csv", single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        back = files.read_csv_lossless(spark, f"{scratch_dir}/csv", "id int, t string")
+        assert back.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, back.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_failed_archive_run_leaves_the_day_readable(spark, scratch_dir):
+    root = f"{scratch_dir}/archive"
+    day = date(2025, 9, 1)
+    files.archive_by_run_date(spark.createDataFrame([("a", 1)], "k string, n int"), root, day)
+    failing = spark.range(100).repartition(4).selectExpr("'b' as k", "cast(if(id = 77, raise_error('stopped'), id) as int) as n")
+    with pytest.raises(Exception, match="stopped"):
+        files.archive_by_run_date(failing, root, day)
+    assert [tuple(r) for r in files.read_archive(spark, root).collect()] == [("a", 1, 2025, 9, 1)]
+    files.archive_by_run_date(spark.createDataFrame([("c", 3)], "k string, n int"), root, day)
+    assert [tuple(r) for r in files.read_archive(spark, root).collect()] == [("c", 3, 2025, 9, 1)]
+
+
+def test_a_claim_refuses_a_second_run(spark, scratch_dir):
+    claim = f"{scratch_dir}/ledger/_running"
+    with files.claimed(spark, claim, "run 1"):
+        with pytest.raises(files.AlreadyClaimed), files.claimed(spark, claim, "run 2"):
+            pass
+        with pytest.raises(files.AlreadyClaimed), files.claimed(spark, claim, "run 3"):
+            pass
+    with files.claimed(spark, claim, "run 4"):
+        pass
 
 
 def test_null_marker_text_survives_csv(spark, scratch_dir):

@@ -7,7 +7,8 @@ from datetime import datetime
 
 import pytest
 
-from flowmetrics.sources import landing
+from flowmetrics.plans import landing as plans
+from flowmetrics.sources import files, landing
 
 LISTING = ("path string, server_name string, dirpath string, name string, lm_date timestamp_ntz, "
            "is_directory boolean, size_bytes bigint")
@@ -133,3 +134,18 @@ def test_listing_from_real_files(spark, scratch_dir):
     got = {r["name"]: (r["size_bytes"], r["is_directory"]) for r in
            landing.listing_from_directory(spark, root, "filebox_a").collect()}
     assert got == {"altavia_20250901.csv": (7, False), "notes.txt": (2, False), "old.csv": (7, False)}
+
+
+def test_second_ingest_run_is_refused_while_the_first_runs(spark, scratch_dir):
+    ledger_path = f"{scratch_dir}/ledger"
+    spark.createDataFrame([], "run_id bigint, server_name string, path string, fetched_at timestamp_ntz").write.parquet(ledger_path)
+    lines = spark.createDataFrame([], "file_path string, line_no int, vin string, brand string, col string, odometer string")
+    run = lambda number: plans.run_landing_ingest(
+        spark, listing(spark), lines, ledger_path, f"{scratch_dir}/lines", number, ["brenna_[0-9]{8}[.]csv"])
+    with files.claimed(spark, f"{ledger_path}/_running", "run 1"):
+        with pytest.raises(files.AlreadyClaimed):
+            run(2)
+    run(3)
+    with pytest.raises(landing.AlreadyFetched):
+        run(4)
+    assert {r["run_id"] for r in spark.read.parquet(ledger_path).collect()} == {3}
