@@ -6,6 +6,11 @@ feature arrays are turned into vectors with a native expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -95,21 +100,24 @@ def in_stable_order(df: DataFrame, id_col: str = "image_id", rows_per_part: int
     return df.repartition(parts, id_col).sortWithinPartitions(id_col, *[c for c in df.columns if c != id_col])
 
 
-def cross_validate(train: DataFrame, n_estimators: int, max_depth: int, seed: int = SEED, folds: int = 3,
-                   id_col: str = "image_id", label: str = "label") -> tuple[int, int]:
-    """Rows predicted by a forest that was not fitted on them, and how many of those were right.
+def cross_validate(train: DataFrame, forests: Sequence[tuple[int, int]], seed: int = SEED, folds: int = 3,
+                   id_col: str = "image_id", label: str = "label", at_once: int = 4) -> list[tuple[int, int]]:
+    """For each (trees, depth): rows predicted by a forest not fitted on them, and how many were right.
 
     A row's fold follows from its id, so copies under one id stay together.
+    Up to `at_once` forests are fitted at the same time.
     """
     fold = F.crc32(F.col(id_col).cast("string")) % folds
-    rows = correct = 0
-    for held_out in range(folds):
-        unseen = train.where(fold == held_out)
+
+    def validated(tried: tuple[tuple[int, int], int]) -> tuple[int, int]:
+        (n_estimators, max_depth), held_out = tried
         model = fit_forest(train.where(fold != held_out), n_estimators, max_depth, seed, label)
-        n, right = predict(model, unseen).agg(
-            F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col(label))).first()
-        rows, correct = rows + n, correct + right
-    return rows, correct
+        return tuple(predict(model, train.where(fold == held_out)).agg(
+            F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col(label))).first())
+
+    with ThreadPool(at_once) as pool:
+        found = pool.map(inheritable_thread_target(train.sparkSession)(validated), product(forests, range(folds)), chunksize=1)
+    return [tuple(map(sum, zip(*found[i : i + folds]))) for i in range(0, len(found), folds)]
 
 
 def model_summary(model: RandomForestClassificationModel, n_train_rows: int) -> list[tuple]:

@@ -123,7 +123,8 @@ def run_forest_tuning(spark: SparkSession, scan_table: DataFrame, registry: str,
     """
     usable = classify.with_split(classify.usable_scans(scan_table)).select("image_id", "pixels", "label", "split")
     train = classify.in_stable_order(usable.where("split = 'train'")).persist()
-    tried = [(n, depth, *classify.cross_validate(train, n, depth)) for n in sizes for depth in depths]
+    forests = [(n, depth) for n in sizes for depth in depths]
+    tried = [(*forest, *found) for forest, found in zip(forests, classify.cross_validate(train, forests))]
     best = min(tried, key=lambda t: (-t[3], t[0], t[1]))
     model = classify.fit_forest(train, best[0], best[1])
     train.unpersist()

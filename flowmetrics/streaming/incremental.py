@@ -31,6 +31,13 @@ LINE_SCHEMA = ("file_path string, line_no int, vin string, brand string, "
 PARTNER_CSV_SCHEMA = "vin string, brand string, col string, odometer string"
 
 DAY_KEY = "day_key"
+KEY_PART = "key_part"
+
+# Rows without a day, or with that of a reset clock, arrive for ever. Their days
+# are stored in this many parts by key, so that a batch reads back only its own.
+ENDLESS_DAYS = (None, "1970-01-01")
+ENDLESS_DAY_PARTS = 32
+
 UNIT_KEYS = ("site_code", "faml_grp_labl", "smon_date", "vin")
 
 
@@ -64,20 +71,27 @@ def _days_filter(days: Sequence[str | None]) -> Column:
 def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> list[str | None]:
     """Append the rows not already in the day-partitioned table at path (null-safe keys).
 
-    Only the day partitions the rows touch are read (partition pruning on
-    the day key), so the cost follows the batch, not the table. Returns the
-    touched day keys.
+    Only the partitions the rows touch are read: whole days, and of the days
+    that never end the parts that hold the rows' keys. So the cost follows the
+    batch, not the table. Returns the touched day keys.
     """
     spark = rows.sparkSession
-    days = [r[0] for r in rows.select(DAY_KEY).distinct().collect()]
-    if not days:
+    part = F.when(_days_filter(ENDLESS_DAYS), F.pmod(F.xxhash64(*keys), F.lit(ENDLESS_DAY_PARTS))).otherwise(0)
+    rows = rows.withColumn(KEY_PART, part.cast("int"))
+    parts: dict[str | None, list[int]] = {}
+    for day, number in rows.select(DAY_KEY, KEY_PART).distinct().collect():
+        parts.setdefault(day, []).append(number)
+    if not parts:
         return []
-    new = rows
+    days, new = list(parts), rows
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).where(_days_filter(days)).select(*keys, DAY_KEY)
+        touched = _days_filter([d for d in days if d not in ENDLESS_DAYS])
+        for day in set(days) & set(ENDLESS_DAYS):
+            touched = touched | (_days_filter([day]) & F.col(KEY_PART).isin(parts[day]))
+        existing = spark.read.schema(rows.schema).parquet(path).where(touched).select(*keys, DAY_KEY)
         cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"e.{k}")) for k in (*keys, DAY_KEY)]
         new = rows.alias("b").join(existing.alias("e"), cond, "left_anti")
-    new.write.mode("append").partitionBy(DAY_KEY).parquet(path)
+    new.write.mode("append").partitionBy(DAY_KEY, KEY_PART).parquet(path)
     return days
 
 

@@ -85,3 +85,12 @@ def test_tuning_validates_every_training_scan_and_ignores_test_scans(spark, scra
                    (3, 1, n_train, 1.0, False, None), (3, 2, n_train, 1.0, False, None)]
     assert [r[:5] for r in other] == [r[:5] for r in got] and other[0][5] == 0.0
     assert len(classify.load_model(spark, f"{scratch_dir}/models", models.MODEL_NAME).trees) == 2
+
+
+def test_forests_fitted_at_once_are_validated_as_one_by_one(spark):
+    rows = [(i, [float(i % 3 == j) * 9 + i % 5 for j in range(64)], i % 3) for i in range(240)]
+    train = classify.in_stable_order(spark.createDataFrame(rows, "image_id bigint, pixels array<double>, label int")).persist()
+    forests = [(2, 1), (3, 4)]
+    together = classify.cross_validate(train, forests)
+    assert together == [classify.cross_validate(train, [f], at_once=1)[0] for f in forests]
+    assert [n for n, _ in together] == [240, 240] and together[1][1] > 200

@@ -3,8 +3,12 @@
 Passages and partner files here are made up for the tests.
 """
 
+import glob
+import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from flowmetrics.defaults import PLACEHOLDER_VIN
 from flowmetrics.operators import cleaning, kpis
 from flowmetrics.streaming import incremental
@@ -48,6 +52,27 @@ def test_clean_stream_equals_batch_cleaning(spark, scratch_dir):
     assert rows_of(incremental.read_standard_layer(spark, std)) == rows_of(expected)
 
 
+def test_batch_reads_only_its_part_of_the_day_without_dates(spark, scratch_dir):
+    """Other parts are overwritten with made-up damage, so reading them would fail."""
+    rows = lambda vins: spark.createDataFrame([(v, None) for v in vins], f"vin string, {incremental.DAY_KEY} string")
+    path = f"{scratch_dir}/table"
+    assert incremental.append_new_rows(rows(map(str, range(400))), path, ["vin"]) == [None]
+    own = rows(["7"]).select(F.pmod(F.xxhash64("vin"), F.lit(incremental.ENDLESS_DAY_PARTS))).first()[0]
+    parts = glob.glob(f"{path}/*/{incremental.KEY_PART}=*")
+    assert len(parts) == incremental.ENDLESS_DAY_PARTS
+    damaged = [f for part in parts if not part.endswith(f"={own}") for f in glob.glob(f"{part}/*.parquet")]
+    for file in damaged:
+        with open(file, "r+b") as out:
+            out.write(b"damaged")
+            out.truncate()
+        # The storage layer would otherwise report its own checksum first.
+        open(os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc"), "wb").close()
+    held = spark.read.schema("vin string").parquet(f"{path}/*/{incremental.KEY_PART}={own}")
+    before = held.count()
+    incremental.append_new_rows(rows(["7"]), path, ["vin"])
+    assert held.where("vin = '7'").count() == 1 and held.count() == before
+
+
 def test_daily_kpi_stream_closes_days_and_sets_late_rows_aside(spark, scratch_dir):
     first, second = arrivals(spark)
     landing, state, ck = f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/ck"
