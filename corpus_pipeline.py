@@ -14,18 +14,29 @@ from flowmetrics.sources.tables import read_table
 from flowmetrics.sources.workspace import fresh_dir
 
 
+#: Rows that Spark hands to Python at once. Web texts can be long, and a worker holds all texts of a batch.
+ROWS_AT_ONCE = 1000
+
+
+def _in_short_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    _in_short_batches(spark)
     return quality.keep_good(docs, read_table(spark, tables_dir, "labels"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
+    _in_short_batches(spark)
     return similar.one_of_each_group(docs, shingle=5, percent=80)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with the passages of earlier ones cut out."""
+    _in_short_batches(spark)
     return substrings.remove_repeats(docs)
 
 
@@ -36,6 +47,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces of the documents, placed in sequences."""
+    _in_short_batches(spark)
     return packing.packed(spark, docs)
 
 
