@@ -2,8 +2,8 @@
 
 Two sets that are similar enough differ in few n-grams. If all n-grams are
 dealt to more segments than that, similar sets agree on a whole segment. Sets
-that share a segment's subset form families; inside a family every pair that
-could be linked is compared exactly.
+that share a segment's subset form families. Short sketches split these, since
+they show which members differ too much; what is left is compared exactly.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.components import components
@@ -28,6 +28,9 @@ PERCENT = 85
 LEAST_PERCENT = 67
 #: N-grams compared in one task at most, unless a single set has more; larger families are compared in blocks.
 BLOCK = 1_000_000
+#: Sets whose sketches are compared in one task at most.
+SKETCH_BLOCK = 8192
+SKETCH_BYTES = 128
 FIRST_ID = -(2**63)
 
 
@@ -88,6 +91,36 @@ def _set_ids(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mixed(total[edges[1:]] - total[edges[:-1]] + np.diff(edges).astype(np.uint64)).view(np.int64)
 
 
+def sketches(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each set, one bit per bucket of n-grams: whether it holds an odd number of them.
+
+    Every n-gram that only one of two sets has changes one bit, so sketches
+    never differ in more bits than the sets in n-grams.
+    """
+    out = np.zeros((len(edges) - 1, SKETCH_BYTES), np.uint8)
+    bucket = (mixed(shingles ^ np.uint64(0x5BD1E995)) % np.uint64(8 * SKETCH_BYTES)).astype(np.int64)
+    row = np.repeat(np.arange(len(out)), np.diff(edges))
+    np.bitwise_xor.at(out, (row, bucket >> 3), (1 << (bucket & 7)).astype(np.uint8))
+    return out
+
+
+def possibly_linked(sketch: np.ndarray, size: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets that their sketches don't rule out, enough to connect all such pairs."""
+    bits, links = np.ascontiguousarray(sketch).view(np.uint64), []
+    left, reached = np.arange(len(size)), []
+    while len(left):
+        x = reached.pop() if reached else left[0]
+        left = left[left != x]
+        small, large = np.minimum(size[left], size[x]), np.maximum(size[left], size[x])
+        able = left[100 * small >= percent * large]
+        differ = np.bitwise_count(bits[able] ^ bits[x]).sum(axis=1, dtype=np.int64)
+        near = able[differ * (100 + percent) <= (size[able] + size[x]) * (100 - percent)]
+        links += [(int(x), int(y)) for y in near]
+        reached += near.tolist()
+        left = np.setdiff1d(left, near, assume_unique=True)
+    return links
+
+
 def signatures(shingles: np.ndarray, edges: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the segment subsets that similar sets share, and the set that each belongs to.
 
@@ -186,6 +219,25 @@ def linked_sets(tokens: np.ndarray, edges: np.ndarray, percent: int = PERCENT) -
     return links
 
 
+def _families(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets that links connect, with the family that each belongs to."""
+    return components(links).select(F.col("item").alias("set_id"), F.col("root").alias("family")).join(sets, "set_id")
+
+
+def _in_blocks(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Adds the number of blocks that a family is dealt to, so that none weighs much more than `most`."""
+    blocks = members.groupBy("family").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
+    return members.join(blocks, "family")
+
+
+def _meetings() -> Column:
+    """Pairs of blocks `i` and `j` that a set of a family takes part in."""
+    mine = F.pmod("set_id", "blocks").cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, mine).alias("i"), F.greatest(i, mine).alias("j"))
+    )
+
+
 def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The group of each document. Columns: doc_id, n_shingles, component_id.
 
@@ -203,8 +255,11 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
         for batch in small_batches(batches):
             shingles, edges = _sets(batch.column("text"), shingle)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(edges), pa.int64()), pa.array(_set_ids(shingles, edges))],
-                names=["id", "n", "set_id"],
+                [
+                    batch.column("id"), pa.array(np.diff(edges), pa.int64()), pa.array(_set_ids(shingles, edges)),
+                    pa.array([row.tobytes() for row in sketches(shingles, edges)], pa.binary()),
+                ],
+                names=["id", "n", "set_id", "sketch"],
             )
 
     def indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,6 +273,12 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
             found, owner = signatures(shingles[kept], np.concatenate(([0], np.cumsum(size))), percent)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[owner])], names=["signature", "set_id"])
 
+    def sorted_out(table: pa.Table) -> pa.Table:
+        ids, size = table.column("set_id").to_numpy(), table.column("n").to_numpy()
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH_BYTES)
+        links = np.array(possibly_linked(sketch, size, percent), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
     def compared(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
         tokens = [np.frombuffer(x, np.uint64) for x in table.column("tokens").to_pylist()]
@@ -226,16 +287,20 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     docs = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(FIRST_ID)).alias("id"), docs["text"].alias("text"))
-    known = docs.mapInArrow(identified, "id bigint, n bigint, set_id bigint").checkpoint()
+    known = docs.mapInArrow(identified, "id bigint, n bigint, set_id bigint, sketch binary").checkpoint()
     sets = known.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     near = (
         docs.mapInArrow(indexed, "signature bigint, set_id bigint")
         .repartition("signature").sortWithinPartitions("signature", "set_id")
         .mapInArrow(_neighbours, "a bigint, b bigint")
     )
-    family = components(near).select(F.col("item").alias("set_id"), F.col("root").alias("family"))
-    members = family.join(sets, "set_id")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    sketched = known.select("id", "set_id", "sketch")
+    able = (
+        _in_blocks(_families(near, sets), F.lit(1), SKETCH_BLOCK).join(sketched, ["id", "set_id"])
+        .select("family", "set_id", "n", "sketch", F.inline(_meetings()))
+        .groupBy("family", "i", "j").applyInArrow(sorted_out, "a bigint, b bigint")
+    )
+    members = _in_blocks(_families(able, sets), F.col("n"), BLOCK)
 
     def own_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -245,14 +310,10 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
             kept = [batch.column(c).take(pa.array(same)) for c in ("family", "blocks", "set_id")]
             yield pa.RecordBatch.from_arrays([*kept, rows], names=["family", "blocks", "set_id", "tokens"])
 
-    mine = F.pmod("set_id", "blocks").cast("int")
-    meets = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, mine).alias("i"), F.greatest(i, mine).alias("j"))
-    )
     links = (
-        docs.join(members.join(blocks, "family").select("id", "set_id", "family", "blocks"), "id")
+        docs.join(members.select("id", "set_id", "family", "blocks"), "id")
         .mapInArrow(own_sets, "family bigint, blocks int, set_id bigint, tokens binary")
-        .select("family", "set_id", "tokens", F.inline(meets))
+        .select("family", "set_id", "tokens", F.inline(_meetings()))
         .groupBy("family", "i", "j").applyInArrow(compared, "a bigint, b bigint")
     )
     joined = components(links).select(F.col("item").alias("set_id"), "root")

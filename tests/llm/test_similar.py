@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from flowmetrics.llm.components import components
-from flowmetrics.llm.similar import one_of_each_group, similar_groups
+from flowmetrics.llm.similar import one_of_each_group, possibly_linked, similar_groups, sketches
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -80,3 +81,24 @@ def test_components_of_a_long_chain(spark):
     links = [(a, b) for a, b in zip(order, order[1:])] + [(100, 101), (7, 7)]
     found = {r["item"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long").repartition(20)).collect()}
     assert found == {**{i: 0 for i in range(60)}, 100: 100, 101: 100}
+
+
+def test_sketches_keep_similar_sets_together_and_part_most_others():
+    rng = np.random.default_rng(4)
+    sets = []
+    for size in (3, 20, 90, 400, 900):
+        for _ in range(12):
+            base = rng.integers(0, 2**63, size, dtype=np.uint64)
+            for copy in range(5):
+                own = base.copy()
+                own[: copy * size // 40] = rng.integers(0, 2**63, copy * size // 40, dtype=np.uint64)
+                sets.append(np.unique(own))
+    size = np.array([len(s) for s in sets])
+    links = possibly_linked(sketches(np.concatenate(sets), np.concatenate(([0], np.cumsum(size)))), size, 80)
+    label = np.arange(len(sets))
+    for a, b in links:
+        label[label == label[a]] = label[b]
+    for group in range(0, len(sets), 5):
+        assert len(set(label[group : group + 5])) == 1
+    # Only the smallest sets may be taken for similar ones by chance.
+    assert len(set(label[60:])) == (len(sets) - 60) // 5
