@@ -2,8 +2,9 @@
 
 Exchange clustering sorts the most frequent words into classes by their
 neighbours. From there all words move to the class that their own neighbours
-favour, in rounds over the whole corpus, until few still move. A word's probability is that of its class after the last class, times
-that of the word in its class. All counts cover every training document.
+favour, in rounds over the whole corpus, until few still move. A word's
+probability is that of its class after the last class, times that of the word
+in its class. All counts cover every training document.
 
 Texts are stored once as blocks of word numbers. Words travel as one sorted
 list for each block and share of the vocabulary, never as single rows.
@@ -11,7 +12,6 @@ list for each block and share of the vocabulary, never as single rows.
 
 from __future__ import annotations
 
-import gc
 import uuid
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -30,7 +30,7 @@ CLASSES = 24
 FREQUENT = 500
 #: Rounds end when no more than this share of the words moves, or when moves hardly become fewer.
 FEW, FEWER = 0.02, 0.9
-#: Taken from each seen word's count and given to unseen words of its class.
+#: Taken from the count of each seen word of the class that unseen words join, and given to those.
 DISCOUNT = 0.7
 END = np.uint64(0x656E64)
 
@@ -120,13 +120,17 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 15) -> np.nd
 def _frequent_words(blocks: DataFrame) -> np.ndarray:
     """The most frequent training words, and the end, in order of frequency."""
 
-    def most(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for row in _rows(batches):
-            words, counts = np.frombuffer(row["words"], np.int64), np.frombuffer(row["counts"], "<i4")
-            top = np.argsort(-counts, kind="stable")[: 8 * FREQUENT]
-            yield pa.RecordBatch.from_arrays([pa.array(words[top]), pa.array(counts[top].astype(np.int64))], names=["word", "n"])
-
-    found = blocks.select("words", "counts").mapInArrow(most, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+            if len(words) > 1 << 20:
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], names=["word", "n"])
+                words, counts = words[:0], counts[:0]
+            words, at = np.unique(np.concatenate((words, np.frombuffer(row["words"], np.int64))), return_inverse=True)
+            counts = np.bincount(at, np.concatenate((counts, np.frombuffer(row["counts"], "<i4"))), len(words)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], names=["word", "n"])
+
+    found = blocks.select("words", "counts").mapInArrow(counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     top = [r["word"] for r in found.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     end = int(END)
     return np.array(top if end in top else [*top[: FREQUENT - 1], end], dtype=np.int64).view(np.uint64)
@@ -157,6 +161,13 @@ def _neighbour_counts(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return counts.reshape(n, n)
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """Checkpoint a table and delete the shuffle files that led to it, so that rounds don't pile them up."""
+    stored = table.checkpoint()
+    table._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def _closeness(joint: np.ndarray) -> np.ndarray:
     """How much likelier each class follows each other one than by chance, as a logarithm."""
     joint = joint + 0.1
@@ -259,7 +270,7 @@ def _moved_words(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, clo
     found = blocks.drop("ids", "counts").mapInArrow(
         neighbours, "block bigint, share int, words binary, current binary, widths binary, cells binary, counts binary"
     )
-    found = found.groupBy("share").applyInArrow(move, "block bigint, share int, totals binary, classes binary").checkpoint()
+    found = _stored(found.groupBy("share").applyInArrow(move, "block bigint, share int, totals binary, classes binary"))
     rows = found.where("block is null").select("totals").collect()
     sums = sum((np.frombuffer(r["totals"], np.int64) for r in rows), np.zeros(2 * side + CLASSES**2 + 1, np.int64))
     tokens, types, joint = np.split(sums[:-1], [side, 2 * side])
@@ -276,13 +287,22 @@ def _vocabulary(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, pair
     current, before = start, np.inf
     while FEW * sums.types.sum() < sums.moved < FEWER * before:
         before = sums.moved
-        # Spark deletes the shuffle files of earlier rounds once their plans are collected as garbage.
-        gc.collect()
-        blocks.sparkSession.sparkContext._jvm.System.gc()
         current, sums = _moved_words(_with_found(blocks, current, "classes"), frequent, label, _closeness(sums.joint), shares, first=False)
     return start.select("block", "share", "totals").join(current.select("block", "share", "classes"), ["block", "share"]), sums
 
 
+def word_shares(total: np.ndarray, kind: np.ndarray, tokens: np.ndarray, types: np.ndarray, open_class: int) -> np.ndarray:
+    """Probability of each word in its class, from training counts.
+
+    `total` counts the word, `tokens` and `types` all words and the distinct
+    ones of each class. Words that training lacks stand in the open class, as
+    one word; only that class sets something aside for them.
+    """
+    discount = np.where(kind == open_class, DISCOUNT, 0.0)
+    unseen = DISCOUNT * types[open_class] if types[open_class] else 1.0
+    return np.where(total > 0, total - discount, unseen) / np.maximum(tokens, 1)[kind]
+
+
 def _worded(blocks: DataFrame, vocabulary: DataFrame, tokens: np.ndarray, types: np.ndarray, shares: int) -> DataFrame:
     """Per text, all of its score but the steps between classes, and its classes in order.
 
@@ -299,9 +319,7 @@ def _worded(blocks: DataFrame, vocabulary: DataFrame, tokens: np.ndarray, types:
             total, kind = (_from_shares(row["found"], c, k, order) for c, k in (("totals", np.int64), ("classes", np.uint8)))
             kind = np.where(kind < CLASSES, kind, np.uint8(open_class))
             base = np.log10((total + 0.5) / (n + 0.5 * (v + 1)))
-            held = np.maximum(tokens, 1)[kind]
-            unseen = np.maximum(DISCOUNT * types, 0.5)[kind]
-            word = np.log10(np.where(total > 0, np.maximum(total - DISCOUNT, 0.1), unseen) / held)
+            word = np.log10(word_shares(total, kind, tokens, types, open_class))
             first = np.cumsum(block.lengths) - block.lengths
             sums = lambda values: np.add.reduceat(values[block.codes], first)
             classes = kind[block.codes].tobytes()
@@ -335,7 +353,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     train_tokens, base_score (by word frequency alone), score (by the class
     model). Tokens are words, A to Z in lower case, and one end. Null and empty
     texts are one end. Repeated rows each count and get their score. Without
-    training rows every token is unseen.
+    training rows every token is unseen. Other columns are left out.
     """
     spark = docs.sparkSession
     path, name = fresh_dir(spark, "word-blocks"), f"word_blocks_{uuid.uuid4().hex}"
@@ -344,13 +362,15 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     # In buckets, so that each round sends words to the blocks and never the blocks themselves.
     encoded = rows.mapInArrow(_encoded, BLOCK).write.format("parquet").option("compression", "zstd")
     encoded.bucketBy(shares, "block").option("path", path).saveAsTable(name)
-    blocks = spark.table(name)
-    frequent = _frequent_words(blocks)
-    pairs = _neighbour_counts(blocks, frequent)
-    label = exchange_classes(pairs, CLASSES)
-    vocabulary, sums = _vocabulary(blocks, frequent, label, pairs, shares)
-    texts = _worded(blocks, vocabulary, sums.tokens, sums.types, shares).checkpoint()
-    spark.sql(f"DROP TABLE {name}")
+    try:
+        blocks = spark.table(name)
+        frequent = _frequent_words(blocks)
+        pairs = _neighbour_counts(blocks, frequent)
+        label = exchange_classes(pairs, CLASSES)
+        vocabulary, sums = _vocabulary(blocks, frequent, label, pairs, shares)
+        texts = _stored(_worded(blocks, vocabulary, sums.tokens, sums.types, shares))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     start = int(label[np.flatnonzero(frequent == END)[0]])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

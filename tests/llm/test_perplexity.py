@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowmetrics.llm import perplexity
-from flowmetrics.llm.perplexity import document_scores, exchange_classes, score_texts
+from flowmetrics.llm.perplexity import document_scores, exchange_classes, score_texts, word_shares
 from tests.conftest import data_dir
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -76,3 +77,13 @@ def test_empty_table_and_no_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs, F.lit(False)).first().n_known == 0
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_word_probabilities_of_each_class_sum_to_one():
+    total = np.array([5, 1, 1, 9, 2, 4, 0])
+    kind = np.array([0, 0, 0, 1, 1, 2, 0])
+    tokens, types = np.bincount(kind, total).astype(int), np.bincount(kind[:-1])
+    shares = word_shares(total, kind, tokens, types, open_class=0)
+    assert np.bincount(kind, shares) == pytest.approx([1, 1, 1])
+    untrained = word_shares(np.zeros(1), np.zeros(1, int), np.zeros(3, int), np.zeros(3, int), open_class=0)
+    assert untrained.tolist() == [1]
