@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -454,8 +455,14 @@ def _pairs_of(n: str) -> Column:
     return F.coalesce(F.sum(count * (count - 1) / 2), F.lit(0.0))
 
 
-def _kendall_pair(counts: DataFrame, a: str, b: str, partitions: int) -> DataFrame:
+#: Distinct value pairs that one range of the Kendall count holds. The sweep over ranges adds
+#: one row per pair of ranges, which this keeps far below the number of value pairs.
+CELLS_PER_RANGE = 250_000
+
+
+def _kendall_pair(counts: DataFrame, a: str, b: str, partitions: int | None) -> DataFrame:
     joint = _joint_counts(counts, a, b)
+    partitions = partitions or max(1, ceil(joint.count() / CELLS_PER_RANGE))
     # Partition ids are materialized once (checkpoint) so every branch sees
     # the same ranges, whatever adaptive execution does to later stages.
     cells = joint.repartitionByRange(partitions, "_x", "_y").withColumn(
@@ -505,13 +512,13 @@ def kendall_matrix(df: DataFrame, columns: Sequence[str] | None = None,
     nd is the weighted inversion count of y in (x, y) order, counted inside
     (x, y) range partitions by merging sorted blocks and across partitions by a
     sweep over y ranges carrying one count per partition. Work is
-    O(cells log cells) and no task holds more than its ranges.
+    O(cells log cells) and no task holds more than its ranges. Unless given,
+    `partitions` follows from the number of distinct value pairs.
     """
     shared_root(df.sparkSession)
     cols = list(columns) if columns is not None else integer_columns(df)
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = _value_counts(df, cols) if len(cols) > 1 else df
-    out = [_kendall_pair(counts, a, b, n_parts) for a, b in combinations(cols, 2)]
+    out = [_kendall_pair(counts, a, b, partitions) for a, b in combinations(cols, 2)]
     if not out:
         return df.sparkSession.createDataFrame([], "col_a string, col_b string, n_pairs bigint, tau_b double")
     result = out[0]

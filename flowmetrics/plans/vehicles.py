@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowmetrics.defaults import SPAN_END, SPAN_START
-from flowmetrics.operators import vehicles
+from flowmetrics.operators import vehicle_history, vehicles
 from flowmetrics.sources.tables import read_table
+from flowmetrics.sources.workspace import fresh_dir
+from flowmetrics.streaming.incremental import eligible_partner_file
 
 LINE_PASSAGES_SQL = """
 SELECT DISTINCT site_code, faml_grp_labl, vin, genr_door, pass_date,
@@ -77,3 +80,31 @@ def partner_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFram
     return vehicles.reconcile_partner_vehicles(
         read_table(spark, tables_dir, "landing_rows"), read_table(spark, tables_dir, "landing_files"),
         read_table(spark, tables_dir, "passages"))
+
+
+PARTNER_VEHICLE_HISTORY_SQL = """
+WITH lines AS (
+    SELECT vin, lm_date, file_path, line_no,
+           nullif(translate(trim(brand, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS brand,
+           nullif(translate(trim(col, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS col
+    FROM landing_rows JOIN landing_files ON path = file_path
+    WHERE vin <> repeat(' ', 17) AND NOT is_directory AND regexp_matches(name, '^[^._].*[.]csv$')),
+states AS (
+    SELECT vin, lm_date, last_value(brand IGNORE NULLS) OVER reports AS brand, last_value(col IGNORE NULLS) OVER reports AS col
+    FROM lines
+    WINDOW reports AS (PARTITION BY vin ORDER BY lm_date, file_path, line_no, brand NULLS FIRST, col NULLS FIRST
+                       ROWS UNBOUNDED PRECEDING)
+    QUALIFY row_number() OVER (PARTITION BY vin, lm_date
+                               ORDER BY file_path DESC, line_no DESC, lines.brand DESC NULLS LAST, lines.col DESC NULLS LAST) = 1),
+begins AS (
+    SELECT * FROM states
+    WINDOW w AS (PARTITION BY vin ORDER BY lm_date)
+    QUALIFY row_number() OVER w = 1 OR brand IS DISTINCT FROM lag(brand) OVER w OR col IS DISTINCT FROM lag(col) OVER w)
+SELECT vin, brand, col, lm_date AS valid_from, lead(lm_date) OVER (PARTITION BY vin ORDER BY lm_date) AS valid_to FROM begins
+"""
+
+
+def partner_vehicle_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the dated history of brand and colour per vehicle from all partner files."""
+    files = read_table(spark, tables_dir, "landing_files").where(~F.col("is_directory") & eligible_partner_file("name"))
+    return vehicle_history.update_history(read_table(spark, tables_dir, "landing_rows"), files, fresh_dir(spark, "vehicle-history"))

@@ -3,7 +3,9 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowmetrics.operators import vehicle_history
 from flowmetrics.operators import vehicles as ops
 from flowmetrics.plans import vehicles
 from tests.conftest import assert_matches_sql, data_dir
@@ -20,7 +22,8 @@ def at(day: int, hour: int = 8) -> datetime:
     (vehicles.vehicle_journey_job, vehicles.VEHICLE_JOURNEY_SQL),
     (vehicles.line_stock_job, vehicles.LINE_STOCK_SQL),
     (vehicles.partner_reconciliation_job, vehicles.PARTNER_RECONCILIATION_SQL),
-], ids=["journey", "stock", "reconciliation"])
+    (vehicles.partner_vehicle_history_job, vehicles.PARTNER_VEHICLE_HISTORY_SQL),
+], ids=["journey", "stock", "reconciliation", "history"])
 def test_plan_matches_reference_sql(spark, plan, sql, folder):
     tables = data_dir(folder)
     assert_matches_sql(plan(spark, tables), sql, tables)
@@ -50,3 +53,23 @@ def test_stock_follows_a_vehicle_until_it_ships_and_back(spark):
     assert got == [
         ("KA", "GFER", date(2025, 9, 1), 1), ("KA", "GFER", date(2025, 9, 2), 1), ("KA", "GMON", date(2025, 9, 3), 1),
         ("LM", "GQUA", date(2025, 9, 6), 1), ("LM", "GQUA", date(2025, 9, 7), 1), ("LM", "GQUA", date(2025, 9, 8), 1)]
+
+
+def test_vehicle_history_does_not_depend_on_the_order_of_files(spark, scratch_dir):
+    """Partner lines are made up: the second file arrives late and splits a period."""
+    files = spark.createDataFrame([("f1", at(1)), ("f2", at(3)), ("f3", at(5)), ("f4", at(5))], "path string, lm_date timestamp_ntz")
+    lines = spark.createDataFrame([
+        ("f1", 1, "a", "Brenna ", "red"), ("f2", 1, "a", "altavia", None), ("f2", 2, "a", "", "blue"), ("f2", 2, "b", None, " "),
+        ("f3", 9, "a", "brenna", "green"), ("f4", 1, "a", None, "RED"), ("f4", 1, None, "x", "y"), ("f4", 1, " " * 17, "x", "y"),
+    ], "file_path string, line_no int, vin string, brand string, col string")
+    only = lambda *names: lines.where(F.col("file_path").isin(*names))
+    first = vehicle_history.update_history(only("f1", "f3", "f4"), files, f"{scratch_dir}/one")
+    assert [tuple(r) for r in first.collect()] == [("a", "brenna", "red", at(1), None)]
+    expected = {("a", "brenna", "red", at(1), at(3)), ("a", "altavia", "blue", at(3), at(5)), ("a", "brenna", "red", at(5), None),
+                ("b", None, None, at(3), None)}
+    late = vehicle_history.update_history(only("f2"), files, f"{scratch_dir}/one")
+    assert sorted(map(tuple, late.collect()), key=repr) == sorted(expected, key=repr)
+    again = vehicle_history.update_history(only("f3", "f1"), files, f"{scratch_dir}/one")
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(expected, key=repr)
+    none = vehicle_history.update_history(lines.limit(0), files, f"{scratch_dir}/none")
+    assert none.count() == 0
