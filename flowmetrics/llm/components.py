@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowmetrics.llm.storage import stored
+
 
 def _forest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links each item of a batch to the smallest one that the batch connects it to."""
@@ -37,7 +39,7 @@ def components(links: DataFrame) -> DataFrame:
     the logarithm of its size. Items without a link to another are not
     returned. Each round is written to the checkpoint folder.
     """
-    edges = links.where("a <> b").mapInArrow(_forest, "a bigint, b bigint").distinct().checkpoint()
+    edges = stored(links.where("a <> b").mapInArrow(_forest, "a bigint, b bigint").distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -45,7 +47,7 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
-        edges = small.where("a <> b").distinct().checkpoint()
+        edges = stored(small.where("a <> b").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             roots = edges.select(F.col("a").alias("item"), F.col("b").alias("root"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmetrics.llm.storage import stored
 from flowmetrics.llm.words import small_batches, word_hashes, words_of
 from flowmetrics.sources.tables import read_table
 from flowmetrics.sources.workspace import fresh_dir
@@ -161,13 +162,6 @@ def _neighbour_counts(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return counts.reshape(n, n)
 
 
-def _stored(table: DataFrame) -> DataFrame:
-    """Checkpoint a table and delete the shuffle files that led to it, so that rounds don't pile them up."""
-    stored = table.checkpoint()
-    table._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
-    return stored
-
-
 def _closeness(joint: np.ndarray) -> np.ndarray:
     """How much likelier each class follows each other one than by chance, as a logarithm."""
     joint = joint + 0.1
@@ -270,7 +264,7 @@ def _moved_words(blocks: DataFrame, frequent: np.ndarray, label: np.ndarray, clo
     found = blocks.drop("ids", "counts").mapInArrow(
         neighbours, "block bigint, share int, words binary, current binary, widths binary, cells binary, counts binary"
     )
-    found = _stored(found.groupBy("share").applyInArrow(move, "block bigint, share int, totals binary, classes binary"))
+    found = stored(found.groupBy("share").applyInArrow(move, "block bigint, share int, totals binary, classes binary"))
     rows = found.where("block is null").select("totals").collect()
     sums = sum((np.frombuffer(r["totals"], np.int64) for r in rows), np.zeros(2 * side + CLASSES**2 + 1, np.int64))
     tokens, types, joint = np.split(sums[:-1], [side, 2 * side])
@@ -368,7 +362,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         pairs = _neighbour_counts(blocks, frequent)
         label = exchange_classes(pairs, CLASSES)
         vocabulary, sums = _vocabulary(blocks, frequent, label, pairs, shares)
-        texts = _stored(_worded(blocks, vocabulary, sums.tokens, sums.types, shares))
+        texts = stored(_worded(blocks, vocabulary, sums.tokens, sums.types, shares))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     start = int(label[np.flatnonzero(frequent == END)[0]])
