@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 from pathlib import Path
@@ -18,10 +19,12 @@ class Vocabulary(NamedTuple):
     """The files of the byte-level vocabulary: merge ranks, and the full definition.
 
     Together they hold about 3 MB, whatever the corpus, and so may be broadcast.
+    `added` are tokens added to the vocabulary, such as an end mark, with their ids.
     """
 
     ranks: bytes
     definition: bytes
+    added: tuple[tuple[str, int], ...]
 
 
 def tokenizer_folder(folder: str | None = None) -> Path:
@@ -32,7 +35,9 @@ def tokenizer_folder(folder: str | None = None) -> Path:
 def byte_vocabulary(folder: str | None = None) -> Vocabulary:
     """Read the vocabulary where the job is started, so that executors need no copy of its files."""
     files = tokenizer_folder(folder)
-    return Vocabulary((files / "byte_bpe_50k.tiktoken").read_bytes(), (files / "byte_bpe_50k.json").read_bytes())
+    definition = (files / "byte_bpe_50k.json").read_bytes()
+    added = tuple((token["content"], token["id"]) for token in json.loads(definition)["added_tokens"])
+    return Vocabulary((files / "byte_bpe_50k.tiktoken").read_bytes(), definition, added)
 
 
 def token_bytes(vocabulary: Vocabulary) -> list[bytes]:
@@ -41,8 +46,8 @@ def token_bytes(vocabulary: Vocabulary) -> list[bytes]:
     return [token for _, token in ranked]
 
 
-@lru_cache(maxsize=2)
 def _defined(definition: bytes, added: bool):
+    """The full definition takes much memory and is rarely needed, so workers don't keep it."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(definition)
@@ -55,8 +60,7 @@ def _ranked(vocabulary: Vocabulary, added: bool):
     import tiktoken
 
     merges = {token: rank for rank, token in enumerate(token_bytes(vocabulary))}
-    special = {t.content: i for i, t in _defined(vocabulary.definition, True).get_added_tokens_decoder().items()} if added else {}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(vocabulary.added) if added else {})
 
 
 def token_ids(vocabulary: Vocabulary, text: str, added: bool = True) -> np.ndarray:

@@ -6,6 +6,7 @@ hashes depend on content alone, so equal words get equal hashes in every task.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -39,6 +40,14 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system, since Spark keeps Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU library has this call; others return memory by themselves.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
@@ -52,6 +61,7 @@ def small_batches(
             upto = max(at + 1, int(np.searchsorted(total, before + most_bytes, side="right")))
             yield batch.slice(at, upto - at)
             at = upto
+    _give_back_memory()
 
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
