@@ -280,11 +280,19 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     def compared(table: pa.Table) -> pa.Table:
-        ids = table.column("set_id").to_numpy()
-        tokens = [np.frombuffer(x, np.uint64) for x in table.column("tokens").to_pylist()]
+        ids, tokens = [], []
+        for batch in small_batches(table.to_batches()):
+            shingles, edges = _sets(batch.column("text"), shingle)
+            own = batch.column("set_id").to_numpy()
+            # Other texts may have come under the same document id.
+            for i in np.flatnonzero(_set_ids(shingles, edges) == own):
+                ids.append(own[i])
+                tokens.append(shingles[edges[i] : edges[i + 1]])
+        if not ids:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         edges = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
         links = np.array(linked_sets(np.concatenate(tokens), edges, percent), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+        return pa.table({"a": np.array(ids)[links[:, 0]], "b": np.array(ids)[links[:, 1]]})
 
     docs = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(FIRST_ID)).alias("id"), docs["text"].alias("text"))
     known = docs.mapInArrow(identified, "id bigint, n bigint, set_id bigint, sketch binary").checkpoint()
@@ -302,18 +310,10 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     )
     members = _in_blocks(_families(able, sets), F.col("n"), BLOCK)
 
-    def own_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            shingles, edges = _sets(batch.column("text"), shingle)
-            same = np.flatnonzero(_set_ids(shingles, edges) == batch.column("set_id").to_numpy())
-            rows = pa.array([shingles[edges[i] : edges[i + 1]].tobytes() for i in same.tolist()], pa.binary())
-            kept = [batch.column(c).take(pa.array(same)) for c in ("family", "blocks", "set_id")]
-            yield pa.RecordBatch.from_arrays([*kept, rows], names=["family", "blocks", "set_id", "tokens"])
-
+    # Texts travel in less space than the hashes of their n-grams.
     links = (
         docs.join(members.select("id", "set_id", "family", "blocks"), "id")
-        .mapInArrow(own_sets, "family bigint, blocks int, set_id bigint, tokens binary")
-        .select("family", "set_id", "tokens", F.inline(_meetings()))
+        .select("family", "set_id", "text", F.inline(_meetings()))
         .groupBy("family", "i", "j").applyInArrow(compared, "a bigint, b bigint")
     )
     joined = components(links).select(F.col("item").alias("set_id"), "root")
