@@ -28,9 +28,10 @@ PERCENT = 85
 LEAST_PERCENT = 67
 #: N-grams compared in one task at most, unless a single set has more; larger families are compared in blocks.
 BLOCK = 1_000_000
-#: Sets whose sketches are compared in one task at most.
-SKETCH_BLOCK = 8192
+#: Shortest sketch; those of large sets grow with the set.
 SKETCH_BYTES = 128
+#: Sketches of the shortest kind that are compared in one task at most; longer ones count as several.
+SKETCH_BLOCK = 8192
 FIRST_ID = -(2**63)
 
 
@@ -91,32 +92,53 @@ def _set_ids(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mixed(total[edges[1:]] - total[edges[:-1]] + np.diff(edges).astype(np.uint64)).view(np.int64)
 
 
-def sketches(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def sketches(shingles: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
     """For each set, one bit per bucket of n-grams: whether it holds an odd number of them.
 
     Every n-gram that only one of two sets has changes one bit, so sketches
-    never differ in more bits than the sets in n-grams.
+    never differ in more bits than the sets in n-grams. A set has at least as
+    many buckets as n-grams, by powers of two, so that two unlike large sets
+    differ in enough bits. Both halves of a sketch together, by exclusive or,
+    give the one of half the buckets.
     """
-    out = np.zeros((len(edges) - 1, SKETCH_BYTES), np.uint8)
-    bucket = (mixed(shingles ^ np.uint64(0x5BD1E995)) % np.uint64(8 * SKETCH_BYTES)).astype(np.int64)
-    row = np.repeat(np.arange(len(out)), np.diff(edges))
-    np.bitwise_xor.at(out, (row, bucket >> 3), (1 << (bucket & 7)).astype(np.uint8))
-    return out
+    size = np.diff(edges)
+    n_bytes = SKETCH_BYTES << np.ceil(np.log2(np.maximum(size / (8 * SKETCH_BYTES), 1))).astype(np.int64)
+    cuts = np.concatenate(([0], np.cumsum(n_bytes)))
+    out = np.zeros(cuts[-1], np.uint8)
+    row = np.repeat(np.arange(len(size)), size)
+    bucket = (mixed(shingles ^ np.uint64(0x5BD1E995)) % (8 * n_bytes[row]).astype(np.uint64)).astype(np.int64)
+    np.bitwise_xor.at(out, cuts[row] + (bucket >> 3), (1 << (bucket & 7)).astype(np.uint8))
+    return [out[a:b].view(np.uint64) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+
+
+def _by_length(sketch: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length of sketches, the sets with that or twice that length, and their sketches cut to it."""
+    length = np.array([len(bits) for bits in sketch])
+    found = {}
+    for n in np.unique(length).tolist():
+        rows = np.flatnonzero((length == n) | (length == 2 * n))
+        found[n] = rows, np.stack([sketch[i] if length[i] == n else sketch[i][:n] ^ sketch[i][n:] for i in rows])
+    return found
 
 
-def possibly_linked(sketch: np.ndarray, size: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def possibly_linked(sketch: list[np.ndarray], size: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between sets that their sketches don't rule out, enough to connect all such pairs."""
-    bits, links = np.ascontiguousarray(sketch).view(np.uint64), []
+    length, tables, links = np.array([len(bits) for bits in sketch]), _by_length(sketch), []
     left, reached = np.arange(len(size)), []
     while len(left):
         x = reached.pop() if reached else left[0]
         left = left[left != x]
         small, large = np.minimum(size[left], size[x]), np.maximum(size[left], size[x])
         able = left[100 * small >= percent * large]
-        differ = np.bitwise_count(bits[able] ^ bits[x]).sum(axis=1, dtype=np.int64)
-        near = able[differ * (100 + percent) <= (size[able] + size[x]) * (100 - percent)]
-        links += [(int(x), int(y)) for y in near]
-        reached += near.tolist()
+        # Sizes this close have sketches of equal length, or one twice as long as the other.
+        shorter, near = np.minimum(length[able], length[x]), []
+        for n in np.unique(shorter).tolist():
+            rows, bits = tables[n]
+            others = able[shorter == n]
+            differ = np.bitwise_count(bits[np.searchsorted(rows, others)] ^ bits[np.searchsorted(rows, x)]).sum(axis=1, dtype=np.int64)
+            near += others[differ * (100 + percent) <= (size[others] + size[x]) * (100 - percent)].tolist()
+        links += [(int(x), y) for y in near]
+        reached += near
         left = np.setdiff1d(left, near, assume_unique=True)
     return links
 
@@ -257,7 +279,7 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"), pa.array(np.diff(edges), pa.int64()), pa.array(_set_ids(shingles, edges)),
-                    pa.array([row.tobytes() for row in sketches(shingles, edges)], pa.binary()),
+                    pa.array([bits.tobytes() for bits in sketches(shingles, edges)], pa.binary()),
                 ],
                 names=["id", "n", "set_id", "sketch"],
             )
@@ -275,7 +297,7 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
 
     def sorted_out(table: pa.Table) -> pa.Table:
         ids, size = table.column("set_id").to_numpy(), table.column("n").to_numpy()
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH_BYTES)
+        sketch = [np.frombuffer(bits, np.uint64) for bits in table.column("sketch").to_pylist()]
         links = np.array(possibly_linked(sketch, size, percent), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
@@ -304,7 +326,7 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     )
     sketched = known.select("id", "set_id", "sketch")
     able = (
-        _in_blocks(_families(near, sets), F.lit(1), SKETCH_BLOCK).join(sketched, ["id", "set_id"])
+        _in_blocks(_families(near, sets), F.greatest(F.lit(1), F.col("n") / (8 * SKETCH_BYTES)), SKETCH_BLOCK).join(sketched, ["id", "set_id"])
         .select("family", "set_id", "n", "sketch", F.inline(_meetings()))
         .groupBy("family", "i", "j").applyInArrow(sorted_out, "a bigint, b bigint")
     )

@@ -86,7 +86,7 @@ def test_components_of_a_long_chain(spark):
 def test_sketches_keep_similar_sets_together_and_part_most_others():
     rng = np.random.default_rng(4)
     sets = []
-    for size in (3, 20, 90, 400, 900):
+    for size in (3, 20, 90, 400, 900, 1100, 5000, 20000):
         for _ in range(12):
             base = rng.integers(0, 2**63, size, dtype=np.uint64)
             for copy in range(5):
