@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.contamination import count_words, normal_words
@@ -181,23 +181,32 @@ def _n_words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _places(text: Column, pattern: Column) -> Column:
-    """Start and end word of each match in a text with one space around each word."""
+def _pieces(text: Column, pattern: Column) -> Column:
+    """A text with one space around each word, cut where matches begin.
+
+    Each piece has its number of `words`, the `length` of the match it begins
+    with (null without one), and whether another piece is `followed` by it.
+    """
     # NUL and SOH can't stand in normalised words, so they mark where matches begin and end.
     marked = F.regexp_replace(text, F.concat(F.lit("(?<= )("), pattern, F.lit(") ")), F.lit("\x00$1 \x01"))
-    pieces = F.split(F.substring(marked, 2, 2**31 - 1), "\x00")
-    step = lambda acc, piece: F.struct(
-        (acc["at"] + _n_words(piece)).alias("at"),
-        F.when(
-            F.contains(piece, F.lit("\x01")),
-            F.concat(acc["found"], F.array(F.struct(
-                acc["at"].alias("start"),
-                (acc["at"] + _n_words(F.substring_index(piece, "\x01", 1))).alias("end"),
-            ))),
-        ).otherwise(acc["found"]).alias("found"),
+    return F.transform(F.split(F.substring(marked, 2, 2**31 - 1), "(?<=\x00)"), lambda piece: F.struct(
+        _n_words(piece).alias("words"),
+        F.when(F.contains(piece, F.lit("\x01")), _n_words(F.substring_index(piece, "\x01", 1))).alias("length"),
+        F.contains(piece, F.lit("\x00")).alias("followed"),
+    ))
+
+
+def _beaten(ranks: list[int]) -> Column:
+    """Whether a detection of better rank covers a row's words, or a longer one of equal rank."""
+    of_text = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    reach = lambda rank, last: F.coalesce(
+        F.max(F.when(F.col("rank") == rank, F.col("end"))).over(of_text.rangeBetween(Window.unboundedPreceding, last)), F.lit(-1)
     )
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda acc: acc["found"])
+    beaten = F.lit(False)
+    for rank in ranks:
+        covered, longer = reach(rank, 0) >= F.col("end"), (reach(rank, -1) >= F.col("end")) | (reach(rank, 0) > F.col("end"))
+        beaten |= ((F.col("rank") > rank) & covered) | ((F.col("rank") == rank) & longer)
+    return beaten
 
 
 def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
@@ -212,11 +221,10 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     rules = signature_rules() if rules is None else rules
     spark = docs.sparkSession
     keywords = sorted({r.keyword for r in rules} | {p.split()[0] for p in PHRASES})
-    table = [(r.keyword, r.pattern, r.label, r.rank, r.score) for r in rules]
-    table += [(p.split()[0], p, label, -1, 1.0) for p, label in PHRASES.items()]
-    schema = "keyword string, pattern string, label string, rank int, score double"
+    table = [*rules, *(Rule(p.split()[0], p, label, -1, 1.0) for p, label in PHRASES.items())]
+    schema = "rule int, keyword string, pattern string, label string, rank int, score double"
     # A few hundred rules whatever the documents, so the broadcast stays small.
-    signatures = F.broadcast(spark.createDataFrame(table, schema))
+    signatures = F.broadcast(spark.createDataFrame([(i, *rule) for i, rule in enumerate(table)], schema))
 
     text = F.coalesce(F.col("text"), F.lit(""))
     hint = text.rlike(rf"(?i)(?<![a-z0-9])(?:{'|'.join(keywords)})(?![a-z0-9])")
@@ -229,19 +237,23 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
             F.explode(F.array_intersect("w", F.array(*map(F.lit, keywords)))).alias("keyword"),
         )
         .join(signatures, "keyword")
-        .select("doc_id", "text_key", "label", "rank", "score", F.explode(_places(F.col("line"), F.col("pattern"))).alias("at"))
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("at.start", "at.end", "label", "rank", "score")).alias("all"))
+        .select("doc_id", "text_key", "rule", "label", "rank", "score", F.posexplode(_pieces(F.col("line"), F.col("pattern"))).alias("piece", "at"))
+        .where("at.length is not null or at.followed")
+        .repartition("doc_id", "text_key")
     )
-    size = lambda d: d["end"] - d["start"]
-    beaten = lambda d, o: (o["start"] <= d["start"]) & (o["end"] >= d["end"]) & (
-        (o["rank"] < d["rank"]) | ((o["rank"] == d["rank"]) & (size(o) > size(d)))
+    before = Window.partitionBy("doc_id", "text_key", "rule").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("at.words").over(before), F.lit(0)).cast("int")
+    found = (
+        found.withColumn("start", start).where("at.length is not null")
+        .withColumn("end", F.col("start") + F.col("at.length"))
+        .withColumn("beaten", _beaten(sorted({r.rank for r in rules}))).where("not beaten")
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_set(F.struct("start", "end", "label", "rank", "score")).alias("all"))
     )
-    mine = F.filter("all", lambda d: d["rank"] >= 0)
     found = found.select(
         F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"),
         F.sort_array(F.transform(F.filter("all", lambda d: d["rank"] < 0), lambda d: F.struct(d["start"], d["label"]))).alias("phrases"),
-        F.sort_array(F.filter(mine, lambda d: ~F.exists(mine, lambda o: beaten(d, o)))).alias("detections"),
+        F.sort_array(F.filter("all", lambda d: d["rank"] >= 0)).alias("detections"),
     )
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").alias("own_id"),

@@ -1,10 +1,11 @@
 """Licence detections against direct counting of phrases, and rule precedence."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.licenses import PHRASES, document_licenses, scan_licenses, signature_rules
+from flowmetrics.llm.licenses import PHRASES, Rule, document_licenses, scan_licenses, signature_rules
 from tests.llm.test_contamination import _words
 
 TEXTS = [
@@ -62,5 +63,30 @@ def test_rules_compile_and_number_over_a_hundred():
     assert all(re.compile(r.pattern) for r in signature_rules())
 
 
+def test_many_mentions_in_one_text(spark):
+    text = "Licensed under the MIT License and the Apache License, " * 10_000
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [p.start for p in found.phrases] == [i + k for i in range(0, 90_000, 9) for k in (3, 7)]
+    assert [(d.label, d.end - d.start) for d in found.detections] == [("mit", 5), ("apache", 2)] * 10_000
+
+
+def test_detections_match_direct_comparison(spark):
+    rng = random.Random(5)
+    rules = [Rule(p[0], p, p, rank, 1.0) for p, rank in (("a b", 1), ("a b c", 1), ("b c", 0), ("c", 2), ("b", 2), ("a", 0), ("c a b c", 1))]
+    texts = [" ".join(rng.choice("abcd") for _ in range(rng.randrange(40))) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in scan_licenses(docs, rules).collect():
+        every = []
+        for rule in rules:
+            # Matches of one rule don't overlap.
+            for m in re.finditer(rf"(?<!\S){rule.pattern}(?!\S)", r.row.text):
+                start = r.row.text[: m.start()].count(" ")
+                every.append((start, start + len(rule.pattern.split()), rule.label, rule.rank))
+        left = [d for d in every if not any(
+            o[0] <= d[0] and o[1] >= d[1] and (o[3] < d[3] or o[3] == d[3] and o[1] - o[0] > d[1] - d[0]) for o in every
+        )]
+        assert [(d.start, d.end, d.label, d["rank"]) for d in r.detections or []] == sorted(left)
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).where(F.size("phrases") > 0).count() == 0
