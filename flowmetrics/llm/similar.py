@@ -1,9 +1,9 @@
 """Documents with similar sets of word n-grams, by partition and pigeonhole.
 
 Two sets that are similar enough differ in few n-grams. If all n-grams are
-dealt to more segments than that, similar sets agree on a whole segment. Sets
-that share a segment's subset form families. Short sketches split these, since
-they show which members differ too much; what is left is compared exactly.
+dealt to more segments than that, similar sets agree on a whole segment. Many
+unlike sets share a segment's subset, too. Short sketches tell which of them
+differ too much; sets that the others link form families, compared exactly.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.components import components
+from flowmetrics.llm.storage import stored
 from flowmetrics.llm.words import mixed, run_hashes, small_batches, windows, word_hashes, words_of
 from flowmetrics.sources.tables import read_table
 
@@ -32,6 +33,8 @@ BLOCK = 1_000_000
 SKETCH_BYTES = 128
 #: Sketches of the shortest kind that are compared in one task at most; longer ones count as several.
 SKETCH_BLOCK = 8192
+#: Sets under one signature of which all pairs are formed; more are compared as a group.
+FEW = 32
 FIRST_ID = -(2**63)
 
 
@@ -111,6 +114,20 @@ def sketches(shingles: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
     return [out[a:b].view(np.uint64) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
+def maybe_similar(a: list[np.ndarray], b: list[np.ndarray], size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """For each pair of sets, whether sizes and sketches allow that they are similar."""
+    length = np.array([min(len(x), len(y)) for x, y in zip(a, b)], np.int64)
+    able = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
+    found = np.zeros(len(length), bool)
+    for n in np.unique(length[able]).tolist():
+        rows = np.flatnonzero(able & (length == n))
+        # Sizes this close have sketches of equal length, or one twice as long as the other.
+        x, y = (np.stack([s[i] if len(s[i]) == n else s[i][:n] ^ s[i][n:] for i in rows]) for s in (a, b))
+        differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        found[rows] = differ * (100 + percent) <= (size_a[rows] + size_b[rows]) * (100 - percent)
+    return found
+
+
 def _by_length(sketch: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each length of sketches, the sets with that or twice that length, and their sketches cut to it."""
     length = np.array([len(bits) for bits in sketch])
@@ -191,15 +208,23 @@ def signatures(shingles: np.ndarray, edges: np.ndarray, percent: int = PERCENT)
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links each set to the one before it under the same signature. Rows come by signature."""
-    last = np.zeros((2, 0), np.int64)
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets under signatures that several sets have. Rows come by signature and set."""
+    signature, ids, before = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def rows(kept: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(signature[: len(kept)][kept]), pa.array(ids[: len(kept)][kept])], names=["signature", "set_id"])
+
     for batch in batches:
-        signature, ids = (np.concatenate((last[i], batch.column(i).to_numpy())) for i in (0, 1))
-        last = np.array([signature[-1:], ids[-1:]])
-        at = np.flatnonzero((signature[1:] == signature[:-1]) & (ids[1:] != ids[:-1]))
-        pairs = np.unique(np.column_stack((ids[at], ids[at + 1])), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        signature, ids = (np.concatenate((x, batch.column(i).to_numpy())) for i, x in enumerate((signature, ids)))
+        new = np.concatenate((np.ones(1, bool), (signature[1:] != signature[:-1]) | (ids[1:] != ids[:-1])))[: len(ids)]
+        signature, ids = signature[new], ids[new]
+        same = signature[1:] == signature[:-1]
+        # Whether a row's signature also stands before it; the last row waits for what comes after it.
+        before = np.concatenate((before if len(before) else np.zeros(1, bool), same))[: len(ids)]
+        yield rows(before[:-1] | same)
+        signature, ids, before = signature[-1:], ids[-1:], before[-1:]
+    yield rows(before)
 
 
 def linked_sets(tokens: np.ndarray, edges: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
@@ -246,6 +271,20 @@ def _families(links: DataFrame, sets: DataFrame) -> DataFrame:
     return components(links).select(F.col("item").alias("set_id"), F.col("root").alias("family")).join(sets, "set_id")
 
 
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Sets that share a signature. Columns: family, set_id, members. Of signatures with the same sets, one is kept."""
+    signatures = shared.groupBy("signature").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("sets"))
+    kept = signatures.groupBy("sets", "members").agg(F.min("signature").alias("signature"))
+    return shared.join(kept, "signature").select(F.col("signature").alias("family"), "set_id", "members")
+
+
+def _pairs(candidates: DataFrame) -> DataFrame:
+    """All different pairs of sets within the families. Columns: a, b."""
+    ids = F.array_sort(F.collect_list("set_id"))
+    pairs = F.flatten(F.transform("ids", lambda a: F.transform(F.filter("ids", lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return candidates.groupBy("family").agg(ids.alias("ids")).select(F.inline(pairs)).distinct()
+
+
 def _in_blocks(members: DataFrame, weight: Column, most: int) -> DataFrame:
     """Adds the number of blocks that a family is dealt to, so that none weighs much more than `most`."""
     blocks = members.groupBy("family").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
@@ -295,6 +334,12 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
             found, owner = signatures(shingles[kept], np.concatenate(([0], np.cumsum(size))), percent)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(ids[owner])], names=["signature", "set_id"])
 
+    def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "sketch_a"):
+            a, b = ([np.frombuffer(bits, np.uint64) for bits in batch.column(c).to_pylist()] for c in ("sketch_a", "sketch_b"))
+            found = maybe_similar(a, b, batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(found))
+
     def sorted_out(table: pa.Table) -> pa.Table:
         ids, size = table.column("set_id").to_numpy(), table.column("n").to_numpy()
         sketch = [np.frombuffer(bits, np.uint64) for bits in table.column("sketch").to_pylist()]
@@ -319,18 +364,21 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     docs = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(FIRST_ID)).alias("id"), docs["text"].alias("text"))
     known = docs.mapInArrow(identified, "id bigint, n bigint, set_id bigint, sketch binary").checkpoint()
     sets = known.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    near = (
+    shared = stored(
         docs.mapInArrow(indexed, "signature bigint, set_id bigint")
         .repartition("signature").sortWithinPartitions("signature", "set_id")
-        .mapInArrow(_neighbours, "a bigint, b bigint")
+        .mapInArrow(_shared, "signature bigint, set_id bigint")
     )
-    sketched = known.select("id", "set_id", "sketch")
-    able = (
-        _in_blocks(_families(near, sets), F.greatest(F.lit(1), F.col("n") / (8 * SKETCH_BYTES)), SKETCH_BLOCK).join(sketched, ["id", "set_id"])
+    candidates = stored(_candidates(shared))
+    sketched = stored(known.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")))
+    ends = [sketched.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in ("a", "b")]
+    few = _pairs(candidates.where(F.col("members") <= FEW)).join(ends[0], "a").join(ends[1], "b").mapInArrow(alike, "a bigint, b bigint")
+    many = (
+        _in_blocks(candidates.where(F.col("members") > FEW).join(sketched, "set_id"), F.greatest(F.lit(1), F.col("n") / (8 * SKETCH_BYTES)), SKETCH_BLOCK)
         .select("family", "set_id", "n", "sketch", F.inline(_meetings()))
         .groupBy("family", "i", "j").applyInArrow(sorted_out, "a bigint, b bigint")
     )
-    members = _in_blocks(_families(able, sets), F.col("n"), BLOCK)
+    members = _in_blocks(_families(few.union(many), sets), F.col("n"), BLOCK)
 
     # Texts travel in less space than the hashes of their n-grams.
     links = (

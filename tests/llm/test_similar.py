@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from flowmetrics.llm import similar
 from flowmetrics.llm.components import components
 from flowmetrics.llm.similar import one_of_each_group, possibly_linked, similar_groups, sketches
 
@@ -102,3 +103,26 @@ def test_sketches_keep_similar_sets_together_and_part_most_others():
         assert len(set(label[group : group + 5])) == 1
     # Only the smallest sets may be taken for similar ones by chance.
     assert len(set(label[60:])) == (len(sets) - 60) // 5
+
+
+def test_unlike_documents_that_overlap_in_a_chain_form_no_family(spark, monkeypatch):
+    sizes, families = [], similar._families
+
+    def counted(links, sets):
+        found = families(links, sets)
+        sizes.append(max((r["count"] for r in found.groupBy("family").count().collect()), default=0))
+        return found
+
+    monkeypatch.setattr(similar, "_families", counted)
+    # Each text shares half of its words with the next one.
+    rows = [(i, " ".join(f"w{j}" for j in range(20 * i, 20 * i + 40))) for i in range(60)]
+    groups = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["doc_id"] == r["component_id"] for r in groups)
+    assert max(sizes) <= 2
+
+
+def test_groups_are_the_same_however_many_sets_are_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similar, "FEW", 1)
+    rows = _rows()
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted(tuple(r) for r in got) == _expected(rows)
