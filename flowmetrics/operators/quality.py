@@ -70,19 +70,15 @@ def resent_passages(passages: DataFrame, columns: Sequence[str] = ("site_code",
                     partition_cols: Sequence[str] = LOAD_PARTITION_COLUMNS) -> DataFrame:
     """Per landing partition: rows, and rows whose passage was first delivered in an earlier partition.
 
-    A passage is the projected row (landing columns dropped). Copies are
-    counted per (passage, partition) first, so each window group holds the
-    few partitions one passage was delivered in, never a hot key's rows.
+    A passage is the projected row (landing columns dropped). Most passages
+    come once, so rows are dealt out by passage and not counted before: a task
+    that reads a large file then holds none of its passages in memory.
     """
     cols = list(columns)
-    filed = F.make_date(*partition_cols)
-    per_copy = passages.groupBy(*cols, *partition_cols).agg(F.count(F.lit(1)).alias("_n"))
-    first = F.min(filed).over(Window.partitionBy(*cols))
-    flagged = per_copy.withColumn("_resent", filed > first)
-    return flagged.groupBy(*partition_cols).agg(
-        F.sum("_n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("_resent"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_resent"),
-    )
+    rows = passages.select(*cols, *partition_cols, F.make_date(*partition_cols).alias("_filed"))
+    first = F.min("_filed").over(Window.partitionBy(*cols))
+    return rows.withColumn("_first", first).groupBy(*partition_cols).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_filed") > F.col("_first")).alias("n_resent"))
 
 
 def vin_kind(id_col: str = "vin", placeholder: str = PLACEHOLDER_VIN, length: int = 17):

@@ -42,3 +42,9 @@ def test_perimeter_counts_broadcast_the_scopes(spark):
 def test_top_k_is_take_ordered(spark):
     plan = plan_of(passages.top_family_days(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_resent_passages_are_dealt_out_before_they_are_counted(spark):
+    plan = plan_of(passages.resent_passages(spark, data_dir("sf0.001")))
+    below = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "Aggregate" not in below
