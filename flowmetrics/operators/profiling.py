@@ -143,8 +143,8 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
 
     The aggregates share the scan's columns: plain statistics (hash
     aggregation with generated code), sketches (object aggregation, few
-    functions), and exact distinct counts (kept apart, since Spark replicates
-    an aggregate's inputs once per distinct column).
+    functions), and one exact distinct count per column. These are kept apart,
+    since a shared one would hold whole rows in memory, once per column.
     """
     plain: list[Column] = []
     sketch: list[Column] = []
@@ -178,7 +178,7 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
     if sketch:
         parts.append(df.agg(*sketch))
     if not approximate:
-        parts.append(_exact_distinct_row(df))
+        parts += _exact_distinct_rows(df)
     wide = _one_row(parts)
     structs = []
     for i, c in enumerate(df.columns):
@@ -212,11 +212,10 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
     return _unpivot_row(wide, structs)
 
 
-def _exact_distinct_row(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns
+def _exact_distinct_rows(df: DataFrame) -> list[DataFrame]:
+    """One-row counts of distinct values, each of which reads its own column only."""
+    return [df.agg(F.count_distinct(_present(df, c)).alias(f"distinct_{i}")) for i, c in enumerate(df.columns)
             if not isinstance(_field(df, c), (T.ArrayType, T.MapType, T.StructType))]
-    return df.agg(*[F.count_distinct(_present(df, c)).alias(f"distinct_{df.columns.index(c)}")
-                    for c in cols])
 
 
 def profile_warnings(profile: DataFrame, missing_share: float = 0.05, zero_share: float = 0.10,

@@ -1,6 +1,6 @@
 """Physical plans: shuffles, broadcasts and native expressions where they are expected."""
 
-from flowmetrics.plans import passages
+from flowmetrics.plans import passages, profiles
 from tests.conftest import data_dir
 
 
@@ -48,3 +48,7 @@ def test_resent_passages_are_dealt_out_before_they_are_counted(spark):
     plan = plan_of(passages.resent_passages(spark, data_dir("sf0.001")))
     below = plan[plan.rindex("Exchange hashpartitioning"):]
     assert "Aggregate" not in below
+
+
+def test_profile_counts_distinct_values_column_by_column(spark):
+    assert "Expand" not in plan_of(profiles.profile_columns(spark, data_dir("sf0.001")))
