@@ -9,6 +9,7 @@ of the one-row result into one row per column. NaN counts as missing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 from math import ceil
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmetrics.functions.text import fill_missing
-from flowmetrics.operators.ordering import running_total_before
+from flowmetrics.operators.ordering import first_k, running_total_before
 from flowmetrics.operators.quantiles import exact_quantiles, sketched_quantiles
 from flowmetrics.sources.workspace import shared_root
 
@@ -280,28 +281,19 @@ def numeric_histogram(df: DataFrame, columns: Sequence[str] | None = None, bins:
 
 
 def value_frequencies(df: DataFrame, columns: Sequence[str] | None = None, k: int = 10,
-                      marker: str = "?", salt_buckets: int = 64) -> DataFrame:
+                      marker: str = "?") -> DataFrame:
     """The k most frequent values of each column as text (null shown as the marker).
 
-    Values are counted per (column, value) with partial aggregation. The top
-    k per column is taken in two steps so no task sorts all distinct values
-    of a column: first within salt buckets of the values, then over the at
-    most k * salt_buckets survivors of each column.
+    Each column is counted by itself, so that its values travel alone. Every
+    task keeps its k most frequent ones, and only these are merged.
     """
     cols = list(columns) if columns is not None else [
         f.name for f in df.schema.fields if not isinstance(f.dataType, TIME_TYPES)]
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), fill_missing(c, marker).alias("value"))
-        for c in cols])).alias("p")).select("p.*")
-    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     order = [F.desc("n"), F.asc("value")]
-    salted = counts.withColumn("_salt", F.pmod(F.xxhash64("value"), F.lit(salt_buckets)))
-    local = salted.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("column_name", "_salt").orderBy(*order))
-    ).where(F.col("_r") <= k)
-    ranked = local.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select("column_name", "rank", "value", "n")
+    tops = [
+        first_k(df.groupBy(fill_missing(c, marker).alias("value")).agg(F.count(F.lit(1)).alias("n")), order, k, "rank")
+        .select(F.lit(c).alias("column_name"), "rank", "value", "n") for c in cols]
+    return reduce(DataFrame.unionByName, tops)
 
 
 # --- correlations -------------------------------------------------------------

@@ -52,3 +52,8 @@ def test_resent_passages_are_dealt_out_before_they_are_counted(spark):
 
 def test_profile_counts_distinct_values_column_by_column(spark):
     assert "Expand" not in plan_of(profiles.profile_columns(spark, data_dir("sf0.001")))
+
+
+def test_value_frequencies_keep_only_top_values_of_each_task(spark):
+    plan = plan_of(profiles.value_frequencies(spark, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject" in plan and "Generate" not in plan
