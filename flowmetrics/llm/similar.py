@@ -285,6 +285,12 @@ def _pairs(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("family").agg(ids.alias("ids")).select(F.inline(pairs)).distinct()
 
 
+def _sketched(candidates: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Adds sizes and sketches. A set is joined once, though a near copy stands in up to a hundred families."""
+    families = candidates.groupBy("set_id").agg(F.collect_list("family").alias("families"))
+    return families.join(sketches, "set_id").select(F.explode("families").alias("family"), "set_id", "n", "sketch")
+
+
 def _in_blocks(members: DataFrame, weight: Column, most: int) -> DataFrame:
     """Adds the number of blocks that a family is dealt to, so that none weighs much more than `most`."""
     blocks = members.groupBy("family").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
@@ -373,8 +379,9 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCE
     sketched = stored(known.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch")))
     ends = [sketched.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in ("a", "b")]
     few = _pairs(candidates.where(F.col("members") <= FEW)).join(ends[0], "a").join(ends[1], "b").mapInArrow(alike, "a bigint, b bigint")
+    grouped = stored(_sketched(candidates.where(F.col("members") > FEW), sketched))
     many = (
-        _in_blocks(candidates.where(F.col("members") > FEW).join(sketched, "set_id"), F.greatest(F.lit(1), F.col("n") / (8 * SKETCH_BYTES)), SKETCH_BLOCK)
+        _in_blocks(grouped, F.greatest(F.lit(1), F.col("n") / (8 * SKETCH_BYTES)), SKETCH_BLOCK)
         .select("family", "set_id", "n", "sketch", F.inline(_meetings()))
         .groupBy("family", "i", "j").applyInArrow(sorted_out, "a bigint, b bigint")
     )

@@ -126,3 +126,15 @@ def test_groups_are_the_same_however_many_sets_are_compared_in_pairs(spark, monk
     rows = _rows()
     got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert sorted(tuple(r) for r in got) == _expected(rows)
+
+
+def test_a_set_meets_its_sketch_once_however_many_families_it_stands_in(spark):
+    candidates = spark.range(40 * 50).selectExpr("id % 50 family", "id div 50 set_id", "40L members")
+    known = spark.range(60).selectExpr("id set_id", "id + 1 n", "cast(cast(id as string) as binary) sketch")
+    found = similar._sketched(candidates, known)
+    rows = sorted((r.family, r.set_id, r.n, bytes(r.sketch)) for r in found.collect())
+    assert rows == [(f, i, i + 1, str(i).encode()) for f in range(50) for i in range(40)]
+    node = found._jdf.queryExecution().executedPlan().executedPlan()
+    while "Join" not in node.nodeName():
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    assert node.metrics().apply("numOutputRows").value() == 40
