@@ -17,13 +17,17 @@ FILLED = ("site_code", "faml_grp_labl")
 
 def one_writing(text: Column | str) -> Column:
     """Text without surrounding spaces, a to z in upper case; null if nothing is left."""
-    return F.nullif(F.translate(F.trim(text), ascii_lowercase, ascii_uppercase), F.lit(""))
+    trimmed = F.trim(text)
+    # Upper case also changes other letters, but takes a fraction of the time where there are none.
+    plain = F.octet_length(text) == F.char_length(text)
+    upper = F.when(plain, F.upper(trimmed)).otherwise(F.translate(trimmed, ascii_lowercase, ascii_uppercase))
+    return F.when(F.length(trimmed) > 0, upper)
 
 
 def single_id(text: Column) -> Column:
     """A vehicle id written several times in one text, separated by spaces, as that id."""
     different = F.array_distinct(F.split(text, " +"))
-    return F.when(F.size(different) == 1, different[0]).otherwise(text)
+    return F.when(F.contains(text, F.lit(" ")) & (F.size(different) == 1), different[0]).otherwise(text)
 
 
 def with_repairs(passages: DataFrame) -> DataFrame:
@@ -49,12 +53,16 @@ def repair_passages(passages: DataFrame) -> DataFrame:
 
     A missing site or family is filled in if all other usable passages of the
     vehicle name the same one. Only rows with a gap are joined with what their
-    vehicle's passages say, so a vehicle seen very often is no burden.
+    vehicle's passages say, so a vehicle seen very often is no burden. What they
+    say is made distinct first: least and greatest texts are found by sorting,
+    which then meets few rows.
     Repairing the result again changes nothing.
     """
     rows = with_repairs(passages).where("reason IS NULL").select(*CLEAN_COLUMNS)
     has_gap = F.greatest(*[F.col(c).isNull() for c in FILLED])
-    named = rows.groupBy("vin").agg(*[F.when(F.min(c) == F.max(c), F.min(c)).alias(f"only_{c}") for c in FILLED])
+    # Spark leaves out a distinct right below a least or greatest value, but not below a repartition.
+    said = rows.select("vin", *FILLED).distinct().repartition("vin")
+    named = said.groupBy("vin").agg(*[F.when(F.min(c) == F.max(c), F.min(c)).alias(f"only_{c}") for c in FILLED])
     filled = rows.where(has_gap).distinct().join(named, "vin").select(
         *[F.coalesce(c, f"only_{c}").alias(c) if c in FILLED else F.col(c) for c in CLEAN_COLUMNS])
     return rows.where(~has_gap).unionByName(filled).distinct().withColumn("smon_date", event_day("pass_date"))

@@ -43,6 +43,24 @@ def test_rejected_rows_stay_unchanged_with_their_reason(spark):
          (A, "no gate"), (A, "no time"), (A, "no time")])
 
 
+def test_only_a_to_z_change_case(spark):
+    texts = [" ka ", "é a", "straße", "İi", "  ", "", None, "ÿz", "K1-b"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(repair.one_writing("t")).collect()
+    assert [r[0] for r in found] == ["KA", "é A", "STRAßE", "İI", None, None, None, "ÿZ", "K1-B"]
+
+
+def test_what_passages_say_is_made_distinct_before_it_is_sorted(spark):
+    """One vehicle that passes 5,000 times says only one thing."""
+    raw = spark.range(5000).selectExpr(
+        "if(id = 0, null, 'KA') site_code", "'GMON' genr_door", "'F' faml_grp_labl", f"'{A}' vin",
+        "timestamp_ntz'2025-09-01 08:00:00' + make_dt_interval(0, 0, 0, id) pass_date")
+    found = repair.repair_passages(raw)
+    assert found.where("site_code = 'KA'").count() == 5000
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    sorts = [i for i, line in enumerate(plan) if "SortAggregate" in line]
+    assert sorts and "Exchange" in plan[sorts[-1] + 1] and " HashAggregate(keys=[" in plan[sorts[-1] + 2]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_job_matches_sql_and_writes_both_parts(spark, scratch_dir, tables):
     raw = read_table(spark, data_dir(tables), "passages")
