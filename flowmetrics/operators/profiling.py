@@ -130,6 +130,10 @@ def _one_row(parts: list[DataFrame]) -> DataFrame:
 
 
 QUARTILES = (0.25, 0.5, 0.75)
+#: Values of a column that one task counts, about.
+VALUES_PER_TASK = 500_000
+#: Most frequent values of a column that are counted apart from the others.
+FREQUENT = 100
 
 
 def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14) -> DataFrame:
@@ -137,8 +141,8 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
     quartiles and zeros for integer columns.
 
     Exact mode counts distinct values exactly and takes quartiles by linear
-    interpolation; the quartiles are found by jobs that run at once (see
-    `exact_quantiles`). Approximate mode uses mergeable sketches for both:
+    interpolation; the quartiles, and about how many values each column has, are
+    found by jobs that run at once (see `exact_quantiles`). Approximate mode uses mergeable sketches for both:
     distinct counts within 1%, and quartiles that are values of the column
     within half a percent of the exact rank.
 
@@ -214,9 +218,32 @@ def profile_columns(df: DataFrame, approximate: bool = False, rsd_lg_k: int = 14
 
 
 def _exact_distinct_rows(df: DataFrame) -> list[DataFrame]:
-    """One-row counts of distinct values, each of which reads its own column only."""
-    return [df.agg(F.count_distinct(_present(df, c)).alias(f"distinct_{i}")) for i, c in enumerate(df.columns)
-            if not isinstance(_field(df, c), (T.ArrayType, T.MapType, T.StructType))]
+    """One-row counts of distinct values, each of which reads its own column only.
+
+    Columns of few values drop their repeats where they are read. The values of
+    others are dealt out to as many tasks as they need, so that no task holds
+    more of them when the table grows. Their most frequent values are counted
+    apart, since all rows of one value would meet in one task.
+    """
+    values = {i: _present(df, c) for i, c in enumerate(df.columns)
+              if not isinstance(_field(df, c), (T.ArrayType, T.MapType, T.StructType))}
+    if not values:
+        return []
+    sizes = df.agg(*[F.struct(F.approx_count_distinct(v).alias("distinct"), F.count(v).alias("all")).alias(str(i)) for i, v in values.items()]).first()
+    many = {i: ceil(sizes[str(i)]["all"] / VALUES_PER_TASK) for i in values if sizes[str(i)]["distinct"] > VALUES_PER_TASK}
+    # Hashes only part the rows, so that values with equal hashes are still told apart.
+    frequent = df.agg(*[F.call_function("approx_top_k", F.xxhash64(values[i]), F.lit(FREQUENT)).alias(str(i)) for i in many]).first() if many else None
+    counts = []
+    for i, value in values.items():
+        column = df.select(value.alias("value"))
+        if i not in many:
+            counts.append(column.agg(F.count_distinct("value").alias(f"distinct_{i}")))
+            continue
+        often = F.xxhash64("value").isin([top["item"] for top in frequent[str(i)]])
+        dealt = column.where(F.col("value").isNotNull() & ~often).repartition(many[i], "value")
+        parts = [part.agg(F.count_distinct("value").alias("n")) for part in (column.where(often), dealt)]
+        counts.append(parts[0].unionAll(parts[1]).agg(F.sum("n").alias(f"distinct_{i}")))
+    return counts
 
 
 def profile_warnings(profile: DataFrame, missing_share: float = 0.05, zero_share: float = 0.10,

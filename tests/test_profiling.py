@@ -43,6 +43,19 @@ def test_constant_and_all_null_columns(spark):
         ("c", 0, 7.0, 7.0, 3)]
 
 
+def test_values_of_large_columns_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "VALUES_PER_TASK", 500)
+    monkeypatch.setattr(profiling, "FREQUENT", 3)
+    df = spark.range(9000).selectExpr(
+        "id AS one", "IF(id % 3 = 0, 'often', string(id)) AS text", "IF(id % 2 = 0, NULL, id / 7) AS half",
+        "IF(id % 9 = 0, double('NaN'), IF(id % 9 = 1, -0.0D, IF(id % 9 = 2, 0.0D, id))) AS real", "id % 5 AS few")
+    got = {r["column_name"]: r["n_distinct"] for r in profiling.profile_columns(df).collect()}
+    assert got == {"one": 9000, "text": 6001, "half": 4500, "real": 6001, "few": 5}
+    counts = profiling._exact_distinct_rows(df)
+    dealt = ["REPARTITION_BY_NUM" in c._jdf.queryExecution().executedPlan().toString() for c in counts]
+    assert dealt == [True, True, True, True, False]
+
+
 def test_approx_profile_close_to_exact(spark):
     df = spark.range(0, 20000).selectExpr("cast(id % 5000 as int) as v")
     exact = profiling.profile_columns(df).first()
